@@ -1,9 +1,11 @@
 """Pearson correlations and least-squares lines.
 
-One aggregation computes, for every pair of columns, the co-moment sums over the
-rows where both values are present (``regr_sxx``, ``regr_syy``, ``regr_sxy``,
-``regr_count``). These are numerically stable streaming aggregates with map-side
-combining, so the whole matrix costs a single scan.
+``correlation_matrix`` stacks every row into one entry per column pair where both
+values are present, and aggregates per pair with Spark's numerically stable
+co-moment aggregates (``covar_pop``, ``var_pop``). Map-side combining leaves one
+small group per pair per task, so the shuffle is a few rows per task whatever the
+data size, and the code generated per pair stays small (a single wide aggregate
+with every pair's moments grows past what code generation handles well).
 """
 
 from __future__ import annotations
@@ -11,16 +13,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 from itertools import combinations_with_replacement
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarry.functions.numbers import nan_to_null
-
-
-def _pearson(sxy: Column, sxx: Column, syy: Column, n: Column) -> Column:
-    r = F.try_divide(sxy, F.sqrt(sxx * syy))
-    defined = (n >= 2) & (sxx > 0) & (syy > 0)
-    return F.when(defined, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r)))
+from quarry.sources.literals import literal_rows
 
 
 def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -32,28 +29,45 @@ def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """
     columns = list(columns)
     clean = df.select(*[nan_to_null(F.col(c).cast("double")).alias(f"c{i}") for i, c in enumerate(columns)])
-    aggs = []
     pairs = list(combinations_with_replacement(range(len(columns)), 2))
-    for i, j in pairs:
-        x, y = F.col(f"c{i}"), F.col(f"c{j}")
-        aggs += [
-            F.regr_sxx(y, x).alias(f"sxx_{i}_{j}"),
-            F.regr_syy(y, x).alias(f"syy_{i}_{j}"),
-            F.regr_sxy(y, x).alias(f"sxy_{i}_{j}"),
-            F.regr_count(y, x).alias(f"n_{i}_{j}"),
+    entries = F.array(
+        *[
+            F.struct(F.lit(i).alias("a"), F.lit(j).alias("b"), F.col(f"c{i}").alias("x"), F.col(f"c{j}").alias("y"))
+            for i, j in pairs
         ]
-    sums = clean.agg(*aggs)
-    entries = []
-    for i, j in pairs:
-        sxx, syy, sxy, n = (F.col(f"{k}_{i}_{j}") for k in ("sxx", "syy", "sxy", "n"))
-        if i == j:
-            r = F.when((n >= 2) & (sxx > 0), F.lit(1.0))
-        else:
-            r = _pearson(sxy, sxx, syy, n)
-        entries.append(F.struct(F.lit(columns[i]).alias("column_a"), F.lit(columns[j]).alias("column_b"), r.alias("r")))
-        if i != j:
-            entries.append(F.struct(F.lit(columns[j]).alias("column_a"), F.lit(columns[i]).alias("column_b"), r.alias("r")))
-    return sums.select(F.inline(F.array(*entries)))
+    )
+    stacked = clean.select(F.inline(entries)).filter(F.col("x").isNotNull() & F.col("y").isNotNull())
+    moments = stacked.groupBy("a", "b").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.covar_pop("x", "y").alias("cxy"),
+        F.var_pop("x").alias("vx"),
+        F.var_pop("y").alias("vy"),
+    )
+    defined = (F.col("n") >= 2) & (F.col("vx") > 0) & (F.col("vy") > 0)
+    r = F.when(F.col("a") == F.col("b"), F.when((F.col("n") >= 2) & (F.col("vx") > 0), F.lit(1.0))).otherwise(
+        F.when(defined, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.col("cxy") / F.sqrt(F.col("vx") * F.col("vy")))))
+    )
+    per_pair = moments.select("a", "b", r.alias("r"))
+    # every pair appears even when no row has both values
+    grid = literal_rows(df.sparkSession, pairs, ["a", "b"], ["int", "int"])
+    full = grid.join(per_pair, ["a", "b"], "left")
+    names = F.array(*[F.lit(c) for c in columns])
+    mirrored = full.select(
+        F.explode(
+            F.when(
+                F.col("a") == F.col("b"),
+                F.array(F.struct(F.col("a").alias("i"), F.col("b").alias("j"), F.col("r"))),
+            ).otherwise(
+                F.array(
+                    F.struct(F.col("a").alias("i"), F.col("b").alias("j"), F.col("r")),
+                    F.struct(F.col("b").alias("i"), F.col("a").alias("j"), F.col("r")),
+                )
+            )
+        ).alias("e")
+    )
+    return mirrored.select(
+        names[F.col("e.i")].alias("column_a"), names[F.col("e.j")].alias("column_b"), F.col("e.r").alias("r")
+    )
 
 
 def trend_line(df: DataFrame, x: str, y: str) -> DataFrame:

@@ -17,6 +17,9 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, FloatType
+
+from quarry.functions.numbers import nan_to_null
 
 KeyLike = Column | str
 
@@ -37,6 +40,25 @@ def keep_first(df: DataFrame, keys: Sequence[KeyLike], order: str) -> DataFrame:
     return df.withColumn("__rank", F.row_number().over(window)).filter(F.col("__rank") == 1).drop("__rank")
 
 
+def first_of_equal_rows(df: DataFrame, order: str) -> DataFrame:
+    """Keep the first row (smallest ``order``) of each set of rows equal in every other column.
+
+    NULL equals NULL and, in floating-point columns, NaN equals NULL; the kept
+    row's values are returned unchanged. Every data column is a grouping key, so
+    this is a plain hash aggregation with map-side combining: no sort, and a row
+    repeated a million times is combined before it is shuffled. Floating-point
+    columns are grouped by their NaN-folded value and take the kept row's
+    original value with ``min_by``.
+    """
+    floats = {f.name for f in df.schema.fields if isinstance(f.dataType, (DoubleType, FloatType))}
+    data = [c for c in df.columns if c != order]
+    keys = [nan_to_null(F.col(c)).alias(f"__key_{c}") if c in floats else F.col(c) for c in data]
+    firsts = df.groupBy(*keys).agg(
+        F.min(order).alias(order), *[F.min_by(c, order).alias(c) for c in data if c in floats]
+    )
+    return firsts.select(*df.columns)
+
+
 def _null_safe_match(left: DataFrame, right: DataFrame, names: Sequence[str]) -> Column:
     return reduce(lambda a, b: a & b, [left[n].eqNullSafe(right[n]) for n in names])
 

@@ -10,9 +10,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StringType, StructField, StructType
+from pyspark.sql.types import StringType
 
 from quarry.functions.numbers import integer_text, is_missing, numeric_text
+from quarry.sources.literals import literal_rows
 
 
 def _types(df: DataFrame) -> dict[str, object]:
@@ -45,15 +46,8 @@ def column_types(spark: SparkSession, df: DataFrame) -> DataFrame:
 
     Read from the table's schema, so no data is scanned.
     """
-    schema = StructType(
-        [
-            StructField("position", IntegerType(), False),
-            StructField("column_name", StringType(), False),
-            StructField("data_type", StringType(), False),
-        ]
-    )
     rows = [(i + 1, f.name, f.dataType.simpleString()) for i, f in enumerate(df.schema.fields)]
-    return spark.createDataFrame(rows, schema)
+    return literal_rows(spark, rows, ["position", "column_name", "data_type"], ["int", "string", "string"])
 
 
 def text_number_profile(df: DataFrame, table_name: str) -> DataFrame:

@@ -3,16 +3,21 @@
 Exact quantiles interpolate linearly: over the n sorted values x0..x(n-1) the
 q-quantile at h = (n - 1) * q is x(floor h) + (h - floor h) * (x(floor h + 1) - x(floor h)).
 
-``exact_quantiles`` finds those order statistics without sorting the data in one
-task and without holding all distinct values of a column in one buffer:
-
-1. values are counted per distinct value (map-side combined, so a value that
-   holds a third of all rows becomes one row with a large count);
-2. the distinct values of each column are cut into ``buckets`` ranges at
-   approximate quantiles, broadcast as one small row per column;
-3. cumulative counts are taken per bucket (one task per column and bucket) and
-   offset by the counts of earlier buckets;
-4. the ranks each quantile needs are looked up in the bucket that holds them.
+``exact_quantiles`` first counts rows per distinct value (map-side combined, so a
+value that holds a third of all rows becomes one row with a large count). Then,
+per column, one of two exact methods runs:
+
+* ``buffered``: Spark's exact ``percentile`` over the (value, count) pairs. Its
+  final merge holds every distinct value of the column in one task, so it is used
+  only for columns whose approximate distinct count is within ``buffer_limit``.
+* ``ranked``: for columns with more distinct values, nothing is buffered whole.
+  The distinct values are cut into ``buckets`` ranges at approximate quantiles
+  (one small broadcast row per column), cumulative counts are taken per bucket
+  (one task per column and bucket) and offset by the counts of earlier buckets,
+  and the ranks each quantile needs are looked up in the bucket that holds them.
+
+The choice is made with one HyperLogLog pass (``approx_count_distinct``), whose
+result is one number per column.
 
 ``approx_quantiles`` is the one-pass alternative for inputs too large to rank;
 its error is bounded in rank by ``1 / accuracy`` of the row count.
@@ -20,14 +25,18 @@ its error is bounded in rank by ``1 / accuracy`` of the row count.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StringType, StructField, StructType
+
+from quarry.functions.numbers import nan_to_null
+from quarry.sources.literals import literal_rows
 
 DEFAULT_BUCKETS = 64
+# Largest distinct-value count per column that the buffered method holds in one task.
+DEFAULT_BUFFER_LIMIT = 2_000_000
 WHISKER = 1.5
 
 
@@ -38,22 +47,93 @@ def long_values(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return stacked.filter(F.col("value").isNotNull() & ~F.isnan("value"))
 
 
-def _names_frame(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """A small frame with one row per column name, to keep columns that have no values."""
-    schema = StructType([StructField("column_name", StringType(), False)])
-    return df.sparkSession.createDataFrame([(c,) for c in columns], schema)
+def _probability_grid(df: DataFrame, columns: Sequence[str], probabilities: Sequence[float]) -> DataFrame:
+    """One literal row per (column_name, q), to keep columns that have no values."""
+    rows = [(c, float(p)) for c in columns for p in probabilities]
+    return literal_rows(df.sparkSession, rows, ["column_name", "q"], ["string", "double"])
+
+
+def _value_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    return long_values(df, columns).groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("c"))
+
+
+def distinct_estimates(df: DataFrame, columns: Sequence[str]) -> dict[str, int]:
+    """Approximate number of distinct non-missing values per column (one HyperLogLog pass)."""
+    row = df.agg(
+        *[F.approx_count_distinct(F.col(c).cast("double")).alias(f"d{i}") for i, c in enumerate(columns)]
+    ).first()
+    return {c: int(row[f"d{i}"]) for i, c in enumerate(columns)}
+
+
+MethodChoice = str | Mapping[str, str]
+
+
+def choose_methods(df: DataFrame, columns: Sequence[str], buffer_limit: int = DEFAULT_BUFFER_LIMIT) -> dict[str, str]:
+    """'buffered' for columns with at most ``buffer_limit`` distinct values, else 'ranked'.
+
+    A table with at most ``buffer_limit`` rows cannot have more distinct values,
+    so only larger tables pay for the distinct-count estimate.
+
+    Run it on the table the rows come from: its distinct counts bound those of
+    any filtered or de-duplicated subset, and scanning it avoids recomputing an
+    expensive derived frame.
+    """
+    if df.count() <= buffer_limit:
+        return {c: "buffered" for c in columns}
+    estimates = distinct_estimates(df, columns)
+    return {c: "buffered" if estimates[c] <= buffer_limit else "ranked" for c in columns}
 
 
 def exact_quantiles(
-    df: DataFrame, columns: Sequence[str], probabilities: Sequence[float], buckets: int = DEFAULT_BUCKETS
+    df: DataFrame,
+    columns: Sequence[str],
+    probabilities: Sequence[float],
+    method: MethodChoice = "auto",
+    buffer_limit: int = DEFAULT_BUFFER_LIMIT,
+    buckets: int = DEFAULT_BUCKETS,
 ) -> DataFrame:
     """Exact linear-interpolated quantiles: one row per (column_name, q) with ``value``.
 
-    NULL and NaN are skipped; a column with no values gives NULL.
+    NULL and NaN are skipped; a column with no values gives NULL. ``method`` is
+    'buffered', 'ranked', 'auto' (``choose_methods`` on ``df``) or a mapping from
+    column to method.
     """
     columns = list(columns)
     probabilities = [float(p) for p in probabilities]
-    counts = long_values(df, columns).groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("c"))
+    if method == "auto":
+        chosen = choose_methods(df, columns, buffer_limit)
+    elif isinstance(method, str):
+        if method not in ("buffered", "ranked"):
+            raise ValueError(f"unknown quantile method {method!r}")
+        chosen = {c: method for c in columns}
+    else:
+        chosen = {c: method.get(c, "ranked") for c in columns}
+    small = [c for c in columns if chosen[c] == "buffered"]
+    large = [c for c in columns if chosen[c] == "ranked"]
+    parts = []
+    if small:
+        parts.append(_buffered_quantiles(df, small, probabilities))
+    if large:
+        ranked = _ranked_quantiles(df, large, probabilities, buckets)
+        parts.append(_probability_grid(df, large, probabilities).join(ranked, ["column_name", "q"], "left"))
+    return parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+
+
+def _buffered_quantiles(df: DataFrame, columns: Sequence[str], probabilities: list[float]) -> DataFrame:
+    """One aggregation: Spark's exact percentile per column (one row, NULL for a column without values)."""
+    wide = df.agg(
+        *[F.percentile(nan_to_null(F.col(c).cast("double")), probabilities).alias(f"p{i}") for i, c in enumerate(columns)]
+    )
+    entries = [
+        F.struct(F.lit(c).alias("column_name"), F.lit(p).alias("q"), F.col(f"p{i}")[j].alias("value"))
+        for i, c in enumerate(columns)
+        for j, p in enumerate(probabilities)
+    ]
+    return wide.select(F.inline(F.array(*entries)))
+
+
+def _ranked_quantiles(df: DataFrame, columns: Sequence[str], probabilities: list[float], buckets: int) -> DataFrame:
+    counts = _value_counts(df, columns)
 
     cut_points = [i / buckets for i in range(1, buckets)]
     cuts = counts.groupBy("column_name").agg(F.percentile_approx("value", cut_points, 10000).alias("cuts"))
@@ -93,14 +173,10 @@ def exact_quantiles(
 
     lo = picked.select("column_name", F.col("rank").alias("lo"), F.col("value").alias("x_lo"))
     hi = picked.select("column_name", F.col("rank").alias("hi"), F.col("value").alias("x_hi"))
-    result = (
+    return (
         targets.join(lo, ["column_name", "lo"]).join(hi, ["column_name", "hi"])
         .select("column_name", "q", (F.col("x_lo") + (F.col("h") - F.col("lo")) * (F.col("x_hi") - F.col("x_lo"))).alias("value"))
     )
-    grid = _names_frame(df, columns).crossJoin(
-        df.sparkSession.createDataFrame([(p,) for p in probabilities], StructType([StructField("q", DoubleType(), False)]))
-    )
-    return grid.join(result, ["column_name", "q"], "left")
 
 
 def approx_quantiles(
@@ -117,15 +193,15 @@ def approx_quantiles(
     )
     probs = F.array(*[F.lit(p) for p in probabilities])
     exploded = per_column.select("column_name", F.inline(F.arrays_zip(probs.alias("q"), F.col("values").alias("value"))))
-    grid = _names_frame(df, columns).crossJoin(
-        df.sparkSession.createDataFrame([(p,) for p in probabilities], StructType([StructField("q", DoubleType(), False)]))
-    )
-    return grid.join(exploded, ["column_name", "q"], "left")
+    return _probability_grid(df, columns, probabilities).join(exploded, ["column_name", "q"], "left")
 
 
-def quartiles(df: DataFrame, columns: Sequence[str], approximate: bool = False) -> DataFrame:
-    """One row per column: ``column_name``, ``q1`` and ``q3``."""
-    quantiles = approx_quantiles(df, columns, [0.25, 0.75]) if approximate else exact_quantiles(df, columns, [0.25, 0.75])
+def quartiles(df: DataFrame, columns: Sequence[str], approximate: bool = False, method: MethodChoice = "auto") -> DataFrame:
+    """One row per column: ``column_name``, ``q1`` and ``q3`` (exact unless ``approximate``)."""
+    if approximate:
+        quantiles = approx_quantiles(df, columns, [0.25, 0.75])
+    else:
+        quantiles = exact_quantiles(df, columns, [0.25, 0.75], method=method)
     return quantiles.groupBy("column_name").agg(
         F.max(F.when(F.col("q") == 0.25, F.col("value"))).alias("q1"),
         F.max(F.when(F.col("q") == 0.75, F.col("value"))).alias("q3"),
@@ -153,6 +229,28 @@ def _fence_row(fence_frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     return fence_frame.agg(*aggs)
 
 
+def fence_values(fence_frame: DataFrame, columns: Sequence[str]) -> dict[str, tuple[float | None, float | None]]:
+    """Collect per-column (lower, upper) fences: two numbers per column, bounded by the column count."""
+    row = _fence_row(fence_frame, columns).first()
+    return {c: (row[f"__lo{i}"], row[f"__hi{i}"]) for i, c in enumerate(columns)}
+
+
+def outside_literal_fences(fence_map: dict[str, tuple[float | None, float | None]]) -> Column:
+    """True where any value lies strictly outside fixed fences; NULL, NaN and missing fences never count."""
+    tests = []
+    for c, (lower, upper) in fence_map.items():
+        value = F.col(c).cast("double")
+        usable = value.isNotNull() & ~F.isnan(value)
+        bounds = []
+        if lower is not None:
+            bounds.append(value < F.lit(float(lower)))
+        if upper is not None:
+            bounds.append(value > F.lit(float(upper)))
+        if bounds:
+            tests.append(F.coalesce(usable & reduce(lambda a, b: a | b, bounds), F.lit(False)))
+    return reduce(lambda a, b: a | b, tests) if tests else F.lit(False)
+
+
 def outside_fences(columns: Sequence[str]) -> Column:
     """True where any tested value lies strictly outside its fences (needs ``_fence_row`` columns).
 
@@ -167,7 +265,13 @@ def outside_fences(columns: Sequence[str]) -> Column:
     return reduce(lambda a, b: a | b, tests)
 
 
-def drop_outliers(df: DataFrame, columns: Sequence[str], fence_frame: DataFrame | None = None, approximate: bool = False) -> DataFrame:
+def drop_outliers(
+    df: DataFrame,
+    columns: Sequence[str],
+    fence_frame: DataFrame | None = None,
+    approximate: bool = False,
+    method: MethodChoice = "auto",
+) -> DataFrame:
     """Remove rows with any tested value strictly outside 1.5 IQR of its quartiles.
 
     Fences are computed once over ``df`` (or taken from ``fence_frame``); values on a
@@ -176,13 +280,13 @@ def drop_outliers(df: DataFrame, columns: Sequence[str], fence_frame: DataFrame
     """
     columns = list(columns)
     if fence_frame is None:
-        fence_frame = fences(quartiles(df, columns, approximate=approximate))
+        fence_frame = fences(quartiles(df, columns, approximate=approximate, method=method))
     row = _fence_row(fence_frame, columns)
     flagged = df.crossJoin(F.broadcast(row))
     return flagged.filter(~outside_fences(columns)).select(*df.columns)
 
 
-def box_summary(df: DataFrame, columns: Sequence[str], whisker: float = WHISKER) -> DataFrame:
+def box_summary(df: DataFrame, columns: Sequence[str], whisker: float = WHISKER, method: MethodChoice = "auto") -> DataFrame:
     """Box-plot figures per column.
 
     ``n``, ``q1``, ``median``, ``q3``, the fences, the whiskers (the most extreme
@@ -190,7 +294,7 @@ def box_summary(df: DataFrame, columns: Sequence[str], whisker: float = WHISKER)
     With no values, everything but ``n`` and ``outliers`` is NULL.
     """
     columns = list(columns)
-    quantiles = exact_quantiles(df, columns, [0.25, 0.5, 0.75])
+    quantiles = exact_quantiles(df, columns, [0.25, 0.5, 0.75], method=method)
     stats = quantiles.groupBy("column_name").agg(
         F.max(F.when(F.col("q") == 0.25, F.col("value"))).alias("q1"),
         F.max(F.when(F.col("q") == 0.5, F.col("value"))).alias("median"),

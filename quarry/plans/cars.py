@@ -28,10 +28,18 @@ from pyspark.sql.types import DoubleType, FloatType
 from quarry.functions import is_missing, nan_to_null
 from quarry.operators.columns import drop_columns, rename_columns
 from quarry.operators.correlation import correlation_matrix, trend_line
-from quarry.operators.duplicates import keep_first, repeats_after_first
+from quarry.operators.duplicates import first_of_equal_rows, repeats_after_first
 from quarry.operators.frequency import head, scatter_points, tail, top_k
 from quarry.operators.profile import column_types, missing_counts
-from quarry.operators.quantiles import box_summary, drop_outliers, fences, quartiles
+from quarry.operators.quantiles import (
+    box_summary,
+    choose_methods,
+    drop_outliers,
+    fence_values,
+    fences,
+    outside_literal_fences,
+    quartiles,
+)
 from quarry.sources.tables import read_table, work_root, write_version
 
 log = logging.getLogger(__name__)
@@ -80,7 +88,7 @@ def renamed(cars: DataFrame) -> DataFrame:
 
 def deduplicated(frame: DataFrame) -> DataFrame:
     """Step 3: keep the first row of each set of rows equal in every data column."""
-    return keep_first(frame, _duplicate_keys(frame), ORDER)
+    return first_of_equal_rows(frame, ORDER)
 
 
 def repeated_rows(frame: DataFrame) -> DataFrame:
@@ -98,14 +106,26 @@ def complete_rows(frame: DataFrame) -> DataFrame:
     return frame.filter(~any_missing)
 
 
+def quantile_methods(cars: DataFrame) -> dict[str, str]:
+    """Exact-quantile method per measure, chosen from the raw table's distinct counts.
+
+    The raw columns' counts bound those of every later stage, and scanning the raw
+    table is a pruned scan with no shuffle.
+    """
+    raw_name = {short: raw for raw, short in SHORT_NAMES.items()}
+    chosen = choose_methods(cars, [raw_name.get(c, c) for c in MEASURES])
+    return {c: chosen[raw_name.get(c, c)] for c in MEASURES}
+
+
 @dataclass
 class CarExploration:
-    """The frames after each exploration step."""
+    """The frames after each exploration step, and the quantile method per measure."""
 
     renamed: DataFrame
     deduplicated: DataFrame
     complete: DataFrame
     cleaned: DataFrame
+    methods: dict[str, str]
 
     def shape(self) -> DataFrame:
         """Row and data-column counts per stage (line_no not counted)."""
@@ -129,11 +149,12 @@ class CarExploration:
 
 def explore_cars(cars: DataFrame, approximate: bool = False) -> CarExploration:
     """Build every exploration stage lazily; ``approximate`` takes fences from one-pass quartiles."""
+    methods = quantile_methods(cars)
     frame = renamed(cars)
     unique = deduplicated(frame)
     complete = complete_rows(unique)
-    cleaned = drop_outliers(complete, MEASURES, approximate=approximate)
-    return CarExploration(frame, unique, complete, cleaned)
+    cleaned = drop_outliers(complete, MEASURES, approximate=approximate, method=methods)
+    return CarExploration(frame, unique, complete, cleaned, methods)
 
 
 def cleaned_cars(spark: SparkSession, folder: str) -> DataFrame:
@@ -219,20 +240,20 @@ def impute_missing_with_mean(spark: SparkSession, folder: str, columns: tuple[st
 
 def car_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Lower and upper quartiles of each measure over the complete rows."""
-    complete = explore_cars(_cars(spark, folder)).complete
-    return quartiles(complete, MEASURES)
+    stages = explore_cars(_cars(spark, folder))
+    return quartiles(stages.complete, MEASURES, method=stages.methods)
 
 
 def car_iqr(spark: SparkSession, folder: str) -> DataFrame:
     """Interquartile range of each measure over the complete rows."""
-    complete = explore_cars(_cars(spark, folder)).complete
-    return fences(quartiles(complete, MEASURES)).select("column_name", "iqr")
+    stages = explore_cars(_cars(spark, folder))
+    return fences(quartiles(stages.complete, MEASURES, method=stages.methods)).select("column_name", "iqr")
 
 
 def car_box_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Box-plot figures for price, horsepower and cylinders of the complete rows."""
-    complete = explore_cars(_cars(spark, folder)).complete
-    return box_summary(complete, BOX_COLUMNS)
+    stages = explore_cars(_cars(spark, folder))
+    return box_summary(stages.complete, BOX_COLUMNS, method=stages.methods)
 
 
 def car_drop_outliers(spark: SparkSession, folder: str) -> DataFrame:
@@ -251,20 +272,26 @@ def approx_car_drop_outliers(spark: SparkSession, folder: str) -> DataFrame:
     return explore_cars(_cars(spark, folder), approximate=True).cleaned
 
 
-def remove_outliers_to_fixpoint(complete: DataFrame, columns: list[str], max_passes: int = 100) -> tuple[DataFrame, list[tuple[int, int]]]:
+def remove_outliers_to_fixpoint(
+    complete: DataFrame, columns: list[str], methods=None, max_passes: int = 100
+) -> tuple[DataFrame, list[tuple[int, int]]]:
     """Repeat interquartile outlier removal until a pass removes nothing.
 
-    Each pass recomputes the fences over the rows left. The rows left after a
-    pass are checkpointed to the shared work folder, so the plan of pass k does
-    not grow with k. Returns the final rows and (pass, rows left) per pass.
+    Each pass recomputes the fences over the rows left. The starting rows are
+    checkpointed once to the shared work folder; each pass then collects only its
+    fences (two numbers per column) and adds them as a literal filter, so the plan
+    stays one scan and one filter however many passes run. Returns the final rows
+    and (pass, rows left) per pass.
     """
     spark = complete.sparkSession
     work_root(spark)
-    current = complete.checkpoint(eager=True)
+    start = complete.checkpoint(eager=True)
+    current = start
     left = current.count()
     passes: list[tuple[int, int]] = []
     for number in range(1, max_passes + 1):
-        kept = drop_outliers(current, columns).checkpoint(eager=True)
+        bounds = fence_values(fences(quartiles(current, columns, method=methods or "auto")), columns)
+        kept = current.filter(~outside_literal_fences(bounds))
         kept_rows = kept.count()
         passes.append((number, kept_rows))
         log.info("outlier pass %d: %d rows left", number, kept_rows)
@@ -276,8 +303,8 @@ def remove_outliers_to_fixpoint(complete: DataFrame, columns: list[str], max_pas
 
 def outlier_removal_to_fixpoint(spark: SparkSession, folder: str) -> DataFrame:
     """Complete rows left when repeated outlier removal stops removing anything."""
-    complete = explore_cars(_cars(spark, folder)).complete
-    rows, _ = remove_outliers_to_fixpoint(complete, MEASURES)
+    stages = explore_cars(_cars(spark, folder))
+    rows, _ = remove_outliers_to_fixpoint(stages.complete, MEASURES, stages.methods)
     return rows
 
 
@@ -296,11 +323,12 @@ def car_exploration(spark: SparkSession, folder: str) -> DataFrame:
     read it instead of repeating the duplicate shuffle.
     """
     cars = _cars(spark, folder)
+    methods = quantile_methods(cars)
     frame = renamed(cars)
     unique = write_version(deduplicated(frame), "car_models_deduplicated")
     complete = complete_rows(unique)
-    cleaned = write_version(drop_outliers(complete, MEASURES), "car_models_cleaned")
-    shape = CarExploration(frame, unique, complete, cleaned).shape()
+    cleaned = write_version(drop_outliers(complete, MEASURES, method=methods), "car_models_cleaned")
+    shape = CarExploration(frame, unique, complete, cleaned, methods).shape()
     for row in shape.collect():
         log.info("stage %s: %d rows, %d columns", row["stage"], row["rows"], row["columns"])
     return cleaned
