@@ -35,12 +35,11 @@ from quarry.operators.quantiles import (
     box_summary,
     choose_methods,
     drop_outliers,
-    fence_values,
     fences,
     outside_literal_fences,
     quartiles,
 )
-from quarry.sources.tables import read_table, work_root, write_version
+from quarry.sources.tables import read_table, write_version
 
 log = logging.getLogger(__name__)
 
@@ -272,39 +271,61 @@ def approx_car_drop_outliers(spark: SparkSession, folder: str) -> DataFrame:
     return explore_cars(_cars(spark, folder), approximate=True).cleaned
 
 
+def _pass_statistics(frame: DataFrame, columns: list[str], bounds) -> tuple[int, dict]:
+    """One aggregation: rows outside ``bounds`` and the quartiles of the rows that stay."""
+    outside = outside_literal_fences(bounds) if bounds else F.lit(False)
+    kept = ~outside
+    aggs = [F.count_if(outside).alias("__removed")]
+    for i, c in enumerate(columns):
+        value = nan_to_null(F.col(c).cast("double"))
+        aggs.append(F.percentile(F.when(kept, value), [0.25, 0.75]).alias(f"__q{i}"))
+    row = frame.agg(*aggs).first()
+    next_bounds = {}
+    for i, c in enumerate(columns):
+        q = row[f"__q{i}"]
+        if q is None:
+            next_bounds[c] = (None, None)
+        else:
+            iqr = q[1] - q[0]
+            next_bounds[c] = (q[0] - 1.5 * iqr, q[1] + 1.5 * iqr)
+    return row["__removed"], next_bounds
+
+
 def remove_outliers_to_fixpoint(
-    complete: DataFrame, columns: list[str], methods=None, max_passes: int = 100
+    complete: DataFrame, columns: list[str], max_passes: int = 100
 ) -> tuple[DataFrame, list[tuple[int, int]]]:
     """Repeat interquartile outlier removal until a pass removes nothing.
 
     Each pass recomputes the fences over the rows left. The starting rows are
-    checkpointed once to the shared work folder; each pass then collects only its
-    fences (two numbers per column) and adds them as a literal filter, so the plan
-    stays one scan and one filter however many passes run. Returns the final rows
-    and (pass, rows left) per pass.
+    stored once as a Parquet version in the shared work folder (a columnar copy
+    that also cuts the lineage), and every pass is a single
+    aggregation over them: it counts the rows outside the current fences and, in
+    the same scan, takes the quartiles of the rows that stay, which are the next
+    pass's fences. Only the fences (two numbers per column) reach the driver;
+    they are added as a literal filter, so the plan stays one scan and one
+    filter however many passes run. Returns the final rows and (pass, rows left)
+    per pass.
     """
-    spark = complete.sparkSession
-    work_root(spark)
-    start = complete.checkpoint(eager=True)
-    current = start
+    current = write_version(complete, "car_models_complete")
     left = current.count()
+    _, bounds = _pass_statistics(current, columns, None)
     passes: list[tuple[int, int]] = []
     for number in range(1, max_passes + 1):
-        bounds = fence_values(fences(quartiles(current, columns, method=methods or "auto")), columns)
-        kept = current.filter(~outside_literal_fences(bounds))
-        kept_rows = kept.count()
-        passes.append((number, kept_rows))
-        log.info("outlier pass %d: %d rows left", number, kept_rows)
-        if kept_rows == left:
-            return kept, passes
-        current, left = kept, kept_rows
+        removed, next_bounds = _pass_statistics(current, columns, bounds)
+        left -= removed
+        passes.append((number, left))
+        log.info("outlier pass %d: %d rows left", number, left)
+        if removed == 0:
+            return current, passes
+        current = current.filter(~outside_literal_fences(bounds))
+        bounds = next_bounds
     raise RuntimeError(f"outlier removal did not settle within {max_passes} passes")
 
 
 def outlier_removal_to_fixpoint(spark: SparkSession, folder: str) -> DataFrame:
     """Complete rows left when repeated outlier removal stops removing anything."""
-    stages = explore_cars(_cars(spark, folder))
-    rows, _ = remove_outliers_to_fixpoint(stages.complete, MEASURES, stages.methods)
+    complete = complete_rows(deduplicated(renamed(_cars(spark, folder))))
+    rows, _ = remove_outliers_to_fixpoint(complete, MEASURES)
     return rows
 
 

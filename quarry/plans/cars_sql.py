@@ -131,3 +131,5 @@ SELECT deduplicated.* REPLACE (COALESCE({_clean('hp')}, mean_hp) AS hp,
                                 COALESCE({_clean('cylinders')}, mean_cylinders) AS cylinders)
 FROM deduplicated, means
 """
+
+MAKE_LISTINGS_SQL = "SELECT make, COUNT(*) AS listings FROM car_models GROUP BY make"
