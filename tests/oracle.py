@@ -58,8 +58,12 @@ def _round_key(row):
     )
 
 
-def compare(spark_df, folder: str, sql: str, rel: float = 1e-9, ordered: bool = False) -> str | None:
-    """Return None when the rows match (as multisets, or in order), else a message."""
+def compare(spark_df, folder: str, sql: str, rel: float = 1e-9, order_columns: list[str] | None = None) -> str | None:
+    """Return None when the rows match as multisets, else a message.
+
+    With ``order_columns``, the sequence of those columns' values must also be
+    the same in both results (rows that tie on them may come in any order).
+    """
     names, expected = duckdb_rows(folder, sql)
     actual_rows = spark_df.collect()
     columns = spark_df.columns
@@ -69,9 +73,14 @@ def compare(spark_df, folder: str, sql: str, rel: float = 1e-9, ordered: bool =
     expected = [tuple(_norm(v) for v in r) for r in expected]
     if len(actual) != len(expected):
         return f"row count differs: spark {len(actual)} vs oracle {len(expected)}"
-    if not ordered:
-        actual = sorted(actual, key=_round_key)
-        expected = sorted(expected, key=_round_key)
+    if order_columns:
+        lowered = [c.lower() for c in columns]
+        positions = [lowered.index(c.lower()) for c in order_columns]
+        for i, (a, e) in enumerate(zip(actual, expected)):
+            if not all(_close(a[p], e[p], rel) for p in positions):
+                return f"order differs at row {i}: spark {[a[p] for p in positions]} vs oracle {[e[p] for p in positions]}"
+    actual = sorted(actual, key=_round_key)
+    expected = sorted(expected, key=_round_key)
     for i, (a, e) in enumerate(zip(actual, expected)):
         if len(a) != len(e) or not all(_close(x, y, rel) for x, y in zip(a, e)):
             return f"row {i} differs: spark {a} vs oracle {e}"
