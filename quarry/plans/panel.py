@@ -23,6 +23,7 @@ from quarry.operators.correlation import correlation_matrix
 from quarry.operators.duplicates import key_repeat_profile
 from quarry.operators.profile import missing_counts, text_number_profile
 from quarry.operators.running import joined_running_total, joined_steps
+from quarry.sources.literals import flat_schema
 from quarry.sources.tables import (
     insert_by_position,
     publish_view,
@@ -385,3 +386,83 @@ def panel_drop_repeated_rows(spark: SparkSession, folder: str) -> DataFrame:
 def panel_correlation(spark: SparkSession, folder: str) -> DataFrame:
     """Pearson correlation between every pair of death-panel measures."""
     return correlation_matrix(read_table(spark, folder, DEATHS), DEATH_MEASURES)
+
+
+# ---------------------------------------------------------------- exports and merges
+
+# Declared column types of the two panel exports, in file order.
+DEATHS_EXPORT_COLUMNS = (
+    "iso_code string, continent string, location string, date timestamp_ntz, population double, "
+    "total_cases double, new_cases double, new_cases_smoothed double, total_deaths double, new_deaths string, "
+    "new_deaths_smoothed double, reproduction_rate double, icu_patients double, hosp_patients double, "
+    "hosp_patients_per_million double"
+)
+VACCINATIONS_EXPORT_COLUMNS = (
+    "iso_code string, continent string, location string, date timestamp_ntz, new_tests double, total_tests double, "
+    "positive_rate double, tests_units string, total_vaccinations double, people_vaccinated double, "
+    "people_fully_vaccinated double, new_vaccinations string, stringency_index double, population_density double, "
+    "median_age double, gdp_per_capita double"
+)
+PANEL_KEY = ["location", "date"]
+
+
+def read_panel_export(spark: SparkSession, path: str, columns_ddl: str) -> DataFrame:
+    """Read a headered CSV panel export with its declared column types.
+
+    A malformed field stops the load instead of turning into NULL. An empty
+    field is NULL and a quoted empty field stays empty text, so digit-text
+    columns keep the difference between a missing and an empty report.
+    """
+    schema = flat_schema(columns_ddl)
+    return (
+        spark.read.schema(schema)
+        .options(header=True, escape='"', mode="FAILFAST", enforceSchema=False)
+        .csv(path)
+    )
+
+
+def load_report(tables: dict[str, DataFrame]) -> DataFrame:
+    """Per loaded table and column: declared type, rows and missing values."""
+    parts = []
+    for name, df in tables.items():
+        types = {f.name: f.dataType.simpleString() for f in df.schema.fields}
+        counts = missing_counts(df)
+        mapping = F.create_map(*[x for c in df.columns for x in (F.lit(c), F.lit(types[c]))])
+        parts.append(
+            counts.select(
+                F.lit(name).alias("table_name"),
+                "column_name",
+                mapping[F.col("column_name")].alias("data_type"),
+                "rows",
+                "missing",
+            )
+        )
+    report = parts[0]
+    for part in parts[1:]:
+        report = report.unionByName(part)
+    return report
+
+
+def load_panel_export(spark: SparkSession, deaths_path: str, vaccinations_path: str) -> DataFrame:
+    """Load both panel exports with their declared types, store them, and report what was loaded."""
+    deaths = write_version(read_panel_export(spark, deaths_path, DEATHS_EXPORT_COLUMNS), DEATHS)
+    vaccinations = write_version(read_panel_export(spark, vaccinations_path, VACCINATIONS_EXPORT_COLUMNS), VACCINATIONS)
+    return load_report({DEATHS: deaths, VACCINATIONS: vaccinations})
+
+
+def merge_restatements(stored: DataFrame, export: DataFrame, keys: list[str] = PANEL_KEY) -> DataFrame:
+    """Merge a new export into a stored panel: the export's rows replace every stored row of their key.
+
+    Keys the export does not mention keep their stored rows unchanged; new keys
+    are added. Exact repeats within the export are written once. The stored side
+    is matched with an anti-join on the key, which adaptive execution turns into
+    a broadcast when the export's keys turn out small.
+    """
+    export_keys = export.select(*keys).distinct()
+    kept = stored.join(export_keys, on=keys, how="left_anti").select(*stored.columns)
+    return kept.unionByName(export.distinct())
+
+
+def merge_panel_restatements(stored: DataFrame, export: DataFrame) -> DataFrame:
+    """Merge a death-panel export into the stored panel and store the result as a new version."""
+    return write_version(merge_restatements(stored, export), DEATHS)
