@@ -10,7 +10,7 @@ from quarry.streaming.sinks import KeyedUpdates, checkpoint_path, file_stream, l
 
 
 def make_counts_stream(
-    spark: SparkSession, cars_folder: str, state: str, schema: StructType | None = None, files_per_batch: int = 1
+    spark: SparkSession, cars_folder: str, state: str, schema: StructType | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
     """Keep the number of listings per make current as car files arrive; counts are stream state."""
     schema = schema if schema is not None else spark.read.parquet(cars_folder).schema

@@ -25,7 +25,7 @@ def _schema(spark: SparkSession, folder: str, schema: StructType | None) -> Stru
 
 
 def sale_dedupe_stream(
-    spark: SparkSession, sales_folder: str, state: str, schema: StructType | None = None, files_per_batch: int = 1
+    spark: SparkSession, sales_folder: str, state: str, schema: StructType | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
     """Emit each sale business key once as sale files arrive; keys already emitted are stream state.
 
@@ -50,7 +50,7 @@ def housing_cleaning_stream(
     sales_folder: str,
     state: str,
     schema: StructType | None = None,
-    files_per_batch: int = 1,
+    files_per_batch: int | None = None,
     buckets: int = DEFAULT_BUCKETS,
 ) -> DataFrame:
     """Clean sales as they arrive and merge them into the stored cleaned table.

@@ -27,7 +27,7 @@ def _schema(spark: SparkSession, folder: str, schema: StructType | None) -> Stru
 
 
 def daily_global_numbers_stream(
-    spark: SparkSession, deaths_folder: str, state: str, schema: StructType | None = None, files_per_batch: int = 1
+    spark: SparkSession, deaths_folder: str, state: str, schema: StructType | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
     """Keep worldwide daily new cases and deaths current as death-panel files arrive.
 
@@ -59,7 +59,7 @@ def running_vaccinations_stream(
     deaths: DataFrame,
     state: str,
     schema: StructType | None = None,
-    files_per_batch: int = 1,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Keep each country's dose total current as vaccination files arrive against the stored death panel.
 
@@ -92,7 +92,7 @@ def vaccination_coverage_stream(
     state: str,
     deaths_schema: StructType | None = None,
     vaccinations_schema: StructType | None = None,
-    files_per_batch: int = 1,
+    files_per_batch: int | None = None,
     buckets: int = DEFAULT_BUCKETS,
 ) -> DataFrame:
     """Keep the coverage report current while both panels arrive as files, late days included.

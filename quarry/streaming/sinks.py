@@ -140,9 +140,16 @@ class BucketedRebuild:
         return spark.read.parquet(self.result_path).drop(BUCKET_COLUMN)
 
 
-def file_stream(spark: SparkSession, folder: str, schema: StructType, files_per_batch: int = 1) -> DataFrame:
-    """Parquet files arriving in ``folder`` as a stream, ``files_per_batch`` files per micro-batch."""
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+def file_stream(spark: SparkSession, folder: str, schema: StructType, files_per_batch: int | None = None) -> DataFrame:
+    """Parquet files arriving in ``folder`` as a stream.
+
+    By default a micro-batch takes every file that arrived since the last one, so
+    catching up on a backlog costs one batch; ``files_per_batch`` caps it.
+    """
+    reader = spark.readStream.schema(schema)
+    if files_per_batch is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(folder)
 
 
 def checkpoint_path(root: str, name: str) -> str:
