@@ -59,8 +59,16 @@ def first_of_equal_rows(df: DataFrame, order: str) -> DataFrame:
     return firsts.select(*df.columns)
 
 
-def _null_safe_match(left: DataFrame, right: DataFrame, names: Sequence[str]) -> Column:
-    return reduce(lambda a, b: a & b, [left[n].eqNullSafe(right[n]) for n in names])
+def _join_on_keys(left: DataFrame, right: DataFrame, names: Sequence[str], how: str) -> DataFrame:
+    """Join on hidden key columns with NULL equal to NULL; the right side's key copies are dropped.
+
+    The right side's keys are renamed first, so frames derived from the same
+    source can be joined without ambiguous column references.
+    """
+    renamed = right.withColumnsRenamed({n: f"{n}__r" for n in names})
+    match = reduce(lambda a, b: a & b, [F.col(n).eqNullSafe(F.col(f"{n}__r")) for n in names])
+    joined = left.join(renamed, match, how)
+    return joined if how in ("left_semi", "left_anti") else joined.drop(*[f"{n}__r" for n in names])
 
 
 def repeats_after_first(df: DataFrame, keys: Sequence[KeyLike], order: str) -> DataFrame:
@@ -74,22 +82,56 @@ def repeats_after_first(df: DataFrame, keys: Sequence[KeyLike], order: str) -> D
         .agg(F.min(order).alias("__first"), F.count(F.lit(1)).alias("__rows"))
         .filter(F.col("__rows") > 1)
     )
-    joined = keyed.join(firsts, _null_safe_match(keyed, firsts, names), "inner")
-    return joined.filter(keyed[order] > firsts["__first"]).select(*[keyed[c] for c in df.columns])
+    joined = _join_on_keys(keyed, firsts, names, "inner")
+    return joined.filter(F.col(order) > F.col("__first")).select(*df.columns)
+
 
+HOT_KEY_ROWS = 1_000_000
+HOT_KEY_SPLITS = 64
 
-def ranked_repeats(df: DataFrame, keys: Sequence[KeyLike], order: str, rank_name: str = "row_num") -> DataFrame:
-    """Every row ranked 2 or later within its key by ``order``, with its rank.
+
+def ranked_repeats(
+    df: DataFrame,
+    keys: Sequence[KeyLike],
+    order: str,
+    rank_name: str = "row_num",
+    hot_rows: int = HOT_KEY_ROWS,
+    splits: int = HOT_KEY_SPLITS,
+) -> DataFrame:
+    """Every row ranked 2 or later within its key by ``order`` (unique within a key), with its rank.
 
     Only keys that occur more than once are ranked: a pre-aggregated key count,
-    joined back with a semi-join, keeps the single rows out of the window's shuffle.
+    joined back with a semi-join, keeps single rows out of the shuffle. A key with
+    more than ``hot_rows`` rows is not ranked in one task: its ``order`` values
+    are cut into ``splits`` ranges at approximate quantiles, each range is ranked
+    in its own task, and each range's ranks are offset by the row counts of the
+    ranges before it, so the ranks stay exact.
     """
     keyed, names = _named_keys(df, keys)
-    repeated = keyed.groupBy(*names).agg(F.count(F.lit(1)).alias("__rows")).filter(F.col("__rows") > 1)
-    candidates = keyed.join(repeated, _null_safe_match(keyed, repeated, names), "left_semi")
-    window = Window.partitionBy(*[F.col(n) for n in names]).orderBy(F.col(order).asc())
-    ranked = candidates.withColumn(rank_name, F.row_number().over(window))
-    return ranked.filter(F.col(rank_name) >= 2).select(*df.columns, rank_name)
+    counts = keyed.groupBy(*names).agg(F.count(F.lit(1)).alias("__rows")).filter(F.col("__rows") > 1)
+    candidates = _join_on_keys(keyed, counts, names, "inner")
+
+    cut_points = [i / splits for i in range(1, splits)]
+    hot = (
+        candidates.filter(F.col("__rows") > hot_rows)
+        .groupBy(*names)
+        .agg(F.percentile_approx(order, cut_points, 10000).alias("__cuts"))
+    )
+    with_cuts = _join_on_keys(candidates, hot, names, "left")
+    sliced = with_cuts.withColumn(
+        "__slice",
+        F.when(F.col("__cuts").isNull(), F.lit(0)).otherwise(F.size(F.filter("__cuts", lambda c: c < F.col(order)))),
+    ).drop("__cuts", "__rows")
+
+    within = Window.partitionBy(*[F.col(n) for n in names], F.col("__slice")).orderBy(F.col(order).asc())
+    local = sliced.withColumn("__local", F.row_number().over(within))
+    sizes = sliced.groupBy(*names, "__slice").agg(F.count(F.lit(1)).alias("__size"))
+    earlier = Window.partitionBy(*[F.col(n) for n in names]).orderBy("__slice").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.withColumn("__offset", F.coalesce(F.sum("__size").over(earlier), F.lit(0))).drop("__size")
+    ranked = _join_on_keys(local, offsets, [*names, "__slice"], "inner").select(
+        *df.columns, (F.col("__local") + F.col("__offset")).cast("int").alias(rank_name)
+    )
+    return ranked.filter(F.col(rank_name) >= 2)
 
 
 def key_repeat_profile(df: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -165,67 +165,73 @@ def drop_unused_housing_columns(spark: SparkSession, folder: str) -> DataFrame:
 
 # ---------------------------------------------------------------- the cleaning pipeline
 
-Preview = Callable[[str, DataFrame], None]
+Preview = Callable[[str, Callable[[], DataFrame]], None]
 
 
-def log_preview(step: str, changes: DataFrame, rows: int = 5) -> None:
+def log_preview(step: str, changes: Callable[[], DataFrame], rows: int = 5) -> None:
     """Log a few changed values beside the ones they replace (only when INFO logging is on)."""
     if log.isEnabledFor(logging.INFO):
-        log.info("%s: %s", step, changes.take(rows))
+        log.info("%s: %s", step, changes().take(rows))
 
 
 @dataclass
 class CleanedSales:
-    """The cleaned sales and the preview frames of each change (built lazily)."""
+    """The cleaned sales and, per change, a builder of its preview frame."""
 
     rows: DataFrame
-    previews: dict[str, DataFrame]
+    previews: dict[str, Callable[[], DataFrame]]
 
 
 def clean_sales(sales: DataFrame, preview: Preview | None = log_preview) -> CleanedSales:
     """Clean the sales in order: date, address fill, address splits, vacancy recode,
     duplicate removal and column drop.
 
-    Before each change, ``preview`` receives a frame of the new values beside the
-    values they replace. Filling runs before the duplicate test because the filled
-    address is part of the business key, and the raw columns are dropped last.
+    Before each change, ``preview`` receives the step name and a function that
+    builds a frame of the new values beside the values they replace (built only
+    if called). Filling runs before the duplicate test because the filled address
+    is part of the business key, and the raw columns are dropped last.
     """
     require_columns(sales, UNUSED_COLUMNS + SALE_KEY + ["unique_id", "sold_as_vacant"])
-    previews: dict[str, DataFrame] = {}
+    previews: dict[str, Callable[[], DataFrame]] = {}
 
-    def show(step: str, frame: DataFrame) -> None:
+    def show(step: str, frame: Callable[[], DataFrame]) -> None:
         previews[step] = frame
         if preview is not None:
             preview(step, frame)
 
-    show("sale_date", sales.select("unique_id", "sale_date", to_day("sale_date").alias("sale_day")))
-    df = sales.withColumn("sale_date", to_day("sale_date"))
+    show("sale_date", lambda: sales.select("unique_id", "sale_date", to_day("sale_date").alias("sale_day")))
+    dated = sales.withColumn("sale_date", to_day("sale_date"))
 
-    filled = fill_addresses(df)
+    filled = fill_addresses(dated)
     show(
         "property_address",
-        filled.filter(F.col("property_address").isNotNull())
-        .join(df.filter(F.col("property_address").isNull()).select("unique_id"), "unique_id", "left_semi")
+        lambda: filled.filter(F.col("property_address").isNotNull())
+        .join(dated.filter(F.col("property_address").isNull()).select("unique_id"), "unique_id", "left_semi")
         .select("unique_id", "parcel_id", "property_address"),
     )
-    df = filled
 
-    show("property_split", with_property_split(df).select("unique_id", "property_address", "property_split_address", "property_split_city"))
-    df = with_property_split(df)
-
-    show("owner_split", with_owner_split(df).select("unique_id", "owner_address", "owner_split_address", "owner_split_city", "owner_split_state"))
-    df = with_owner_split(df)
+    show(
+        "property_split",
+        lambda: with_property_split(filled).select("unique_id", "property_address", "property_split_address", "property_split_city"),
+    )
+    split = with_owner_split(with_property_split(filled))
+    show(
+        "owner_split",
+        lambda: split.select("unique_id", "owner_address", "owner_split_address", "owner_split_city", "owner_split_state"),
+    )
 
     recoded = recode_yes_no("sold_as_vacant")
-    show("sold_as_vacant", df.filter(~F.col("sold_as_vacant").eqNullSafe(recoded)).select("unique_id", "sold_as_vacant", recoded.alias("recoded")))
-    df = recode_vacancy(df)
+    show(
+        "sold_as_vacant",
+        lambda: split.filter(~F.col("sold_as_vacant").eqNullSafe(recoded)).select("unique_id", "sold_as_vacant", recoded.alias("recoded")),
+    )
+    vacancy = recode_vacancy(split)
 
-    show("duplicates", ranked_repeats(df, SALE_KEY, "unique_id", "row_num").select("unique_id", *SALE_KEY, "row_num"))
-    df = keep_first(df, SALE_KEY, "unique_id")
+    show("duplicates", lambda: ranked_repeats(vacancy, SALE_KEY, "unique_id", "row_num").select("unique_id", *SALE_KEY, "row_num"))
+    unique = keep_first(vacancy, SALE_KEY, "unique_id")
 
-    show("drop_columns", df.select(*UNUSED_COLUMNS))
-    df = drop_columns(df, UNUSED_COLUMNS)
-    return CleanedSales(df, previews)
+    show("drop_columns", lambda: unique.select(*UNUSED_COLUMNS))
+    return CleanedSales(drop_columns(unique, UNUSED_COLUMNS), previews)
 
 
 def housing_cleaning(spark: SparkSession, folder: str) -> DataFrame:

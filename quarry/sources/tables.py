@@ -11,7 +11,6 @@ long pipeline.
 from __future__ import annotations
 
 import logging
-import os
 import tempfile
 import time
 import uuid
@@ -104,8 +103,3 @@ def insert_by_position(df: DataFrame, table: str) -> DataFrame:
     cast = df.select(*[df[c].cast(f.dataType).alias(f.name) for c, f in zip(df.columns, target.fields)])
     cast.write.insertInto(table, overwrite=True)
     return spark.table(table)
-
-
-def folder_exists(path: str) -> bool:
-    """True for an existing local folder (used for local landing folders in tests)."""
-    return os.path.isdir(path)

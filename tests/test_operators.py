@@ -296,3 +296,18 @@ def test_checked_column_operations(spark):
         drop_columns(df, ["missing"])
     with pytest.raises(MissingColumnError):
         rename_columns(df, {"missing": "x"})
+
+
+def test_ranked_repeats_splits_hot_keys_exactly(spark):
+    random.seed(21)
+    ids = random.sample(range(100_000), 3000)
+    data = [(i, "hot" if n < 2000 else random.choice(["a", "b", None]), random.choice([1, None])) for n, i in enumerate(ids)]
+    df = spark.createDataFrame(data, "id int, k string, v int")
+    split = ranked_repeats(df, ["k", "v"], "id", "rank", hot_rows=100, splits=7)
+    single = ranked_repeats(df, ["k", "v"], "id", "rank", hot_rows=10**9)
+    from pyspark.sql import Window
+
+    window = Window.partitionBy("k", "v").orderBy("id")
+    expected = df.withColumn("rank", F.row_number().over(window)).filter("rank >= 2")
+    assert rows(split, "id", "rank") == rows(expected, "id", "rank")
+    assert rows(single, "id", "rank") == rows(expected, "id", "rank")
