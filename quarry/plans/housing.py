@@ -98,8 +98,12 @@ def sale_date_standardize(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def housing_browse_by_parcel(spark: SparkSession, folder: str) -> DataFrame:
-    """All sales ordered by parcel, so repeat sales and address gaps sit side by side."""
-    return _sales(spark, folder).orderBy("parcel_id")
+    """All sales ordered by parcel, so repeat sales and address gaps sit side by side.
+
+    The recording number breaks ties, which lets the range partitioner split a
+    parcel with very many sales across tasks.
+    """
+    return _sales(spark, folder).orderBy("parcel_id", "unique_id")
 
 
 def address_fill_preview(spark: SparkSession, folder: str) -> DataFrame:
@@ -125,7 +129,7 @@ def sold_as_vacant_counts(spark: SparkSession, folder: str) -> DataFrame:
 def find_sale_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Sales recorded more than once under the business key: every copy after the first, with its rank."""
     repeats = ranked_repeats(_sales(spark, folder), SALE_KEY, "unique_id", "row_num")
-    return repeats.orderBy(F.asc_nulls_first("property_address"))
+    return repeats.orderBy(F.asc_nulls_first("property_address"), F.asc("unique_id"))
 
 
 # ---------------------------------------------------------------- jobs: stored changes
