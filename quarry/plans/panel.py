@@ -182,6 +182,21 @@ def death_count_by_continent(spark: SparkSession, folder: str) -> DataFrame:
     return death_count(read_table(spark, folder, DEATHS), "continent")
 
 
+def continent_death_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Per continent, the sum over its countries of each country's highest cumulative death count.
+
+    Unlike the ranking by the largest single country, this adds the countries up.
+    Both steps are map-side combined aggregations.
+    """
+    deaths = _detail(read_table(spark, folder, DEATHS))
+    peaks = deaths.groupBy("continent", "location").agg(F.max("total_deaths").alias("peak"))
+    return (
+        peaks.groupBy("continent")
+        .agg(F.count(F.lit(1)).alias("countries"), F.sum("peak").alias("total_deaths"))
+        .orderBy(F.desc_nulls_last("total_deaths"), F.asc("continent"))
+    )
+
+
 # ---------------------------------------------------------------- global numbers
 
 
@@ -284,6 +299,30 @@ def latest_coverage_rows(deaths: DataFrame, vaccinations: DataFrame) -> DataFram
     return latest.withColumn("pct_population_vaccinated", percent("rolling_people_vaccinated", "population"))
 
 
+def continent_coverage_rows(deaths: DataFrame, vaccinations: DataFrame) -> DataFrame:
+    """Per continent: countries, their latest dose totals and populations summed, and the share.
+
+    Each country counts under the continent of its country rows on its last
+    joined day (the largest text if they differ).
+    """
+    latest = latest_coverage_rows(deaths, vaccinations)
+    d = _detail(deaths).select("continent", "location", "date")
+    last_continent = d.join(latest.select("location", F.col("last_date").alias("date")), ["location", "date"], "left_semi")
+    continents = last_continent.groupBy("location").agg(F.max("continent").alias("continent"))
+    per_country = latest.join(continents, "location", "inner")
+    totals = per_country.groupBy("continent").agg(
+        F.count(F.lit(1)).alias("countries"),
+        F.sum("rolling_people_vaccinated").alias("rolling_people_vaccinated"),
+        F.sum("population").alias("population"),
+    )
+    return totals.withColumn("pct_population_vaccinated", percent("rolling_people_vaccinated", "population"))
+
+
+def coverage_by_continent(spark: SparkSession, folder: str) -> DataFrame:
+    """Latest vaccination coverage per continent, from each country's last joined day."""
+    return continent_coverage_rows(*_panels(spark, folder))
+
+
 def coverage_by_location(spark: SparkSession, folder: str) -> DataFrame:
     """Latest vaccination coverage per country."""
     return latest_coverage_rows(*_panels(spark, folder))

@@ -35,6 +35,8 @@ REPORTS = {
     "panel_duplicate_keys": (panel.panel_duplicate_keys, panel_sql.PANEL_DUPLICATE_KEYS_SQL),
     "panel_drop_repeated_rows": (panel.panel_drop_repeated_rows, panel_sql.PANEL_DROP_REPEATED_ROWS_SQL),
     "panel_correlation": (panel.panel_correlation, panel_sql.PANEL_CORRELATION_SQL),
+    "continent_death_totals": (panel.continent_death_totals, panel_sql.CONTINENT_DEATH_TOTALS_SQL),
+    "coverage_by_continent": (panel.coverage_by_continent, panel_sql.COVERAGE_BY_CONTINENT_SQL),
     "sale_date_standardize": (housing.sale_date_standardize, housing_sql.SALE_DATE_STANDARDIZE_SQL),
     "housing_browse_by_parcel": (housing.housing_browse_by_parcel, housing_sql.HOUSING_BROWSE_BY_PARCEL_SQL),
     "address_fill_preview": (housing.address_fill_preview, housing_sql.ADDRESS_FILL_PREVIEW_SQL),
@@ -99,6 +101,7 @@ ORDERED = {
     "peak_infection_by_location": ["percent_population_infected"],
     "peak_infection_by_continent": ["percent_population_infected"],
     "find_sale_duplicates": ["property_address"],
+    "continent_death_totals": ["total_deaths", "continent"],
 }
 
 FOLDERS = ["sf0.001", "odd"]
