@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what each car exploration job returns.
+"""Checking SQL (DuckDB dialect) stating what each car exploration job returns.
 
 Run over ``<folder>/car_models.parquet`` registered as the view ``car_models``;
 the tests compare these rows with the Spark jobs in ``quarry.plans.cars``.

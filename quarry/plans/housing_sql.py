@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what each property-sale job returns.
+"""Checking SQL (DuckDB dialect) stating what each property-sale job returns.
 
 Run over ``<folder>/property_sales.parquet`` registered as the view
 ``property_sales``; the tests compare these rows with the Spark jobs in

@@ -1,4 +1,4 @@
-"""Car exploration jobs without reference SQL, checked by brute force and by held-out accuracy."""
+"""Car exploration jobs without checking SQL, checked by brute force and by held-out accuracy."""
 
 from __future__ import annotations
 
@@ -56,6 +56,16 @@ def test_fixpoint_reports_passes(spark, data_dir):
     assert passes[0][1] == cleaned.count()
 
 
+def _lowest_allowed(values, q, n):
+    """A value no larger than any quantile that is within 1% of n in rank."""
+    return values[max(0, int(np.floor((q - 0.01) * n)) - 1)]
+
+
+def _highest_allowed(values, q, n):
+    """A value no smaller than any quantile that is within 1% of n in rank."""
+    return values[min(n - 1, int(np.ceil((q + 0.01) * n)))]
+
+
 def test_approximate_outlier_removal_within_bounds(spark, data_dir):
     folder = os.path.join(data_dir, "sf0.01")
     pdf = _complete_pandas(spark, folder)
@@ -65,9 +75,8 @@ def test_approximate_outlier_removal_within_bounds(spark, data_dir):
     must_drop = np.zeros(n, dtype=bool)
     for c in MEASURES:
         values = np.sort(pdf[c].astype(float).to_numpy())
-        lo = lambda q: values[max(0, int(np.floor((q - 0.01) * n)) - 1)]
-        hi = lambda q: values[min(n - 1, int(np.ceil((q + 0.01) * n)))]
-        q1_range, q3_range = (lo(0.25), hi(0.25)), (lo(0.75), hi(0.75))
+        q1_range = (_lowest_allowed(values, 0.25, n), _highest_allowed(values, 0.25, n))
+        q3_range = (_lowest_allowed(values, 0.75, n), _highest_allowed(values, 0.75, n))
         lower = [q1 - 1.5 * (q3 - q1) for q1 in q1_range for q3 in q3_range]
         upper = [q3 + 1.5 * (q3 - q1) for q1 in q1_range for q3 in q3_range]
         column = pdf[c].astype(float).to_numpy()

@@ -1,4 +1,4 @@
-"""Every report with reference SQL gives the same rows as DuckDB over the same tables."""
+"""Every report with checking SQL gives the same rows as DuckDB over the same tables."""
 
 from __future__ import annotations
 
@@ -118,7 +118,7 @@ def _folder(data_dir: str, name: str) -> str:
 
 @pytest.mark.parametrize("folder_name", FOLDERS)
 @pytest.mark.parametrize("name", sorted(REPORTS))
-def test_report_matches_reference_sql(spark, data_dir, name, folder_name):
+def test_report_matches_checking_sql(spark, data_dir, name, folder_name):
     folder = _folder(data_dir, folder_name)
     job, sql = REPORTS[name]
     message = compare(job(spark, folder), folder, sql, order_columns=ORDERED.get(name))
