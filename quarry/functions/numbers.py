@@ -20,7 +20,7 @@ DECIMAL_PATTERN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
 
 
 def _col(c: ColumnLike) -> Column:
-    return F.col(c) if isinstance(c, str) else c
+    return F.col("`" + c.replace("`", "``") + "`") if isinstance(c, str) else c
 
 
 def percent(numerator: ColumnLike, denominator: ColumnLike) -> Column:

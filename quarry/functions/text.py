@@ -8,8 +8,13 @@ from pyspark.sql import functions as F
 ColumnLike = Column | str
 
 
+def column(name: str) -> Column:
+    """The column called exactly ``name``, even if it holds dots, spaces or backticks."""
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
 def _col(c: ColumnLike) -> Column:
-    return F.col(c) if isinstance(c, str) else c
+    return column(c) if isinstance(c, str) else c
 
 
 def to_day(value: ColumnLike) -> Column:

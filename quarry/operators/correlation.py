@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarry.functions.numbers import nan_to_null
+from quarry.functions.text import column
 from quarry.sources.literals import literal_rows
 
 
@@ -28,7 +29,7 @@ def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     The diagonal is 1 or NULL, and r(a, b) = r(b, a) by construction.
     """
     columns = list(columns)
-    clean = df.select(*[nan_to_null(F.col(c).cast("double")).alias(f"c{i}") for i, c in enumerate(columns)])
+    clean = df.select(*[nan_to_null(column(c).cast("double")).alias(f"c{i}") for i, c in enumerate(columns)])
     pairs = list(combinations_with_replacement(range(len(columns)), 2))
     entries = F.array(
         *[
@@ -77,7 +78,7 @@ def trend_line(df: DataFrame, x: str, y: str) -> DataFrame:
     Slope, intercept and r_squared are NULL when ``x`` is constant or fewer than
     two points remain; r_squared is also NULL when ``y`` is constant.
     """
-    xv, yv = nan_to_null(F.col(x).cast("double")), nan_to_null(F.col(y).cast("double"))
+    xv, yv = nan_to_null(column(x).cast("double")), nan_to_null(column(y).cast("double"))
     sums = df.agg(
         F.count(F.lit(1)).alias("n"),
         F.regr_count(yv, xv).alias("pairs"),

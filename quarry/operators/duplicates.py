@@ -20,12 +20,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
 
 from quarry.functions.numbers import nan_to_null
+from quarry.functions.text import column as named
 
 KeyLike = Column | str
 
 
 def _key_columns(keys: Sequence[KeyLike]) -> list[Column]:
-    return [F.col(k) if isinstance(k, str) else k for k in keys]
+    return [named(k) if isinstance(k, str) else k for k in keys]
+
+
+def _all(df: DataFrame) -> list[Column]:
+    return [named(c) for c in df.columns]
 
 
 def _named_keys(df: DataFrame, keys: Sequence[KeyLike]) -> tuple[DataFrame, list[str]]:
@@ -36,7 +41,7 @@ def _named_keys(df: DataFrame, keys: Sequence[KeyLike]) -> tuple[DataFrame, list
 
 def keep_first(df: DataFrame, keys: Sequence[KeyLike], order: str) -> DataFrame:
     """Keep, for each key, the row with the smallest ``order`` value; values unchanged."""
-    window = Window.partitionBy(*_key_columns(keys)).orderBy(F.col(order).asc())
+    window = Window.partitionBy(*_key_columns(keys)).orderBy(named(order).asc())
     return df.withColumn("__rank", F.row_number().over(window)).filter(F.col("__rank") == 1).drop("__rank")
 
 
@@ -52,11 +57,11 @@ def first_of_equal_rows(df: DataFrame, order: str) -> DataFrame:
     """
     floats = {f.name for f in df.schema.fields if isinstance(f.dataType, (DoubleType, FloatType))}
     data = [c for c in df.columns if c != order]
-    keys = [nan_to_null(F.col(c)).alias(f"__key_{c}") if c in floats else F.col(c) for c in data]
+    keys = [nan_to_null(named(c)).alias(f"__key{i}") if c in floats else named(c) for i, c in enumerate(data)]
     firsts = df.groupBy(*keys).agg(
-        F.min(order).alias(order), *[F.min_by(c, order).alias(c) for c in data if c in floats]
+        F.min(named(order)).alias(order), *[F.min_by(named(c), named(order)).alias(c) for c in data if c in floats]
     )
-    return firsts.select(*df.columns)
+    return firsts.select(*_all(df))
 
 
 def _join_on_keys(left: DataFrame, right: DataFrame, names: Sequence[str], how: str) -> DataFrame:
@@ -79,11 +84,11 @@ def repeats_after_first(df: DataFrame, keys: Sequence[KeyLike], order: str) -> D
     keyed, names = _named_keys(df, keys)
     firsts = (
         keyed.groupBy(*names)
-        .agg(F.min(order).alias("__first"), F.count(F.lit(1)).alias("__rows"))
+        .agg(F.min(named(order)).alias("__first"), F.count(F.lit(1)).alias("__rows"))
         .filter(F.col("__rows") > 1)
     )
     joined = _join_on_keys(keyed, firsts, names, "inner")
-    return joined.filter(F.col(order) > F.col("__first")).select(*df.columns)
+    return joined.filter(named(order) > F.col("__first")).select(*_all(df))
 
 
 HOT_KEY_ROWS = 1_000_000
@@ -115,21 +120,21 @@ def ranked_repeats(
     hot = (
         candidates.filter(F.col("__rows") > hot_rows)
         .groupBy(*names)
-        .agg(F.percentile_approx(order, cut_points, 10000).alias("__cuts"))
+        .agg(F.percentile_approx(named(order), cut_points, 10000).alias("__cuts"))
     )
     with_cuts = _join_on_keys(candidates, hot, names, "left")
     sliced = with_cuts.withColumn(
         "__slice",
-        F.when(F.col("__cuts").isNull(), F.lit(0)).otherwise(F.size(F.filter("__cuts", lambda c: c < F.col(order)))),
+        F.when(F.col("__cuts").isNull(), F.lit(0)).otherwise(F.size(F.filter("__cuts", lambda c: c < named(order)))),
     ).drop("__cuts", "__rows")
 
-    within = Window.partitionBy(*[F.col(n) for n in names], F.col("__slice")).orderBy(F.col(order).asc())
+    within = Window.partitionBy(*[F.col(n) for n in names], F.col("__slice")).orderBy(named(order).asc())
     local = sliced.withColumn("__local", F.row_number().over(within))
     sizes = sliced.groupBy(*names, "__slice").agg(F.count(F.lit(1)).alias("__size"))
     earlier = Window.partitionBy(*[F.col(n) for n in names]).orderBy("__slice").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.withColumn("__offset", F.coalesce(F.sum("__size").over(earlier), F.lit(0))).drop("__size")
     ranked = _join_on_keys(local, offsets, [*names, "__slice"], "inner").select(
-        *df.columns, (F.col("__local") + F.col("__offset")).cast("int").alias(rank_name)
+        *_all(df), (F.col("__local") + F.col("__offset")).cast("int").alias(rank_name)
     )
     return ranked.filter(F.col(rank_name) >= 2)
 
@@ -141,9 +146,9 @@ def key_repeat_profile(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     rows differ somewhere. Two aggregations with map-side combining, so a hot key
     is reduced before it is shuffled.
     """
-    per_row = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("__copies"))
+    per_row = df.groupBy(*_all(df)).agg(F.count(F.lit(1)).alias("__copies"))
     return (
-        per_row.groupBy(*keys)
+        per_row.groupBy(*[named(k) for k in keys])
         .agg(F.sum("__copies").alias("row_count"), F.count(F.lit(1)).alias("distinct_rows"))
         .filter(F.col("row_count") > 1)
     )

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quarry.functions.text import column as named
+
 
 def fill_from_peers(df: DataFrame, key: str, column: str) -> DataFrame:
     """Fill NULLs in ``column`` with the smallest non-NULL value among rows of the same key.
@@ -15,15 +17,16 @@ def fill_from_peers(df: DataFrame, key: str, column: str) -> DataFrame:
     value per key and joined only to the rows that have a gap. Rows without a gap
     are never shuffled.
     """
+    value, group = named(column), named(key)
     donors = (
-        df.filter(F.col(column).isNotNull() & F.col(key).isNotNull())
-        .groupBy(key)
-        .agg(F.min(column).alias("__donor"))
+        df.filter(value.isNotNull() & group.isNotNull())
+        .groupBy(group.alias("__donor_key"))
+        .agg(F.min(value).alias("__donor"))
     )
-    complete = df.filter(F.col(column).isNotNull())
-    gaps = df.filter(F.col(column).isNull())
-    filled = gaps.join(donors, on=key, how="left").withColumn(column, F.col("__donor"))
-    return complete.unionByName(filled.select(*df.columns))
+    complete = df.filter(value.isNotNull())
+    gaps = df.filter(value.isNull())
+    filled = gaps.join(donors, group == F.col("__donor_key"), "left").withColumn(column, F.col("__donor"))
+    return complete.unionByName(filled.select(*[named(c) for c in df.columns]))
 
 
 def peer_pairs(
@@ -41,22 +44,24 @@ def peer_pairs(
     and value, the other row's id and value, and the value the gap would take. The
     gap side is filtered before the join, so only gaps are shuffled with their peers.
     """
-    gaps = df.filter(F.col(column).isNull()).select(key, row_id, column)
+    gaps = df.filter(named(column).isNull()).select(
+        named(key).alias("__key"), named(row_id).alias("__id"), named(column).alias("__value")
+    )
     peers = df.select(
-        F.col(key).alias("__peer_key"),
-        F.col(row_id).alias(peer_id_name),
-        F.col(column).alias(peer_value_name),
+        named(key).alias("__peer_key"),
+        named(row_id).alias("__peer_id"),
+        named(column).alias("__peer_value"),
     )
     joined = gaps.join(
         peers,
-        (gaps[key] == peers["__peer_key"]) & (gaps[row_id] != peers[peer_id_name]),
+        (F.col("__key") == F.col("__peer_key")) & (F.col("__id") != F.col("__peer_id")),
         "inner",
     )
     return joined.select(
-        gaps[key],
-        gaps[row_id],
-        gaps[column],
-        peers[peer_id_name],
-        peers[peer_value_name],
-        F.coalesce(gaps[column], peers[peer_value_name]).alias(fill_name),
+        F.col("__key").alias(key),
+        F.col("__id").alias(row_id),
+        F.col("__value").alias(column),
+        F.col("__peer_id").alias(peer_id_name),
+        F.col("__peer_value").alias(peer_value_name),
+        F.coalesce(F.col("__value"), F.col("__peer_value")).alias(fill_name),
     )

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quarry.functions.text import column as named
+
 
 def value_counts(df: DataFrame, column: str, count_name: str = "count", keep_null: bool = False) -> DataFrame:
     """Rows per distinct value of ``column`` (exact comparison), most frequent first.
@@ -14,9 +16,9 @@ def value_counts(df: DataFrame, column: str, count_name: str = "count", keep_nul
     NULL is left out unless ``keep_null``. Ties are ordered by value so the result
     has a total order.
     """
-    source = df if keep_null else df.filter(F.col(column).isNotNull())
-    counts = source.groupBy(column).agg(F.count(F.lit(1)).alias(count_name))
-    return counts.orderBy(F.desc(count_name), F.asc_nulls_first(column))
+    source = df if keep_null else df.filter(named(column).isNotNull())
+    counts = source.groupBy(named(column)).agg(F.count(F.lit(1)).alias(count_name))
+    return counts.orderBy(named(count_name).desc(), named(column).asc_nulls_first())
 
 
 def top_k(df: DataFrame, k: int, order: Sequence) -> DataFrame:
@@ -26,14 +28,14 @@ def top_k(df: DataFrame, k: int, order: Sequence) -> DataFrame:
 
 def scatter_points(df: DataFrame, x: str, y: str, count_name: str = "points") -> DataFrame:
     """Distinct (x, y) points with how many rows fall on each."""
-    return df.groupBy(x, y).agg(F.count(F.lit(1)).alias(count_name))
+    return df.groupBy(named(x), named(y)).agg(F.count(F.lit(1)).alias(count_name))
 
 
 def head(df: DataFrame, n: int, order: str) -> DataFrame:
     """The ``n`` rows with the smallest ``order`` value, in ascending order."""
-    return df.orderBy(F.asc(order)).limit(n)
+    return df.orderBy(named(order).asc()).limit(n)
 
 
 def tail(df: DataFrame, n: int, order: str) -> DataFrame:
     """The ``n`` rows with the largest ``order`` value, in ascending order."""
-    return df.orderBy(F.desc(order)).limit(n).orderBy(F.asc(order))
+    return df.orderBy(named(order).desc()).limit(n).orderBy(named(order).asc())

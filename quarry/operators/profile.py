@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from quarry.functions.numbers import integer_text, is_missing, numeric_text
+from quarry.functions.text import column
 from quarry.sources.literals import literal_rows
 
 
@@ -28,7 +29,7 @@ def missing_counts(df: DataFrame, columns: Sequence[str] | None = None) -> DataF
     columns = list(columns or df.columns)
     types = _types(df)
     aggs = [F.count(F.lit(1)).alias("__rows")] + [
-        F.count_if(is_missing(F.col(c), types[c])).alias(f"m{i}") for i, c in enumerate(columns)
+        F.count_if(is_missing(column(c), types[c])).alias(f"m{i}") for i, c in enumerate(columns)
     ]
     wide = df.agg(*aggs)
     pairs = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(f"m{i}").alias("missing")) for i, c in enumerate(columns)])
@@ -60,7 +61,7 @@ def text_number_profile(df: DataFrame, table_name: str) -> DataFrame:
     text_columns = [f.name for f in df.schema.fields if isinstance(f.dataType, StringType)]
     aggs = []
     for i, c in enumerate(text_columns):
-        value = F.col(c)
+        value = column(c)
         blank = value.isNotNull() & (F.trim(value) == F.lit(""))
         solid = value.isNotNull() & (F.trim(value) != F.lit(""))
         aggs += [

@@ -32,6 +32,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.numbers import nan_to_null
+from quarry.functions.text import column
 from quarry.sources.literals import literal_rows
 
 DEFAULT_BUCKETS = 64
@@ -42,7 +43,7 @@ WHISKER = 1.5
 
 def long_values(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Stack the named columns into (column_name, value double), skipping NULL and NaN."""
-    pairs = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("value")) for c in columns])
+    pairs = F.array(*[F.struct(F.lit(c).alias("column_name"), column(c).cast("double").alias("value")) for c in columns])
     stacked = df.select(F.inline(pairs))
     return stacked.filter(F.col("value").isNotNull() & ~F.isnan("value"))
 
@@ -60,7 +61,7 @@ def _value_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 def distinct_estimates(df: DataFrame, columns: Sequence[str]) -> dict[str, int]:
     """Approximate number of distinct non-missing values per column (one HyperLogLog pass)."""
     row = df.agg(
-        *[F.approx_count_distinct(F.col(c).cast("double")).alias(f"d{i}") for i, c in enumerate(columns)]
+        *[F.approx_count_distinct(column(c).cast("double")).alias(f"d{i}") for i, c in enumerate(columns)]
     ).first()
     return {c: int(row[f"d{i}"]) for i, c in enumerate(columns)}
 
@@ -122,7 +123,7 @@ def exact_quantiles(
 def _buffered_quantiles(df: DataFrame, columns: Sequence[str], probabilities: list[float]) -> DataFrame:
     """One aggregation: Spark's exact percentile per column (one row, NULL for a column without values)."""
     wide = df.agg(
-        *[F.percentile(nan_to_null(F.col(c).cast("double")), probabilities).alias(f"p{i}") for i, c in enumerate(columns)]
+        *[F.percentile(nan_to_null(column(c).cast("double")), probabilities).alias(f"p{i}") for i, c in enumerate(columns)]
     )
     entries = [
         F.struct(F.lit(c).alias("column_name"), F.lit(p).alias("q"), F.col(f"p{i}")[j].alias("value"))
@@ -239,7 +240,7 @@ def outside_literal_fences(fence_map: dict[str, tuple[float | None, float | None
     """True where any value lies strictly outside fixed fences; NULL, NaN and missing fences never count."""
     tests = []
     for c, (lower, upper) in fence_map.items():
-        value = F.col(c).cast("double")
+        value = column(c).cast("double")
         usable = value.isNotNull() & ~F.isnan(value)
         bounds = []
         if lower is not None:
@@ -258,7 +259,7 @@ def outside_fences(columns: Sequence[str]) -> Column:
     """
     tests = []
     for i, c in enumerate(columns):
-        value = F.col(c).cast("double")
+        value = column(c).cast("double")
         usable = value.isNotNull() & ~F.isnan(value)
         test = usable & ((value < F.col(f"__lo{i}")) | (value > F.col(f"__hi{i}")))
         tests.append(F.coalesce(test, F.lit(False)))
@@ -283,7 +284,7 @@ def drop_outliers(
         fence_frame = fences(quartiles(df, columns, approximate=approximate, method=method))
     row = _fence_row(fence_frame, columns)
     flagged = df.crossJoin(F.broadcast(row))
-    return flagged.filter(~outside_fences(columns)).select(*df.columns)
+    return flagged.filter(~outside_fences(columns)).select(*[column(c) for c in df.columns])
 
 
 def box_summary(df: DataFrame, columns: Sequence[str], whisker: float = WHISKER, method: MethodChoice = "auto") -> DataFrame:

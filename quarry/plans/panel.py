@@ -288,7 +288,9 @@ def latest_coverage_rows(deaths: DataFrame, vaccinations: DataFrame) -> DataFram
     """
     d, v = _vaccination_sides(deaths, vaccinations, detail_only=True)
     keys = ["location", "date"]
-    steps = joined_steps(d, v, keys, whole_number(F.col("new_vaccinations")), "right")
+    steps = joined_steps(d, v, keys, whole_number(F.col("new_vaccinations")), "right").withColumnsRenamed(
+        {"__k0": "location", "__k1": "date"}
+    )
     populations = d.groupBy(*keys).agg(F.max("population").alias("population"))
     per_day = steps.join(populations, on=keys, how="inner")
     latest = per_day.groupBy("location").agg(
