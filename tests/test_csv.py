@@ -5,8 +5,10 @@ from __future__ import annotations
 import math
 import os
 
+from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
+from quarry.operators.frequency import head, tail
 from quarry.sources.csv import read_csv
 
 
@@ -77,3 +79,14 @@ def test_round_trip_of_car_table(spark, data_dir, scratch):
                 assert value is None
             else:
                 assert value == expected
+
+
+def test_order_column_gives_file_order(spark, scratch):
+    target = os.path.join(scratch, "numbers_csv")
+    spark.range(0, 500).select((F.col("id") * 7 % 500).alias("id")).repartitionByRange(5, "id").sortWithinPartitions("id").write.option(
+        "header", True
+    ).csv(target)
+    df = read_csv(spark, target, order_column="file_order")
+    assert [r["id"] for r in head(df, 5, "file_order").collect()] == [0, 1, 2, 3, 4]
+    assert [r["id"] for r in tail(df, 3, "file_order").collect()] == [497, 498, 499]
+    assert df.columns == ["id", "file_order"]
