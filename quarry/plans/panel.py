@@ -15,7 +15,7 @@ either side multiply, as the reports are written.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions import contains_ignoring_case, percent, truncate_to_int, whole_number
@@ -215,6 +215,31 @@ def daily_global_numbers(spark: SparkSession, folder: str) -> DataFrame:
     return daily_global_rows(read_table(spark, folder, DEATHS))
 
 
+def week_start(day) -> Column:
+    """The Monday on or before a timestamp's calendar date, as a date (no time-zone shift)."""
+    date = F.to_date(day)
+    return F.date_sub(date, (F.dayofweek(date) + F.lit(5)) % F.lit(7))
+
+
+def weekly_rollup_rows(deaths: DataFrame) -> DataFrame:
+    """Per country and Monday-started week: reported rows, new cases and new deaths summed.
+
+    Weekly reporters put a week's figures on one day and zeros on the others; the
+    weekly sums make them comparable with daily reporters.
+    """
+    weekly = _detail(deaths).groupBy("location", week_start("date").alias("week_start")).agg(
+        F.count(F.lit(1)).alias("reported_rows"),
+        F.sum("new_cases").alias("new_cases"),
+        F.sum(whole_number("new_deaths")).alias("new_deaths"),
+    )
+    return weekly.orderBy("location", "week_start")
+
+
+def weekly_panel_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    """Country cases and deaths per week, by location then week."""
+    return weekly_rollup_rows(read_table(spark, folder, DEATHS))
+
+
 def global_totals(spark: SparkSession, folder: str) -> DataFrame:
     """One row of worldwide new-case and new-death totals with the death percentage."""
     deaths = read_table(spark, folder, DEATHS)

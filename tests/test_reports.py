@@ -37,6 +37,7 @@ REPORTS = {
     "panel_correlation": (panel.panel_correlation, panel_sql.PANEL_CORRELATION_SQL),
     "continent_death_totals": (panel.continent_death_totals, panel_sql.CONTINENT_DEATH_TOTALS_SQL),
     "coverage_by_continent": (panel.coverage_by_continent, panel_sql.COVERAGE_BY_CONTINENT_SQL),
+    "weekly_panel_rollup": (panel.weekly_panel_rollup, panel_sql.WEEKLY_PANEL_ROLLUP_SQL),
     "sale_date_standardize": (housing.sale_date_standardize, housing_sql.SALE_DATE_STANDARDIZE_SQL),
     "housing_browse_by_parcel": (housing.housing_browse_by_parcel, housing_sql.HOUSING_BROWSE_BY_PARCEL_SQL),
     "address_fill_preview": (housing.address_fill_preview, housing_sql.ADDRESS_FILL_PREVIEW_SQL),
@@ -102,6 +103,7 @@ ORDERED = {
     "peak_infection_by_continent": ["percent_population_infected"],
     "find_sale_duplicates": ["property_address"],
     "continent_death_totals": ["total_deaths", "continent"],
+    "weekly_panel_rollup": ["location", "week_start"],
 }
 
 FOLDERS = ["sf0.001", "odd"]
