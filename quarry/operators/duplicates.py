@@ -92,7 +92,7 @@ def repeats_after_first(df: DataFrame, keys: Sequence[KeyLike], order: str) -> D
 
 
 HOT_KEY_ROWS = 1_000_000
-HOT_KEY_SPLITS = 64
+HOT_KEY_SPLITS = 1024
 
 
 def ranked_repeats(

@@ -36,6 +36,9 @@ from quarry.functions.text import column
 from quarry.sources.literals import literal_rows
 
 DEFAULT_BUCKETS = 64
+MAX_BUCKETS = 8192
+# Distinct values per bucket the ranked method aims for when it knows the column's size.
+VALUES_PER_BUCKET = 1_000_000
 # Largest distinct-value count per column that the buffered method holds in one task.
 DEFAULT_BUFFER_LIMIT = 2_000_000
 WHISKER = 1.5
@@ -73,16 +76,25 @@ def choose_methods(df: DataFrame, columns: Sequence[str], buffer_limit: int = DE
     """'buffered' for columns with at most ``buffer_limit`` distinct values, else 'ranked'.
 
     A table with at most ``buffer_limit`` rows cannot have more distinct values,
-    so only larger tables pay for the distinct-count estimate.
-
-    Run it on the table the rows come from: its distinct counts bound those of
-    any filtered or de-duplicated subset, and scanning it avoids recomputing an
-    expensive derived frame.
+    so only larger tables pay for the distinct-count estimate. Run it on the
+    table the rows come from: its distinct counts bound those of any filtered or
+    de-duplicated subset, and scanning it avoids recomputing a derived frame.
     """
+    return {c: method for c, (method, _) in _choose(df, columns, buffer_limit).items()}
+
+
+def _choose(df: DataFrame, columns: Sequence[str], buffer_limit: int) -> dict[str, tuple[str, int | None]]:
     if df.count() <= buffer_limit:
-        return {c: "buffered" for c in columns}
+        return {c: ("buffered", None) for c in columns}
     estimates = distinct_estimates(df, columns)
-    return {c: "buffered" if estimates[c] <= buffer_limit else "ranked" for c in columns}
+    return {c: ("buffered" if estimates[c] <= buffer_limit else "ranked", estimates[c]) for c in columns}
+
+
+def buckets_for(distinct_values: int | None, default: int = DEFAULT_BUCKETS) -> int:
+    """Value buckets for the ranked method: about a million distinct values each, 64 to 8192."""
+    if distinct_values is None:
+        return default
+    return int(min(MAX_BUCKETS, max(default, -(-distinct_values // VALUES_PER_BUCKET))))
 
 
 def exact_quantiles(
@@ -91,18 +103,23 @@ def exact_quantiles(
     probabilities: Sequence[float],
     method: MethodChoice = "auto",
     buffer_limit: int = DEFAULT_BUFFER_LIMIT,
-    buckets: int = DEFAULT_BUCKETS,
+    buckets: int | None = None,
 ) -> DataFrame:
     """Exact linear-interpolated quantiles: one row per (column_name, q) with ``value``.
 
     NULL and NaN are skipped; a column with no values gives NULL. ``method`` is
     'buffered', 'ranked', 'auto' (``choose_methods`` on ``df``) or a mapping from
-    column to method.
+    column to method. ``buckets`` fixes the ranked method's bucket count; by
+    default it grows with the estimated distinct values (about a million each).
     """
     columns = list(columns)
     probabilities = [float(p) for p in probabilities]
+    estimate = None
     if method == "auto":
-        chosen = choose_methods(df, columns, buffer_limit)
+        picked = _choose(df, columns, buffer_limit)
+        chosen = {c: m for c, (m, _) in picked.items()}
+        sizes = [n for m, n in picked.values() if m == "ranked" and n is not None]
+        estimate = max(sizes) if sizes else None
     elif isinstance(method, str):
         if method not in ("buffered", "ranked"):
             raise ValueError(f"unknown quantile method {method!r}")
@@ -115,7 +132,7 @@ def exact_quantiles(
     if small:
         parts.append(_buffered_quantiles(df, small, probabilities))
     if large:
-        ranked = _ranked_quantiles(df, large, probabilities, buckets)
+        ranked = _ranked_quantiles(df, large, probabilities, buckets or buckets_for(estimate))
         parts.append(_probability_grid(df, large, probabilities).join(ranked, ["column_name", "q"], "left"))
     return parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
 

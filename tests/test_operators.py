@@ -311,3 +311,12 @@ def test_ranked_repeats_splits_hot_keys_exactly(spark):
     expected = df.withColumn("rank", F.row_number().over(window)).filter("rank >= 2")
     assert rows(split, "id", "rank") == rows(expected, "id", "rank")
     assert rows(single, "id", "rank") == rows(expected, "id", "rank")
+
+
+def test_ranked_buckets_grow_with_distinct_values():
+    from quarry.operators.quantiles import buckets_for
+
+    assert buckets_for(None) == 64
+    assert buckets_for(10) == 64
+    assert buckets_for(500_000_000) == 500
+    assert buckets_for(10**12) == 8192
