@@ -70,8 +70,13 @@ def text_number_profile(df: DataFrame, table_name: str) -> DataFrame:
             F.count_if(solid & integer_text(value)).alias(f"i{i}"),
             F.count_if(solid & numeric_text(value)).alias(f"n{i}"),
         ]
-    if not aggs:
-        aggs = [F.count(F.lit(1)).alias("__unused")]
+    if not text_columns:
+        return literal_rows(
+            df.sparkSession,
+            [],
+            ["table_name", "column_name", "present", "blank", "integer", "numeric", "number_type"],
+            ["string", "string", "bigint", "bigint", "bigint", "bigint", "string"],
+        )
     wide = df.agg(*aggs)
     entries = F.array(
         *[
@@ -85,7 +90,7 @@ def text_number_profile(df: DataFrame, table_name: str) -> DataFrame:
             for i, c in enumerate(text_columns)
         ]
     )
-    profile = wide.select(F.inline(entries)) if text_columns else wide.limit(0)
+    profile = wide.select(F.inline(entries))
     solid_count = F.col("present") - F.col("blank")
     number_type = (
         F.when((F.col("present") > F.col("blank")) & (F.col("integer") == solid_count), F.lit("bigint"))

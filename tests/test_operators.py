@@ -320,3 +320,10 @@ def test_ranked_buckets_grow_with_distinct_values():
     assert buckets_for(10) == 64
     assert buckets_for(500_000_000) == 500
     assert buckets_for(10**12) == 8192
+
+
+def test_text_number_profile_without_text_columns(spark):
+    df = spark.createDataFrame([(1, 2.0)], "a bigint, b double")
+    profile = text_number_profile(df, "t")
+    assert profile.count() == 0
+    assert profile.columns == ["table_name", "column_name", "present", "blank", "integer", "numeric", "number_type"]
