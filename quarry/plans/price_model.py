@@ -37,14 +37,16 @@ def is_held_out(order: str = "line_no"):
 
 
 def price_pipeline() -> Pipeline:
-    """Index and one-hot encode the categories, assemble features, fit log price."""
-    indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_index", handleInvalid="keep") for c in CATEGORIES]
+    """Index the categories (one pass for all three), one-hot encode, assemble features, fit log price."""
+    indexer = StringIndexer(
+        inputCols=CATEGORIES, outputCols=[f"{c}_index" for c in CATEGORIES], handleInvalid="keep"
+    )
     encoder = OneHotEncoder(
         inputCols=[f"{c}_index" for c in CATEGORIES], outputCols=[f"{c}_vector" for c in CATEGORIES], handleInvalid="keep"
     )
     assembler = VectorAssembler(inputCols=[f"{c}_vector" for c in CATEGORIES] + NUMBERS, outputCol="features")
     regression = LinearRegression(featuresCol="features", labelCol="log_price", solver="normal", regParam=1e-6)
-    return Pipeline(stages=[*indexers, encoder, assembler, regression])
+    return Pipeline(stages=[indexer, encoder, assembler, regression])
 
 
 def fit_price_model(training: DataFrame) -> PipelineModel:
