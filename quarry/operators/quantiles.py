@@ -341,3 +341,35 @@ def box_summary(df: DataFrame, columns: Sequence[str], whisker: float = WHISKER,
         "upper_whisker",
         F.coalesce("outliers", F.lit(0).cast("long")).alias("outliers"),
     )
+
+
+def grouped_approx_quantiles(
+    df: DataFrame,
+    groups: Sequence[Column],
+    column_name: str,
+    probabilities: Sequence[float],
+    names: Sequence[str],
+    count_name: str = "rows",
+    accuracy: int = 10000,
+) -> DataFrame:
+    """Per group: the number of non-missing values and approximate quantiles named ``names``.
+
+    Each group keeps a fixed-size sketch (map-side combined), so a group holding a
+    third of all rows costs the same memory as a small one. Each quantile is one
+    of the group's values, with rank error at most ``1 / accuracy`` of the group's
+    count.
+    """
+    value = nan_to_null(column(column_name).cast("double")) if _is_floating(df, column_name) else column(column_name)
+    present = df.filter(value.isNotNull())
+    stats = present.groupBy(*groups).agg(
+        F.count(F.lit(1)).alias(count_name),
+        F.percentile_approx(value, [float(p) for p in probabilities], accuracy).alias("__q"),
+    )
+    return stats.select(
+        *[c for c in stats.columns if c not in ("__q",)],
+        *[F.col("__q")[i].alias(n) for i, n in enumerate(names)],
+    )
+
+
+def _is_floating(df: DataFrame, name: str) -> bool:
+    return df.schema[name].dataType.typeName() in ("double", "float")

@@ -34,6 +34,7 @@ from quarry.operators.profile import column_types, missing_counts
 from quarry.operators.quantiles import (
     box_summary,
     choose_methods,
+    grouped_approx_quantiles,
     drop_outliers,
     fences,
     outside_literal_fences,
@@ -376,3 +377,20 @@ def hp_price_scatter(spark: SparkSession, folder: str) -> DataFrame:
 def hp_price_trend_line(spark: SparkSession, folder: str) -> DataFrame:
     """Least-squares line of price on horsepower over the cleaned rows."""
     return trend_line(cleaned_cars(spark, folder), "hp", "price")
+
+
+def car_price_by_make_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Cleaned listings and approximate list-price quartiles per make and model year.
+
+    Each quartile is within 1% of the group's listings in rank.
+    """
+    cleaned = cleaned_cars(spark, folder)
+    summary = grouped_approx_quantiles(
+        cleaned,
+        [F.col("make"), F.col("year")],
+        "price",
+        [0.25, 0.5, 0.75],
+        ["q1_price", "median_price", "q3_price"],
+        count_name="cars",
+    )
+    return summary.orderBy("make", "year")

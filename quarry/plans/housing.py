@@ -28,7 +28,7 @@ from quarry.operators.duplicates import keep_first, ranked_repeats
 from quarry.operators.fill import fill_from_peers, peer_pairs
 from quarry.operators.frequency import value_counts
 from quarry.operators.profile import missing_counts
-from quarry.operators.quantiles import approx_quantiles, box_summary, drop_outliers
+from quarry.operators.quantiles import approx_quantiles, box_summary, drop_outliers, grouped_approx_quantiles
 from quarry.sources.tables import read_table, write_version
 
 log = logging.getLogger(__name__)
@@ -299,3 +299,22 @@ def approx_sale_price_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Quartiles and median of sale prices in one pass, within 1% of the row count in rank."""
     quantiles = approx_quantiles(_sales(spark, folder), ["sale_price"], [0.25, 0.5, 0.75])
     return quantiles.select("q", F.col("value").cast("long").alias("value")).orderBy("q")
+
+
+def sale_price_by_year_and_land_use(spark: SparkSession, folder: str) -> DataFrame:
+    """Sales and approximate sale-price quartiles per sale year and land-use class.
+
+    The market summary of the sales table: per (year, land use), the number of
+    priced sales and the lower quartile, median and upper quartile of their
+    prices, each within 1% of the group's sales in rank.
+    """
+    sales = _sales(spark, folder)
+    summary = grouped_approx_quantiles(
+        sales,
+        [F.year("sale_date").alias("sale_year"), F.col("land_use")],
+        "sale_price",
+        [0.25, 0.5, 0.75],
+        ["q1_price", "median_price", "q3_price"],
+        count_name="sales",
+    )
+    return summary.orderBy("sale_year", F.asc_nulls_first("land_use"))

@@ -134,3 +134,36 @@ def test_impute_keeps_means(spark, data_dir):
     for c in ("hp", "cylinders"):
         assert filled[c].isna().sum() == 0
         assert filled[c].mean() == pytest.approx(pd.to_numeric(unique[c]).mean(), rel=1e-9)
+
+
+def _assert_group_quantiles(rows, pdf, group_columns, value_column, count_name):
+    for r in rows:
+        mask = np.ones(len(pdf), dtype=bool)
+        for g, name in group_columns:
+            mask &= (pdf[g] == r[name]).to_numpy() if r[name] is not None else pdf[g].isna().to_numpy()
+        values = pdf.loc[mask, value_column].dropna().astype(float).to_numpy()
+        n = len(values)
+        assert r[count_name] == n
+        for q, name in ((0.25, "q1_price"), (0.5, "median_price"), (0.75, "q3_price")):
+            v = float(r[name])
+            assert v in set(values)
+            assert (values < v).sum() <= (q + 0.01) * n and (values <= v).sum() >= (q - 0.01) * n
+
+
+def test_sale_price_quartiles_per_year_and_land_use(spark, data_dir):
+    from quarry.plans import housing
+
+    folder = os.path.join(data_dir, "sf0.01")
+    sales = spark.read.parquet(os.path.join(folder, "property_sales.parquet")).toPandas()
+    sales["sale_year"] = pd.to_datetime(sales["sale_date"]).dt.year
+    rows = housing.sale_price_by_year_and_land_use(spark, folder).collect()
+    assert sum(r["sales"] for r in rows) == sales["sale_price"].notna().sum()
+    _assert_group_quantiles(rows, sales, [("sale_year", "sale_year"), ("land_use", "land_use")], "sale_price", "sales")
+
+
+def test_car_price_quartiles_per_make_and_year(spark, data_dir):
+    folder = os.path.join(data_dir, "sf0.001")
+    cleaned = cars.cleaned_cars(spark, folder).toPandas()
+    rows = cars.car_price_by_make_year(spark, folder).collect()
+    assert sum(r["cars"] for r in rows) == len(cleaned)
+    _assert_group_quantiles(rows, cleaned, [("make", "make"), ("year", "year")], "price", "cars")
