@@ -86,7 +86,8 @@ def recreate_staging_table(spark: SparkSession, name: str, columns_ddl: str) ->
     """
     location = new_location(spark, "staging", name)
     spark.sql(f"DROP TABLE IF EXISTS {name}")
-    spark.sql(f"CREATE TABLE {name} ({columns_ddl}) USING parquet LOCATION '{location}'")
+    quoted = location.replace("\\", "\\\\").replace("'", "\\'")
+    spark.sql(f"CREATE TABLE {name} ({columns_ddl}) USING parquet LOCATION '{quoted}'")
     return location
 
 
