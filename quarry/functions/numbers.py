@@ -14,9 +14,12 @@ ColumnLike = Column | str
 
 # An optional sign and digits: the text a 64-bit integer column would hold.
 INTEGER_PATTERN = r"^[+-]?[0-9]+$"
-# A decimal number: optional sign, digits with an optional fraction (or a bare
-# fraction), and an optional exponent.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
+# A decimal number: optional sign, digits, an optional fraction (a period and
+# digits) and an optional exponent.
+DECIMAL_PATTERN = r"^[+-]?[0-9]+([.][0-9]+)?([eE][+-]?[0-9]+)?$"
+# Number text as CSV readers accept it: also a bare fraction (".5") or a
+# trailing period ("5.").
+LOOSE_NUMBER_PATTERN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
 
 
 def _col(c: ColumnLike) -> Column:
@@ -75,6 +78,9 @@ def integer_text(text: ColumnLike) -> Column:
     return trimmed.rlike(INTEGER_PATTERN) & trimmed.try_cast("long").isNotNull()
 
 
-def numeric_text(text: ColumnLike) -> Column:
-    """True where trimmed text is a decimal number (integers included)."""
-    return F.trim(_col(text)).rlike(DECIMAL_PATTERN)
+def numeric_text(text: ColumnLike, loose: bool = False) -> Column:
+    """True where trimmed text is a decimal number (integers included).
+
+    ``loose`` also accepts a bare fraction and a trailing period, as CSV readers do.
+    """
+    return F.trim(_col(text)).rlike(LOOSE_NUMBER_PATTERN if loose else DECIMAL_PATTERN)

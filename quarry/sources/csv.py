@@ -54,7 +54,7 @@ def infer_types(df: DataFrame) -> dict[str, str]:
         aggs += [
             F.count(v).alias(f"p{i}"),
             F.count_if(v.isNotNull() & integer_text(v)).alias(f"i{i}"),
-            F.count_if(v.isNotNull() & numeric_text(v)).alias(f"n{i}"),
+            F.count_if(v.isNotNull() & numeric_text(v, loose=True)).alias(f"n{i}"),
         ]
     counts = df.agg(*aggs).first()
     types = {}

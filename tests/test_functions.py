@@ -87,11 +87,12 @@ def test_contains_ignoring_case_is_literal(spark):
 
 
 def test_number_text_tests(spark):
-    values = ["12", " -3 ", "+4", "1.5", "1e5", ".5", "abc", "", "99999999999999999999", "1.2.3"]
+    values = ["12", " -3 ", "+4", "1.5", "1e5", ".5", "abc", "", "99999999999999999999", "1.2.3", "5.", "2.5E-3"]
     df = spark.createDataFrame([(v,) for v in values], "t string")
-    rows = df.select(integer_text("t"), numeric_text("t")).collect()
-    assert [r[0] for r in rows] == [True, True, True, False, False, False, False, False, False, False]
-    assert [r[1] for r in rows] == [True, True, True, True, True, True, False, False, True, False]
+    rows = df.select(integer_text("t"), numeric_text("t"), numeric_text("t", loose=True)).collect()
+    assert [r[0] for r in rows] == [True, True, True, False, False, False, False, False, False, False, False, False]
+    assert [r[1] for r in rows] == [True, True, True, True, True, False, False, False, True, False, False, True]
+    assert [r[2] for r in rows] == [True, True, True, True, True, True, False, False, True, False, True, True]
 
 
 def test_to_day_drops_time_without_shift(spark):
