@@ -19,6 +19,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -39,10 +40,18 @@ def run_available(writer: DataStreamWriter) -> None:
         raise RuntimeError(f"stream {query.name or query.id} failed: {error}")
 
 
-def _has_data(spark: SparkSession, path: str) -> bool:
-    jvm_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    fs = jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(jvm_path)
+def _read_if_written(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame | None:
+    """The Parquet data under ``path``, or None if nothing has been written there yet."""
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    try:
+        df = reader.parquet(path)
+        if schema is not None:
+            df.inputFiles()
+        return df
+    except AnalysisException as error:
+        if "PATH_NOT_FOUND" in str(error) or "UNABLE_TO_INFER_SCHEMA" in str(error):
+            return None
+        raise
 
 
 class KeyedUpdates:
@@ -58,9 +67,9 @@ class KeyedUpdates:
 
 def latest_per_key(spark: SparkSession, path: str, keys: Sequence[str], schema: StructType) -> DataFrame:
     """The newest stored row of each key (the row from the largest batch id)."""
-    if not _has_data(spark, path):
+    stored = _read_if_written(spark, path, StructType([*schema.fields, StructField(BATCH_COLUMN, LongType())]))
+    if stored is None:
         return spark.createDataFrame([], schema)
-    stored = spark.read.schema(StructType([*schema.fields, StructField(BATCH_COLUMN, LongType())])).parquet(path)
     newest = Window.partitionBy(*keys).orderBy(F.desc(BATCH_COLUMN))
     ranked = stored.withColumn("__newest", F.row_number().over(newest))
     return ranked.filter(F.col("__newest") == 1).drop("__newest", BATCH_COLUMN)
@@ -117,11 +126,8 @@ class BucketedRebuild:
             return
         frames = {}
         for side, columns in self.sides.items():
-            if _has_data(spark, self.raw_path(side)):
-                stored = spark.read.parquet(self.raw_path(side))
-                frames[side] = stored.filter(F.col(BUCKET_COLUMN).isin(touched)).select(*columns)
-            else:
-                frames[side] = None
+            stored = _read_if_written(spark, self.raw_path(side))
+            frames[side] = None if stored is None else stored.filter(F.col(BUCKET_COLUMN).isin(touched)).select(*columns)
         if any(frame is None for frame in frames.values()):
             return
         result = self.rebuild(frames).withColumn(BUCKET_COLUMN, self.bucket(self.key))
@@ -135,9 +141,10 @@ class BucketedRebuild:
 
     def read_result(self, spark: SparkSession, schema: StructType) -> DataFrame:
         """The current result (empty with ``schema`` before the first rebuild)."""
-        if not _has_data(spark, self.result_path):
+        stored = _read_if_written(spark, self.result_path)
+        if stored is None:
             return spark.createDataFrame([], schema)
-        return spark.read.parquet(self.result_path).drop(BUCKET_COLUMN)
+        return stored.drop(BUCKET_COLUMN)
 
 
 def file_stream(spark: SparkSession, folder: str, schema: StructType, files_per_batch: int | None = None) -> DataFrame:
