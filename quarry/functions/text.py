@@ -22,16 +22,18 @@ def to_day(value: ColumnLike) -> Column:
     return F.to_date(_col(value))
 
 
-def contains_ignoring_case(text: ColumnLike, needle: str) -> Column:
-    """True where ``text`` contains ``needle`` as a literal substring, ignoring case.
+def contains_ignoring_case(text: ColumnLike, needle: str, ignore_case: bool = True) -> Column:
+    """True where ``text`` contains ``needle`` as a literal substring, ignoring case by default.
 
     Unlike a LIKE pattern, ``%`` and ``_`` in the needle match themselves.
     """
+    if not ignore_case:
+        return _col(text).contains(F.lit(needle))
     return F.lower(_col(text)).contains(F.lower(F.lit(needle)))
 
 
-def split_at_first_comma(text: ColumnLike) -> tuple[Column, Column]:
-    """Split at the first comma into (before, after), keeping spaces.
+def split_at_first_comma(text: ColumnLike, trim: bool = False) -> tuple[Column, Column]:
+    """Split at the first comma into (before, after), keeping spaces unless ``trim``.
 
     With no comma the result is (whole text, NULL); NULL gives two NULLs. Later
     commas stay in the second part.
@@ -40,27 +42,36 @@ def split_at_first_comma(text: ColumnLike) -> tuple[Column, Column]:
     position = F.instr(c, ",")
     before = F.substring_index(c, ",", 1)
     after = F.when(position > 0, F.substr(c, position + F.lit(1)))
+    if trim:
+        return F.trim(before), F.trim(after)
     return before, after
 
 
-def part_from_right(text: ColumnLike, n: int, max_parts: int = 4) -> Column:
+def part_from_right(text: ColumnLike, n: int, max_parts: int | None = 4, commas_only: bool = False) -> Column:
     """The n-th part counted from the right, after turning commas into periods.
 
     The text is cut at every period (so existing periods split too). A part that
     does not exist or is empty gives NULL, and text with more than ``max_parts``
-    parts gives NULL for every n, like a four-part object-name parser.
+    parts gives NULL for every n, like a four-part object-name parser. With
+    ``commas_only`` the text is cut at commas alone, so periods stay in their part.
     """
-    parts = F.split(F.replace(_col(text), F.lit(","), F.lit(".")), r"\.", -1)
-    part = F.try_element_at(parts, F.lit(-n))
-    return F.when(F.size(parts) <= max_parts, F.nullif(part, F.lit("")))
+    if commas_only:
+        parts = F.split(_col(text), ",", -1)
+    else:
+        parts = F.split(F.replace(_col(text), F.lit(","), F.lit(".")), r"\.", -1)
+    part = F.nullif(F.try_element_at(parts, F.lit(-n)), F.lit(""))
+    if max_parts is None:
+        return part
+    return F.when(F.size(parts) <= max_parts, part)
 
 
-def recode_yes_no(flag: ColumnLike) -> Column:
+def recode_yes_no(flag: ColumnLike, ignore_case: bool = True) -> Column:
     """Spell out 'Y' and 'N' flags as 'Yes' and 'No'.
 
-    Matching ignores case and trailing spaces; every other value, NULL included,
-    passes through unchanged.
+    Matching ignores trailing spaces and, by default, case; every other value,
+    NULL included, passes through unchanged.
     """
     c = _col(flag)
-    key = F.lower(F.rtrim(c))
-    return F.when(key == F.lit("y"), F.lit("Yes")).when(key == F.lit("n"), F.lit("No")).otherwise(c)
+    key = F.lower(F.rtrim(c)) if ignore_case else F.rtrim(c)
+    yes, no = ("y", "n") if ignore_case else ("Y", "N")
+    return F.when(key == F.lit(yes), F.lit("Yes")).when(key == F.lit(no), F.lit("No")).otherwise(c)

@@ -98,3 +98,15 @@ def test_number_text_tests(spark):
 def test_to_day_drops_time_without_shift(spark):
     df = spark.sql("SELECT TIMESTAMP_NTZ'2019-12-31 23:59:00' AS t")
     assert str(df.select(to_day("t")).first()[0]) == "2019-12-31"
+
+
+def test_text_options(spark):
+    df = spark.createDataFrame([("p.o. box 4, City, ST",), ("1 A ST , X",)], "a string")
+    got = df.select(part_from_right("a", 3, commas_only=True), part_from_right("a", 1, commas_only=True)).collect()
+    assert [tuple(r) for r in got] == [("p.o. box 4", " ST"), (None, " X")]
+    street, city = split_at_first_comma("a", trim=True)
+    assert [tuple(r) for r in df.select(street, city).collect()] == [("p.o. box 4", "City, ST"), ("1 A ST", "X")]
+    flags = spark.createDataFrame([("y",), ("Y ",), ("n",)], "f string")
+    assert [r[0] for r in flags.select(recode_yes_no("f", ignore_case=False)).collect()] == ["y", "Yes", "n"]
+    names = spark.createDataFrame([("South",), ("south",)], "l string")
+    assert names.filter(contains_ignoring_case("l", "South", ignore_case=False)).count() == 1
