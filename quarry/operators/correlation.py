@@ -21,34 +21,26 @@ from quarry.functions.text import column
 from quarry.sources.literals import literal_rows
 
 
-def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+MAX_PAIRS_PER_PASS = 2000
+
+
+def correlation_matrix(df: DataFrame, columns: Sequence[str], max_pairs_per_pass: int = MAX_PAIRS_PER_PASS) -> DataFrame:
     """Long-form correlation matrix: one row per ordered pair (column_a, column_b, r).
 
     r uses the rows where both values are present (NaN counts as missing); it is
     NULL with fewer than two such rows or when either column is constant on them.
-    The diagonal is 1 or NULL, and r(a, b) = r(b, a) by construction.
+    The diagonal is 1 or NULL, and r(a, b) = r(b, a) by construction. Only one
+    triangle is computed; on wide tables the pairs are split into passes of at
+    most ``max_pairs_per_pass``, so no row is stacked into more entries than that.
     """
     columns = list(columns)
     clean = df.select(*[nan_to_null(column(c).cast("double")).alias(f"c{i}") for i, c in enumerate(columns)])
     pairs = list(combinations_with_replacement(range(len(columns)), 2))
-    entries = F.array(
-        *[
-            F.struct(F.lit(i).alias("a"), F.lit(j).alias("b"), F.col(f"c{i}").alias("x"), F.col(f"c{j}").alias("y"))
-            for i, j in pairs
-        ]
-    )
-    stacked = clean.select(F.inline(entries)).filter(F.col("x").isNotNull() & F.col("y").isNotNull())
-    moments = stacked.groupBy("a", "b").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.covar_pop("x", "y").alias("cxy"),
-        F.var_pop("x").alias("vx"),
-        F.var_pop("y").alias("vy"),
-    )
-    defined = (F.col("n") >= 2) & (F.col("vx") > 0) & (F.col("vy") > 0)
-    r = F.when(F.col("a") == F.col("b"), F.when((F.col("n") >= 2) & (F.col("vx") > 0), F.lit(1.0))).otherwise(
-        F.when(defined, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.col("cxy") / F.sqrt(F.col("vx") * F.col("vy")))))
-    )
-    per_pair = moments.select("a", "b", r.alias("r"))
+    chunks = [pairs[i : i + max_pairs_per_pass] for i in range(0, len(pairs), max_pairs_per_pass)]
+    per_pair = None
+    for chunk in chunks:
+        part = _pair_correlations(clean, chunk)
+        per_pair = part if per_pair is None else per_pair.unionByName(part)
     # every pair appears even when no row has both values
     grid = literal_rows(df.sparkSession, pairs, ["a", "b"], ["int", "int"])
     full = grid.join(per_pair, ["a", "b"], "left")
@@ -71,6 +63,28 @@ def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
+def _pair_correlations(clean: DataFrame, pairs: list[tuple[int, int]]) -> DataFrame:
+    """(a, b, r) for the given column pairs, from one aggregation over the stacked rows."""
+    entries = F.array(
+        *[
+            F.struct(F.lit(i).alias("a"), F.lit(j).alias("b"), F.col(f"c{i}").alias("x"), F.col(f"c{j}").alias("y"))
+            for i, j in pairs
+        ]
+    )
+    stacked = clean.select(F.inline(entries)).filter(F.col("x").isNotNull() & F.col("y").isNotNull())
+    moments = stacked.groupBy("a", "b").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.covar_pop("x", "y").alias("cxy"),
+        F.var_pop("x").alias("vx"),
+        F.var_pop("y").alias("vy"),
+    )
+    defined = (F.col("n") >= 2) & (F.col("vx") > 0) & (F.col("vy") > 0)
+    r = F.when(F.col("a") == F.col("b"), F.when((F.col("n") >= 2) & (F.col("vx") > 0), F.lit(1.0))).otherwise(
+        F.when(defined, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.col("cxy") / F.sqrt(F.col("vx") * F.col("vy")))))
+    )
+    return moments.select("a", "b", r.alias("r"))
+
+
 def trend_line(df: DataFrame, x: str, y: str) -> DataFrame:
     """Least-squares line of ``y`` on ``x``: one row of n, slope, intercept and r_squared.
 

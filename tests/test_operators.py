@@ -327,3 +327,15 @@ def test_text_number_profile_without_text_columns(spark):
     profile = text_number_profile(df, "t")
     assert profile.count() == 0
     assert profile.columns == ["table_name", "column_name", "present", "blank", "integer", "numeric", "number_type"]
+
+
+def test_correlation_in_several_passes_matches_one_pass(spark):
+    rng = np.random.default_rng(8)
+    data = rng.normal(size=(200, 5))
+    data[rng.random((200, 5)) < 0.1] = np.nan
+    df = spark.createDataFrame([tuple(float(v) for v in row) for row in data], "a double, b double, c double, d double, e double")
+    one = {(r["column_a"], r["column_b"]): r["r"] for r in correlation_matrix(df, list("abcde")).collect()}
+    many = {(r["column_a"], r["column_b"]): r["r"] for r in correlation_matrix(df, list("abcde"), max_pairs_per_pass=4).collect()}
+    assert one.keys() == many.keys() and len(one) == 25
+    for key in one:
+        assert many[key] == pytest.approx(one[key], rel=1e-12)
