@@ -40,6 +40,7 @@ from quarry.operators.quantiles import (
     outside_literal_fences,
     quartiles,
 )
+from quarry.sources.literals import literal_rows
 from quarry.sources.tables import read_table, write_version
 
 log = logging.getLogger(__name__)
@@ -324,9 +325,15 @@ def remove_outliers_to_fixpoint(
 
 
 def outlier_removal_to_fixpoint(spark: SparkSession, folder: str) -> DataFrame:
-    """Complete rows left when repeated outlier removal stops removing anything."""
+    """Complete rows left when repeated outlier removal stops removing anything.
+
+    The number of passes and the rows left after each are stored as a small table
+    and logged.
+    """
     complete = complete_rows(deduplicated(renamed(_cars(spark, folder))))
-    rows, _ = remove_outliers_to_fixpoint(complete, MEASURES)
+    rows, passes = remove_outliers_to_fixpoint(complete, MEASURES)
+    report = literal_rows(spark, passes, ["pass", "rows_left"], ["int", "bigint"])
+    write_version(report, "car_models_outlier_passes")
     return rows
 
 
@@ -342,7 +349,8 @@ def car_exploration(spark: SparkSession, folder: str) -> DataFrame:
     """Run the exploration, report each stage's shape, and store the cleaned table.
 
     The de-duplicated frame is stored first, so the quartile pass and the filter
-    read it instead of repeating the duplicate shuffle.
+    read it instead of repeating the duplicate shuffle. The stage shapes are
+    stored as a small table beside the cleaned rows and logged.
     """
     cars = _cars(spark, folder)
     methods = quantile_methods(cars)
@@ -350,7 +358,7 @@ def car_exploration(spark: SparkSession, folder: str) -> DataFrame:
     unique = write_version(deduplicated(frame), "car_models_deduplicated")
     complete = complete_rows(unique)
     cleaned = write_version(drop_outliers(complete, MEASURES, method=methods), "car_models_cleaned")
-    shape = CarExploration(frame, unique, complete, cleaned, methods).shape()
+    shape = write_version(CarExploration(frame, unique, complete, cleaned, methods).shape(), "car_models_exploration_shape")
     for row in shape.collect():
         log.info("stage %s: %d rows, %d columns", row["stage"], row["rows"], row["columns"])
     return cleaned
