@@ -75,6 +75,7 @@ def is_missing(value: ColumnLike, data_type: DataType | None = None) -> Column:
 def integer_text(text: ColumnLike) -> Column:
     """True where trimmed text is an optional sign and digits within 64-bit range."""
     trimmed = F.trim(_col(text))
+    # the pattern rejects text cheaply; only digit text reaches the range check
     return trimmed.rlike(INTEGER_PATTERN) & trimmed.try_cast("long").isNotNull()
 
 

@@ -51,10 +51,12 @@ def infer_types(df: DataFrame) -> dict[str, str]:
     aggs = []
     for i, c in enumerate(df.columns):
         v = F.col(f"`{c}`")
+        integer = integer_text(v)
         aggs += [
             F.count(v).alias(f"p{i}"),
-            F.count_if(v.isNotNull() & integer_text(v)).alias(f"i{i}"),
-            F.count_if(v.isNotNull() & numeric_text(v, loose=True)).alias(f"n{i}"),
+            F.count_if(v.isNotNull() & integer).alias(f"i{i}"),
+            # integers are numbers: the decimal pattern only runs where the integer test fails
+            F.count_if(v.isNotNull() & (integer | numeric_text(v, loose=True))).alias(f"n{i}"),
         ]
     counts = df.agg(*aggs).first()
     types = {}
