@@ -57,3 +57,18 @@ def test_address_fill_does_not_window_every_row(spark, data_dir):
     plan = _plan(fill_from_peers(sales, "parcel_id", "property_address"))
     assert "Window" not in plan
     assert "Aggregate" in plan
+
+
+def test_coverage_shuffles_each_panel_once(spark, data_dir):
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = _plan(panel.vaccination_coverage(spark, _folder(data_dir)))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+    exchanges = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    # two raw-row shuffles (one per panel), two pre-aggregated per-day shuffles,
+    # one for the window over per-day totals and one for the totals joined back
+    assert len(exchanges) == 6
+    raw = [line for line in plan.splitlines() if "FileScan parquet" in line and "Exchange" not in line]
+    assert len(raw) == 4
