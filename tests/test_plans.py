@@ -72,3 +72,17 @@ def test_coverage_shuffles_each_panel_once(spark, data_dir):
     assert len(exchanges) == 6
     raw = [line for line in plan.splitlines() if "FileScan parquet" in line and "Exchange" not in line]
     assert len(raw) == 4
+
+
+def test_cleaning_shuffles_all_rows_once(spark, data_dir):
+    sales = spark.read.parquet(os.path.join(_folder(data_dir), "property_sales.parquet"))
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = _plan(housing.clean_sales(sales, preview=None).rows)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+    exchanges = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    # donor values per parcel, the rows with a gap, and one shuffle of every row for the duplicate key
+    assert len(exchanges) == 3
+    assert "WindowGroupLimit" in plan
