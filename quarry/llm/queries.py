@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm import bpe_codec, token_counts, token_files
+from quarry.llm import bpe_codec, line_dedup, token_counts, token_files
 from quarry.llm.bpe_pieces import read_tokenizer
 from quarry.sources.tables import new_location, read_table
 
@@ -48,3 +48,9 @@ def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Drop long lines that five or more documents hold; line counts and a digest of what stays."""
+    kept = line_dedup.drop_repeated_lines(read_table(spark, folder, "documents"))
+    return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
