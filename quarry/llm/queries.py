@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm import bpe_codec, line_dedup, token_counts, token_files
+from quarry.llm import bpe_codec, line_dedup, mixing, token_counts, token_files
 from quarry.llm.bpe_pieces import read_tokenizer
 from quarry.sources.tables import new_location, read_table
 
@@ -54,3 +54,9 @@ def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFr
     """Drop long lines that five or more documents hold; line counts and a digest of what stays."""
     kept = line_dedup.drop_repeated_lines(read_table(spark, folder, "documents"))
     return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """Mix all documents to the weights of their sources; the words that the mix takes from each document."""
+    _, taken = mixing.mix_sources(read_table(spark, folder, "documents"))
+    return taken.select("doc_id", "size", "source_size", "target", "taken")
