@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm import bpe_codec, line_dedup, mixing, token_counts, token_files
+from quarry.llm import bpe_codec, host_rules, line_dedup, mixing, quality_classifier, token_counts, token_files
 from quarry.llm.bpe_pieces import read_tokenizer
-from quarry.sources.tables import new_location, read_table
+from quarry.sources.tables import new_location, read_table, write_version
 
 BYTE_BPE = "byte_bpe_50k.json"
 CONTEXT_LENGTH = 512
@@ -60,3 +60,18 @@ def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
     """Mix all documents to the weights of their sources; the words that the mix takes from each document."""
     _, taken = mixing.mix_sources(read_table(spark, folder, "documents"))
     return taken.select("doc_id", "size", "source_size", "target", "taken")
+
+
+def host_rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Judge all documents by the quality rules and by the failure rates of their hosts."""
+    documents = host_rules.with_measures(read_table(spark, folder, "documents"))
+    measured = write_version(documents.select("doc_id", "source", "measures"), "document_measures")
+    judged = host_rules.judge(measured, host_rules.host_rates(measured))
+    return judged.select("doc_id", "measures.*", "base_failed", "kept")
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Score all documents by the weakly supervised classifier; those more likely poor than good are not kept."""
+    documents = read_table(spark, folder, "documents").select("doc_id", "text")
+    score = quality_classifier.fit_quality_model(documents).score("text")
+    return documents.select("doc_id", score.alias("score")).withColumn("kept", F.col("score") >= 0.5)

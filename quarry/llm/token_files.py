@@ -52,11 +52,12 @@ def _encoder(tokenizer_json: str) -> tuple[PieceMemory, object]:
     def encode(keys: list[str]) -> list[bytes]:
         # Words after a space are encoded as one text: each starts at a token with a space.
         words = [k for k in keys if k and k[0] != "\n" and " " not in k]
-        ids = np.array(tokenizer.encode("".join([" " + w for w in words]), add_special_tokens=False).ids, dtype="<u4")
+        joined = tokenizer.encode_batch_fast(["".join([" " + w for w in words])], add_special_tokens=False)
+        ids = np.array(joined[0].ids, dtype="<u4")
         raw, starts = ids.tobytes(), (np.flatnonzero(starts_with_space[ids]) * 4).tolist()
         encoded = {w: raw[a:b] for w, a, b in zip(words, starts, [*starts[1:], len(raw)])}
         others = [k for k in keys if k not in encoded]
-        for key, found in zip(others, tokenizer.encode_batch([piece_text(k) for k in others], add_special_tokens=False)):
+        for key, found in zip(others, tokenizer.encode_batch_fast([piece_text(k) for k in others], add_special_tokens=False)):
             encoded[key] = np.array(found.ids, dtype="<u4").tobytes()
         return [encoded[k] for k in keys]
 
