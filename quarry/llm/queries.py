@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm import bpe_codec, host_rules, line_dedup, mixing, quality_classifier, token_counts, token_files
+from quarry.llm import bpe_codec, host_rules, line_dedup, mixing, quality_classifier, shingle_join, token_counts, token_files
 from quarry.llm.bpe_pieces import read_tokenizer
 from quarry.sources.tables import new_location, read_table, write_version
 
@@ -75,3 +75,8 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     documents = read_table(spark, folder, "documents").select("doc_id", "text")
     score = quality_classifier.fit_quality_model(documents).score("text")
     return documents.select("doc_id", score.alias("score")).withColumn("kept", F.col("score") >= 0.5)
+
+
+def near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Group all documents that share nine tenths of their three-word shingles."""
+    return shingle_join.similar_documents(read_table(spark, folder, "documents"), length=3, percent=90)
