@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm import bpe_codec, host_rules, line_dedup, mixing, quality_classifier, shingle_join, token_counts, token_files
+from quarry.llm import bpe_codec, host_rules, line_dedup, mixing, quality_classifier, shingle_join, token_counts, token_files, vector_join
 from quarry.llm.bpe_pieces import read_tokenizer
 from quarry.sources.tables import new_location, read_table, write_version
 
@@ -80,3 +80,8 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 def near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Group all documents that share nine tenths of their three-word shingles."""
     return shingle_join.similar_documents(read_table(spark, folder, "documents"), length=3, percent=90)
+
+
+def near_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Link all embeddings with a cosine of 0.95 or more; one of each linked group is kept."""
+    return vector_join.similar_vectors(read_table(spark, folder, "embeddings"))
