@@ -63,3 +63,11 @@ def judge(measured: DataFrame, hosts: DataFrame, host: str = "source") -> DataFr
 def with_measures(documents: DataFrame) -> DataFrame:
     """``documents`` with the struct ``measures`` of their texts, in place of any column of that name."""
     return documents.withColumn("measures", measures("text"))
+
+
+def acceptable_documents(documents: DataFrame) -> DataFrame:
+    """The documents that the rules and the failure rates of their hosts let pass, with their own columns."""
+    measured = documents.select("*", measures("text").alias("_measures"))
+    hosts = host_rates(measured.select("source", F.col("_measures").alias("measures")))
+    judged = judge(measured.select(F.struct(*documents.columns).alias("document"), "source", F.col("_measures").alias("measures")), hosts)
+    return judged.where("kept").select("document.*")

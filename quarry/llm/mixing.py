@@ -120,3 +120,18 @@ def mix_sources(documents: DataFrame, weights: tuple[int, ...] = (3, 1, 2), shar
     by_row = pieces.groupBy("row").agg(F.sum("words").alias("taken"))
     taken = sizes.join(targets.withColumnRenamed("source", "_source"), sizes["source"].eqNullSafe(F.col("_source"))).join(by_row, "row", "left")
     return mix, taken.select("doc_id", "source", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"))
+
+
+def mixed_documents(documents: DataFrame, weights: tuple[int, ...] = (3, 1, 2), share: float = 1.5, repeats: int = 2) -> DataFrame:
+    """Whole documents in the proportions of the mix, with the columns of ``documents``.
+
+    A document comes as often as the mix takes its words, rounded up or down by a hash of
+    its id so that a source's sum is kept; it may be left out or come ``repeats`` times.
+    Rows sharing a doc_id come equally often; documents without words are left out.
+    """
+    _, taken = mix_sources(documents, weights, share, repeats)
+    times = taken.groupBy(F.col("doc_id").alias("_doc_id")).agg(F.try_divide(F.sum("taken"), F.sum("size")).alias("times")).where("times > 0")
+    rounding = F.pmod(F.xxhash64(F.lit("times"), "_doc_id"), F.lit(2**20)) / 2**20
+    copies = times.select("_doc_id", F.floor(F.col("times") + rounding).cast("int").alias("_copies")).where("_copies > 0")
+    joined = documents.join(copies, documents["doc_id"].eqNullSafe(copies["_doc_id"]))
+    return joined.withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))).select(*documents.columns)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm import bpe_codec, host_rules, line_dedup, mixing, quality_classifier, shingle_join, token_counts, token_files, vector_join
+from quarry.llm import bpe_codec, host_rules, line_dedup, mixing, personal_data, quality_classifier, shingle_join, token_counts, token_files, vector_join
 from quarry.llm.bpe_pieces import read_tokenizer
 from quarry.sources.tables import new_location, read_table, write_version
 
@@ -85,3 +85,16 @@ def near_copies(spark: SparkSession, folder: str) -> DataFrame:
 def near_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Link all embeddings with a cosine of 0.95 or more; one of each linked group is kept."""
     return vector_join.similar_vectors(read_table(spark, folder, "embeddings"))
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Find personal data in all documents; counts and digest of the certain spans, and a list of all."""
+    found = personal_data.find_personal_data(read_table(spark, folder, "documents"))
+    certain = F.filter("spans", lambda s: s["certain"])
+    kinds = F.transform(certain, lambda s: s["kind"])
+    counts = [
+        (F.size(kinds) - F.size(F.array_remove(kinds, i))).cast("long").alias(f"n_{kind}")
+        for i, kind in enumerate(personal_data.KINDS)
+    ]
+    digest = F.sha2(personal_data.span_list(certain), 256).alias("base_sha256")
+    return found.select("doc_id", *counts, digest, personal_data.span_list(F.col("spans")).alias("spans"))

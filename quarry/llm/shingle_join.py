@@ -8,8 +8,9 @@ reach the wanted similarity are left out with everything beneath them. So are no
 whose documents are linked already. The pairs left over are compared exactly.
 
 A tree holds a bounded group of documents. Equal sets are merged first. Then groups come
-from min-hashes: two documents that share ``ROWS`` of them in any of ``BANDS`` bands
-meet. Of links at the least similarity of 0.9, one in billions meets nowhere. In the
+from min-hashes, cut into bands: two documents with equal min-hashes in any band meet.
+The bands are chosen so that of links at the least similarity, one in a billion meets
+nowhere. In the
 first pass each document goes to one group, which joins up most copies; the second
 examines every group whose documents are not joined yet.
 """
@@ -27,10 +28,11 @@ from xxhash import xxh3_64_intdigest
 from quarry.llm.components import connected_components
 from quarry.sources.tables import write_version
 
-BANDS, ROWS = 40, 8
+MIN_HASHES = 320
+LARGEST_LOSS = 1e-9
 TREE_DOCUMENTS = 1000
 
-_SEEDS = np.random.default_rng(20).integers(1, 2**32, size=(2, BANDS * ROWS), dtype=np.uint32)
+_SEEDS = np.random.default_rng(20).integers(1, 2**32, size=(2, MIN_HASHES), dtype=np.uint32)
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -58,27 +60,34 @@ def shingles(text: str | None, length: int = 3) -> np.ndarray:
     return np.unique(runs)
 
 
-def band_keys(found: np.ndarray) -> np.ndarray:
-    """A key for each band of min-hashes of a non-empty set."""
+def rows_in_band(percent: int) -> int:
+    """The most min-hashes in a band with which links at the least similarity are practically never lost."""
+    lost = {rows: (1 - (percent / 100) ** rows) ** (MIN_HASHES // rows) for rows in range(1, 33)}
+    return max((rows for rows, loss in lost.items() if loss <= LARGEST_LOSS), default=1)
+
+
+def band_keys(found: np.ndarray, rows: int) -> np.ndarray:
+    """A key for each band of ``rows`` min-hashes of a non-empty set."""
     low = (found >> np.uint64(32)).astype(np.uint32)
-    smallest = np.full(BANDS * ROWS, 2**32 - 1, dtype=np.uint32)
+    smallest = np.full(MIN_HASHES, 2**32 - 1, dtype=np.uint32)
     for start in range(0, len(low), 512):
         part = (low[start : start + 512, None] ^ _SEEDS[0]) * (_SEEDS[1] | np.uint32(1))
         smallest = np.minimum(smallest, (part ^ (part >> np.uint32(15))).min(axis=0))
-    keys = np.arange(BANDS, dtype=np.uint64)
-    for row in smallest.reshape(BANDS, ROWS).T.astype(np.uint64):
+    bands = MIN_HASHES // rows
+    keys = np.arange(bands, dtype=np.uint64)
+    for row in smallest[: bands * rows].reshape(bands, rows).T.astype(np.uint64):
         keys = _mixed(keys * _STEP + row)
     return keys
 
 
-def _sketches(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+def _sketches(batches: Iterator[pa.RecordBatch], length: int, band: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         rows = []
         for text in batch.column("text"):
             found = shingles(text.as_py(), length)
             total = int(_mixed(found).sum(dtype=np.uint64)) if len(found) else 0
             first = int(np.bitwise_xor.reduce(found)) if len(found) else 0
-            keys = band_keys(found).view(np.int64) if len(found) else np.zeros(0, dtype=np.int64)
+            keys = band_keys(found, band).view(np.int64) if len(found) else np.zeros(0, dtype=np.int64)
             rows.append((len(found), total - 2**63, first - 2**63, keys))
         sizes, totals, firsts, keys = zip(*rows) if rows else ((), (), (), ())
         columns = [pa.array(sizes, pa.int64()), pa.array(totals, pa.int64()), pa.array(firsts, pa.int64()), pa.array(keys, pa.list_(pa.int64()))]
@@ -178,7 +187,7 @@ def similar_documents(documents: DataFrame, length: int = 5, percent: int = 80)
     """
     rows = documents.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
     schema = "doc_id long, text_hash long, n_shingles long, f1 long, f2 long, keys array<long>"
-    sketches = rows.withColumn("doc_id", F.col("doc_id").cast("long")).mapInArrow(lambda batches: _sketches(batches, length), schema)
+    sketches = rows.withColumn("doc_id", F.col("doc_id").cast("long")).mapInArrow(lambda batches: _sketches(batches, length, rows_in_band(percent)), schema)
     sketches = write_version(sketches.withColumn("row", F.monotonically_increasing_id()), "shingle_sketches")
 
     # Equal sets are merged: the first row stands for all.
@@ -230,3 +239,14 @@ def similar_documents(documents: DataFrame, length: int = 5, percent: int = 80)
     same = (F.col("n_shingles") > 0) & (F.col("f1") == F.col("_f1")) & (F.col("f2") == F.col("_f2"))
     alone = F.when(F.col("n_shingles") == 0, F.col("doc_id")).otherwise(F.col("component_id"))
     return sketches.join(labelled, same, "left").select("doc_id", "n_shingles", alone.alias("component_id"))
+
+
+def without_near_copies(documents: DataFrame, length: int = 5, percent: int = 80) -> DataFrame:
+    """One document of each group of ``similar_documents``: the one with the smallest doc_id.
+
+    Columns stay as they are. Rows that share a doc_id stay or go together, and rows
+    without a doc_id stay.
+    """
+    grouped = similar_documents(documents, length, percent)
+    copies = grouped.where("doc_id <> component_id").select(F.col("doc_id").alias("_copy")).distinct()
+    return documents.join(copies, documents["doc_id"] == copies["_copy"], "left_anti")
