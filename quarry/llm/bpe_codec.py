@@ -122,7 +122,7 @@ class Codec:
         self.added = added_tokens(tokenizer_json)
         self.cut_out = cut_out_pattern(self.added)
         self.split = regex.compile(SPLIT_PATTERN)
-        self.memory = PieceMemory(self._encode_pieces)
+        self.memory = PieceMemory(self._encode_pieces, limit=400_000)
         byte_of = {c: b for b, c in byte_characters().items()}
         vocabulary = json.loads(tokenizer_json)["model"]["vocab"]
         self.token_bytes = {i: bytes(byte_of[c] for c in token) for token, i in vocabulary.items()}
