@@ -13,7 +13,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from itertools import combinations_with_replacement
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarry.functions.numbers import nan_to_null
@@ -77,14 +77,21 @@ def _pair_correlations(clean: DataFrame, pairs: list[tuple[int, int]]) -> DataFr
         F.covar_pop("x", "y").alias("cxy"),
         F.var_pop("x").alias("vx"),
         F.var_pop("y").alias("vy"),
+        (F.min("x") < F.max("x")).alias("x_varies"),
+        (F.min("y") < F.max("y")).alias("y_varies"),
     )
-    defined = (F.col("n") >= 2) & (F.col("vx") > 0) & (F.col("vy") > 0)
-    r = F.when(F.col("a") == F.col("b"), F.when((F.col("n") >= 2) & (F.col("vx") > 0), F.lit(1.0))).otherwise(
+    # Merged partial variances of a constant column can round to slightly more than 0.
+    defined = F.col("x_varies") & F.col("y_varies") & (F.col("vx") > 0) & (F.col("vy") > 0)
+    r = F.when(F.col("a") == F.col("b"), F.when(F.col("x_varies"), F.lit(1.0))).otherwise(
         F.when(defined, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.col("cxy") / F.sqrt(F.col("vx") * F.col("vy")))))
     )
     return moments.select("a", "b", r.alias("r"))
 
 
+def _varies(value: Column) -> Column:
+    return F.coalesce(F.min(value) < F.max(value), F.lit(False))
+
+
 def trend_line(df: DataFrame, x: str, y: str) -> DataFrame:
     """Least-squares line of ``y`` on ``x``: one row of n, slope, intercept and r_squared.
 
@@ -101,12 +108,14 @@ def trend_line(df: DataFrame, x: str, y: str) -> DataFrame:
         F.regr_sxy(yv, xv).alias("sxy"),
         F.regr_avgx(yv, xv).alias("mean_x"),
         F.regr_avgy(yv, xv).alias("mean_y"),
+        _varies(F.when(yv.isNotNull(), xv)).alias("x_varies"),
+        _varies(F.when(xv.isNotNull(), yv)).alias("y_varies"),
     )
-    fit = (F.col("pairs") >= 2) & (F.col("sxx") > 0)
+    fit = F.col("x_varies") & (F.col("sxx") > 0)
     slope = F.when(fit, F.col("sxy") / F.col("sxx"))
     return sums.select(
         "n",
         slope.alias("slope"),
         F.when(fit, F.col("mean_y") - slope * F.col("mean_x")).alias("intercept"),
-        F.when(fit & (F.col("syy") > 0), F.col("sxy") * F.col("sxy") / (F.col("sxx") * F.col("syy"))).alias("r_squared"),
+        F.when(fit & F.col("y_varies") & (F.col("syy") > 0), F.col("sxy") * F.col("sxy") / (F.col("sxx") * F.col("syy"))).alias("r_squared"),
     )

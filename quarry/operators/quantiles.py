@@ -3,21 +3,12 @@
 Exact quantiles interpolate linearly: over the n sorted values x0..x(n-1) the
 q-quantile at h = (n - 1) * q is x(floor h) + (h - floor h) * (x(floor h + 1) - x(floor h)).
 
-``exact_quantiles`` first counts rows per distinct value (map-side combined, so a
-value that holds a third of all rows becomes one row with a large count). Then,
-per column, one of two exact methods runs:
-
-* ``buffered``: Spark's exact ``percentile`` over the (value, count) pairs. Its
-  final merge holds every distinct value of the column in one task, so it is used
-  only for columns whose approximate distinct count is within ``buffer_limit``.
-* ``ranked``: for columns with more distinct values, nothing is buffered whole.
-  The distinct values are cut into ``buckets`` ranges at approximate quantiles
-  (one small broadcast row per column), cumulative counts are taken per bucket
-  (one task per column and bucket) and offset by the counts of earlier buckets,
-  and the ranks each quantile needs are looked up in the bucket that holds them.
-
-The choice is made with one HyperLogLog pass (``approx_count_distinct``), whose
-result is one number per column.
+``exact_quantiles`` counts rows per distinct value (map-side combined, so a value that
+holds a third of all rows becomes one row with a large count) and stores the counts.
+The distinct values are cut into ``buckets`` ranges at approximate quantiles (one small
+broadcast row per column), cumulative counts are taken per bucket (one task per column
+and bucket) and offset by the counts of earlier buckets, and the ranks each quantile
+needs are looked up in the bucket that holds them. The plan is the same for every size.
 
 ``approx_quantiles`` is the one-pass alternative for inputs too large to rank;
 its error is bounded in rank by ``1 / accuracy`` of the row count.
@@ -25,7 +16,7 @@ its error is bounded in rank by ``1 / accuracy`` of the row count.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -34,13 +25,8 @@ from pyspark.sql import functions as F
 from quarry.functions.numbers import nan_to_null
 from quarry.functions.text import column
 from quarry.sources.literals import literal_rows
+from quarry.sources.tables import write_version
 
-DEFAULT_BUCKETS = 64
-MAX_BUCKETS = 8192
-# Distinct values per bucket the ranked method aims for when it knows the column's size.
-VALUES_PER_BUCKET = 1_000_000
-# Largest distinct-value count per column that the buffered method holds in one task.
-DEFAULT_BUFFER_LIMIT = 2_000_000
 WHISKER = 1.5
 
 
@@ -61,97 +47,22 @@ def _value_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return long_values(df, columns).groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("c"))
 
 
-def distinct_estimates(df: DataFrame, columns: Sequence[str]) -> dict[str, int]:
-    """Approximate number of distinct non-missing values per column (one HyperLogLog pass)."""
-    row = df.agg(
-        *[F.approx_count_distinct(column(c).cast("double")).alias(f"d{i}") for i, c in enumerate(columns)]
-    ).first()
-    return {c: int(row[f"d{i}"]) for i, c in enumerate(columns)}
-
-
-MethodChoice = str | Mapping[str, str]
-
-
-def choose_methods(df: DataFrame, columns: Sequence[str], buffer_limit: int = DEFAULT_BUFFER_LIMIT) -> dict[str, str]:
-    """'buffered' for columns with at most ``buffer_limit`` distinct values, else 'ranked'.
-
-    A table with at most ``buffer_limit`` rows cannot have more distinct values,
-    so only larger tables pay for the distinct-count estimate. Run it on the
-    table the rows come from: its distinct counts bound those of any filtered or
-    de-duplicated subset, and scanning it avoids recomputing a derived frame.
-    """
-    return {c: method for c, (method, _) in _choose(df, columns, buffer_limit).items()}
-
-
-def _choose(df: DataFrame, columns: Sequence[str], buffer_limit: int) -> dict[str, tuple[str, int | None]]:
-    if df.count() <= buffer_limit:
-        return {c: ("buffered", None) for c in columns}
-    estimates = distinct_estimates(df, columns)
-    return {c: ("buffered" if estimates[c] <= buffer_limit else "ranked", estimates[c]) for c in columns}
-
-
-def buckets_for(distinct_values: int | None, default: int = DEFAULT_BUCKETS) -> int:
-    """Value buckets for the ranked method: about a million distinct values each, 64 to 8192."""
-    if distinct_values is None:
-        return default
-    return int(min(MAX_BUCKETS, max(default, -(-distinct_values // VALUES_PER_BUCKET))))
-
-
 def exact_quantiles(
-    df: DataFrame,
-    columns: Sequence[str],
-    probabilities: Sequence[float],
-    method: MethodChoice = "auto",
-    buffer_limit: int = DEFAULT_BUFFER_LIMIT,
-    buckets: int | None = None,
+    df: DataFrame, columns: Sequence[str], probabilities: Sequence[float], buckets: int | None = None
 ) -> DataFrame:
     """Exact linear-interpolated quantiles: one row per (column_name, q) with ``value``.
 
-    NULL and NaN are skipped; a column with no values gives NULL. ``method`` is
-    'buffered', 'ranked', 'auto' (``choose_methods`` on ``df``) or a mapping from
-    column to method. ``buckets`` fixes the ranked method's bucket count; by
-    default it grows with the estimated distinct values (about a million each).
+    NULL and NaN are skipped; a column with no values gives NULL. ``buckets`` is the
+    number of value ranges per column, the session's shuffle partitions by default.
     """
-    columns = list(columns)
-    probabilities = [float(p) for p in probabilities]
-    estimate = None
-    if method == "auto":
-        picked = _choose(df, columns, buffer_limit)
-        chosen = {c: m for c, (m, _) in picked.items()}
-        sizes = [n for m, n in picked.values() if m == "ranked" and n is not None]
-        estimate = max(sizes) if sizes else None
-    elif isinstance(method, str):
-        if method not in ("buffered", "ranked"):
-            raise ValueError(f"unknown quantile method {method!r}")
-        chosen = {c: method for c in columns}
-    else:
-        chosen = {c: method.get(c, "ranked") for c in columns}
-    small = [c for c in columns if chosen[c] == "buffered"]
-    large = [c for c in columns if chosen[c] == "ranked"]
-    parts = []
-    if small:
-        parts.append(_buffered_quantiles(df, small, probabilities))
-    if large:
-        ranked = _ranked_quantiles(df, large, probabilities, buckets or buckets_for(estimate))
-        parts.append(_probability_grid(df, large, probabilities).join(ranked, ["column_name", "q"], "left"))
-    return parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
-
-
-def _buffered_quantiles(df: DataFrame, columns: Sequence[str], probabilities: list[float]) -> DataFrame:
-    """One aggregation: Spark's exact percentile per column (one row, NULL for a column without values)."""
-    wide = df.agg(
-        *[F.percentile(nan_to_null(column(c).cast("double")), probabilities).alias(f"p{i}") for i, c in enumerate(columns)]
-    )
-    entries = [
-        F.struct(F.lit(c).alias("column_name"), F.lit(p).alias("q"), F.col(f"p{i}")[j].alias("value"))
-        for i, c in enumerate(columns)
-        for j, p in enumerate(probabilities)
-    ]
-    return wide.select(F.inline(F.array(*entries)))
+    columns, probabilities = list(columns), [float(p) for p in probabilities]
+    buckets = max(2, buckets or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    ranked = _ranked_quantiles(df, columns, probabilities, buckets)
+    return _probability_grid(df, columns, probabilities).join(ranked, ["column_name", "q"], "left")
 
 
 def _ranked_quantiles(df: DataFrame, columns: Sequence[str], probabilities: list[float], buckets: int) -> DataFrame:
-    counts = _value_counts(df, columns)
+    counts = write_version(_value_counts(df, columns), "value_counts")
 
     cut_points = [i / buckets for i in range(1, buckets)]
     cuts = counts.groupBy("column_name").agg(F.percentile_approx("value", cut_points, 10000).alias("cuts"))
@@ -214,12 +125,12 @@ def approx_quantiles(
     return _probability_grid(df, columns, probabilities).join(exploded, ["column_name", "q"], "left")
 
 
-def quartiles(df: DataFrame, columns: Sequence[str], approximate: bool = False, method: MethodChoice = "auto") -> DataFrame:
+def quartiles(df: DataFrame, columns: Sequence[str], approximate: bool = False) -> DataFrame:
     """One row per column: ``column_name``, ``q1`` and ``q3`` (exact unless ``approximate``)."""
     if approximate:
         quantiles = approx_quantiles(df, columns, [0.25, 0.75])
     else:
-        quantiles = exact_quantiles(df, columns, [0.25, 0.75], method=method)
+        quantiles = exact_quantiles(df, columns, [0.25, 0.75])
     return quantiles.groupBy("column_name").agg(
         F.max(F.when(F.col("q") == 0.25, F.col("value"))).alias("q1"),
         F.max(F.when(F.col("q") == 0.75, F.col("value"))).alias("q3"),
@@ -288,7 +199,6 @@ def drop_outliers(
     columns: Sequence[str],
     fence_frame: DataFrame | None = None,
     approximate: bool = False,
-    method: MethodChoice = "auto",
 ) -> DataFrame:
     """Remove rows with any tested value strictly outside 1.5 IQR of its quartiles.
 
@@ -298,13 +208,13 @@ def drop_outliers(
     """
     columns = list(columns)
     if fence_frame is None:
-        fence_frame = fences(quartiles(df, columns, approximate=approximate, method=method))
+        fence_frame = fences(quartiles(df, columns, approximate=approximate))
     row = _fence_row(fence_frame, columns)
     flagged = df.crossJoin(F.broadcast(row))
     return flagged.filter(~outside_fences(columns)).select(*[column(c) for c in df.columns])
 
 
-def box_summary(df: DataFrame, columns: Sequence[str], whisker: float = WHISKER, method: MethodChoice = "auto") -> DataFrame:
+def box_summary(df: DataFrame, columns: Sequence[str], whisker: float = WHISKER) -> DataFrame:
     """Box-plot figures per column.
 
     ``n``, ``q1``, ``median``, ``q3``, the fences, the whiskers (the most extreme
@@ -312,7 +222,7 @@ def box_summary(df: DataFrame, columns: Sequence[str], whisker: float = WHISKER,
     With no values, everything but ``n`` and ``outliers`` is NULL.
     """
     columns = list(columns)
-    quantiles = exact_quantiles(df, columns, [0.25, 0.5, 0.75], method=method)
+    quantiles = exact_quantiles(df, columns, [0.25, 0.5, 0.75])
     stats = quantiles.groupBy("column_name").agg(
         F.max(F.when(F.col("q") == 0.25, F.col("value"))).alias("q1"),
         F.max(F.when(F.col("q") == 0.5, F.col("value"))).alias("median"),

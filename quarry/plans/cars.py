@@ -33,9 +33,9 @@ from quarry.operators.frequency import head, scatter_points, tail, top_k
 from quarry.operators.profile import column_types, missing_counts
 from quarry.operators.quantiles import (
     box_summary,
-    choose_methods,
     grouped_approx_quantiles,
     drop_outliers,
+    fence_values,
     fences,
     outside_literal_fences,
     quartiles,
@@ -107,26 +107,14 @@ def complete_rows(frame: DataFrame) -> DataFrame:
     return frame.filter(~any_missing)
 
 
-def quantile_methods(cars: DataFrame) -> dict[str, str]:
-    """Exact-quantile method per measure, chosen from the raw table's distinct counts.
-
-    The raw columns' counts bound those of every later stage, and scanning the raw
-    table is a pruned scan with no shuffle.
-    """
-    raw_name = {short: raw for raw, short in SHORT_NAMES.items()}
-    chosen = choose_methods(cars, [raw_name.get(c, c) for c in MEASURES])
-    return {c: chosen[raw_name.get(c, c)] for c in MEASURES}
-
-
 @dataclass
 class CarExploration:
-    """The frames after each exploration step, and the quantile method per measure."""
+    """The frames after each exploration step."""
 
     renamed: DataFrame
     deduplicated: DataFrame
     complete: DataFrame
     cleaned: DataFrame
-    methods: dict[str, str]
 
     def shape(self) -> DataFrame:
         """Row and data-column counts per stage (line_no not counted)."""
@@ -150,12 +138,11 @@ class CarExploration:
 
 def explore_cars(cars: DataFrame, approximate: bool = False) -> CarExploration:
     """Build every exploration stage lazily; ``approximate`` takes fences from one-pass quartiles."""
-    methods = quantile_methods(cars)
     frame = renamed(cars)
     unique = deduplicated(frame)
     complete = complete_rows(unique)
-    cleaned = drop_outliers(complete, MEASURES, approximate=approximate, method=methods)
-    return CarExploration(frame, unique, complete, cleaned, methods)
+    cleaned = drop_outliers(complete, MEASURES, approximate=approximate)
+    return CarExploration(frame, unique, complete, cleaned)
 
 
 def cleaned_cars(spark: SparkSession, folder: str) -> DataFrame:
@@ -242,19 +229,19 @@ def impute_missing_with_mean(spark: SparkSession, folder: str, columns: tuple[st
 def car_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Lower and upper quartiles of each measure over the complete rows."""
     stages = explore_cars(_cars(spark, folder))
-    return quartiles(stages.complete, MEASURES, method=stages.methods)
+    return quartiles(stages.complete, MEASURES)
 
 
 def car_iqr(spark: SparkSession, folder: str) -> DataFrame:
     """Interquartile range of each measure over the complete rows."""
     stages = explore_cars(_cars(spark, folder))
-    return fences(quartiles(stages.complete, MEASURES, method=stages.methods)).select("column_name", "iqr")
+    return fences(quartiles(stages.complete, MEASURES)).select("column_name", "iqr")
 
 
 def car_box_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Box-plot figures for price, horsepower and cylinders of the complete rows."""
     stages = explore_cars(_cars(spark, folder))
-    return box_summary(stages.complete, BOX_COLUMNS, method=stages.methods)
+    return box_summary(stages.complete, BOX_COLUMNS)
 
 
 def car_drop_outliers(spark: SparkSession, folder: str) -> DataFrame:
@@ -273,55 +260,26 @@ def approx_car_drop_outliers(spark: SparkSession, folder: str) -> DataFrame:
     return explore_cars(_cars(spark, folder), approximate=True).cleaned
 
 
-def _pass_statistics(frame: DataFrame, columns: list[str], bounds) -> tuple[int, dict]:
-    """One aggregation: rows outside ``bounds`` and the quartiles of the rows that stay."""
-    outside = outside_literal_fences(bounds) if bounds else F.lit(False)
-    kept = ~outside
-    aggs = [F.count_if(outside).alias("__removed")]
-    for i, c in enumerate(columns):
-        value = nan_to_null(F.col(c).cast("double"))
-        aggs.append(F.percentile(F.when(kept, value), [0.25, 0.75]).alias(f"__q{i}"))
-    row = frame.agg(*aggs).first()
-    next_bounds = {}
-    for i, c in enumerate(columns):
-        q = row[f"__q{i}"]
-        if q is None:
-            next_bounds[c] = (None, None)
-        else:
-            iqr = q[1] - q[0]
-            next_bounds[c] = (q[0] - 1.5 * iqr, q[1] + 1.5 * iqr)
-    return row["__removed"], next_bounds
-
-
-def remove_outliers_to_fixpoint(
-    complete: DataFrame, columns: list[str], max_passes: int = 100
-) -> tuple[DataFrame, list[tuple[int, int]]]:
+def remove_outliers_to_fixpoint(complete: DataFrame, columns: list[str]) -> tuple[DataFrame, list[tuple[int, int]]]:
     """Repeat interquartile outlier removal until a pass removes nothing.
 
-    Each pass recomputes the fences over the rows left. The starting rows are
-    stored once as a Parquet version in the shared work folder (a columnar copy
-    that also cuts the lineage), and every pass is a single
-    aggregation over them: it counts the rows outside the current fences and, in
-    the same scan, takes the quartiles of the rows that stay, which are the next
-    pass's fences. Only the fences (two numbers per column) reach the driver;
-    they are added as a literal filter, so the plan stays one scan and one
-    filter however many passes run. Returns the final rows and (pass, rows left)
-    per pass.
+    The starting rows are stored once as a Parquet version in the shared work folder (a
+    columnar copy that also cuts the lineage). Each pass takes exact quartiles of the
+    rows left and adds the fences, two numbers per column, as a literal filter, so the
+    plan stays one scan and one filter. Every pass but the last removes a row at least,
+    so the loop ends. Returns the final rows and (pass, rows left) per pass.
     """
     current = write_version(complete, "car_models_complete")
-    left = current.count()
-    _, bounds = _pass_statistics(current, columns, None)
-    passes: list[tuple[int, int]] = []
-    for number in range(1, max_passes + 1):
-        removed, next_bounds = _pass_statistics(current, columns, bounds)
-        left -= removed
-        passes.append((number, left))
-        log.info("outlier pass %d: %d rows left", number, left)
-        if removed == 0:
+    left, passes = current.count(), []
+    while True:
+        bounds = fence_values(fences(quartiles(current, columns)), columns)
+        kept = current.filter(~outside_literal_fences(bounds))
+        before, left = left, kept.count()
+        passes.append((len(passes) + 1, left))
+        log.info("outlier pass %d: %d rows left", len(passes), left)
+        if left == before:
             return current, passes
-        current = current.filter(~outside_literal_fences(bounds))
-        bounds = next_bounds
-    raise RuntimeError(f"outlier removal did not settle within {max_passes} passes")
+        current = kept
 
 
 def outlier_removal_to_fixpoint(spark: SparkSession, folder: str) -> DataFrame:
@@ -353,12 +311,11 @@ def car_exploration(spark: SparkSession, folder: str) -> DataFrame:
     stored as a small table beside the cleaned rows and logged.
     """
     cars = _cars(spark, folder)
-    methods = quantile_methods(cars)
     frame = renamed(cars)
     unique = write_version(deduplicated(frame), "car_models_deduplicated")
     complete = complete_rows(unique)
-    cleaned = write_version(drop_outliers(complete, MEASURES, method=methods), "car_models_cleaned")
-    shape = write_version(CarExploration(frame, unique, complete, cleaned, methods).shape(), "car_models_exploration_shape")
+    cleaned = write_version(drop_outliers(complete, MEASURES), "car_models_cleaned")
+    shape = write_version(CarExploration(frame, unique, complete, cleaned).shape(), "car_models_exploration_shape")
     for row in shape.collect():
         log.info("stage %s: %d rows, %d columns", row["stage"], row["rows"], row["columns"])
     return cleaned

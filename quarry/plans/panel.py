@@ -68,6 +68,11 @@ def _detail(deaths: DataFrame) -> DataFrame:
     return deaths.filter(F.col("continent").isNotNull())
 
 
+def _countries(deaths: DataFrame) -> DataFrame:
+    """Rows of countries: roll-up rows (the world, continents, income tiers) have no continent or an empty one."""
+    return deaths.filter(F.trim("continent") != "")
+
+
 # ---------------------------------------------------------------- browsing
 
 
@@ -188,7 +193,7 @@ def continent_death_totals(spark: SparkSession, folder: str) -> DataFrame:
     Unlike the ranking by the largest single country, this adds the countries up.
     Both steps are map-side combined aggregations.
     """
-    deaths = _detail(read_table(spark, folder, DEATHS))
+    deaths = _countries(read_table(spark, folder, DEATHS))
     peaks = deaths.groupBy("continent", "location").agg(F.max("total_deaths").alias("peak"))
     return (
         peaks.groupBy("continent")
@@ -225,9 +230,9 @@ def weekly_rollup_rows(deaths: DataFrame) -> DataFrame:
     """Per country and Monday-started week: reported rows, new cases and new deaths summed.
 
     Weekly reporters put a week's figures on one day and zeros on the others; the
-    weekly sums make them comparable with daily reporters.
+    weekly sums make them comparable with daily reporters. Exact repeats count once.
     """
-    weekly = _detail(deaths).groupBy("location", week_start("date").alias("week_start")).agg(
+    weekly = _countries(deaths).distinct().groupBy("location", week_start("date").alias("week_start")).agg(
         F.count(F.lit(1)).alias("reported_rows"),
         F.sum("new_cases").alias("new_cases"),
         F.sum(whole_number("new_deaths")).alias("new_deaths"),
@@ -332,8 +337,9 @@ def continent_coverage_rows(deaths: DataFrame, vaccinations: DataFrame) -> DataF
     Each country counts under the continent of its country rows on its last
     joined day (the largest text if they differ).
     """
+    deaths = _countries(deaths)
     latest = latest_coverage_rows(deaths, vaccinations)
-    d = _detail(deaths).select("continent", "location", "date")
+    d = deaths.select("continent", "location", "date")
     last_continent = d.join(latest.select("location", F.col("last_date").alias("date")), ["location", "date"], "left_semi")
     continents = last_continent.groupBy("location").agg(F.max("continent").alias("continent"))
     per_country = latest.join(continents, "location", "inner")

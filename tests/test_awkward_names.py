@@ -26,8 +26,7 @@ def test_profiles_and_statistics(spark):
     df = _frame(spark)
     assert {r["column_name"] for r in missing_counts(df).collect()} == {ID, KEY, X, Y}
     assert {r["column_name"] for r in text_number_profile(df, "t").collect()} == {KEY, Y}
-    for method in ("buffered", "ranked"):
-        assert len(exact_quantiles(df, [X], [0.5], method=method).collect()) == 1
+    assert len(exact_quantiles(df, [X], [0.5]).collect()) == 1
     assert box_summary(df, [X]).first()["outliers"] == 1
     assert drop_outliers(df, [X]).count() == 5
     assert len(correlation_matrix(df, [ID, X]).collect()) == 4

@@ -142,20 +142,20 @@ def test_duplicates_match_pandas(spark):
 # ---------------------------------------------------------------- quantiles and outliers
 
 
-@pytest.mark.parametrize("method", ["buffered", "ranked"])
-def test_exact_quartiles_interpolate(spark, method):
+@pytest.mark.parametrize("buckets", [None, 3])
+def test_exact_quartiles_interpolate(spark, buckets):
     df = spark.createDataFrame([(1.0,), (2.0,), (3.0,), (4.0,), (None,), (float("nan"),)], "x double")
-    got = {r["q"]: r["value"] for r in exact_quantiles(df, ["x"], [0.25, 0.75], method=method).collect()}
+    got = {r["q"]: r["value"] for r in exact_quantiles(df, ["x"], [0.25, 0.75], buckets=buckets).collect()}
     assert got == {0.25: 1.75, 0.75: 3.25}
 
 
-@pytest.mark.parametrize("method", ["buffered", "ranked"])
-def test_exact_quantiles_match_pandas(spark, method):
+@pytest.mark.parametrize("buckets", [1, 8, 100])
+def test_exact_quantiles_match_pandas(spark, buckets):
     rng = np.random.default_rng(5)
     values = np.concatenate([rng.integers(0, 50, 700), rng.normal(100, 30, 300).round(1), np.full(400, 7)])
     df = spark.createDataFrame([(float(v),) for v in values], "x double")
     probs = [0.0, 0.1, 0.25, 0.5, 0.75, 0.9, 1.0]
-    got = {r["q"]: r["value"] for r in exact_quantiles(df, ["x"], probs, method=method, buckets=8).collect()}
+    got = {r["q"]: r["value"] for r in exact_quantiles(df, ["x"], probs, buckets=buckets).collect()}
     expected = pd.Series(values).quantile(probs)
     for p in probs:
         assert got[p] == pytest.approx(expected[p], rel=1e-12, abs=1e-12)
@@ -163,7 +163,7 @@ def test_exact_quantiles_match_pandas(spark, method):
 
 def test_exact_quantiles_of_empty_column_are_null(spark):
     df = spark.createDataFrame([(None, 1.0)], "x double, y double")
-    got = {(r["column_name"], r["q"]): r["value"] for r in exact_quantiles(df, ["x", "y"], [0.5], method="ranked").collect()}
+    got = {(r["column_name"], r["q"]): r["value"] for r in exact_quantiles(df, ["x", "y"], [0.5]).collect()}
     assert got == {("x", 0.5): None, ("y", 0.5): 1.0}
 
 
@@ -313,13 +313,14 @@ def test_ranked_repeats_splits_hot_keys_exactly(spark):
     assert rows(single, "id", "rank") == rows(expected, "id", "rank")
 
 
-def test_ranked_buckets_grow_with_distinct_values():
-    from quarry.operators.quantiles import buckets_for
-
-    assert buckets_for(None) == 64
-    assert buckets_for(10) == 64
-    assert buckets_for(500_000_000) == 500
-    assert buckets_for(10**12) == 8192
+def test_constant_columns_have_no_correlation_or_line(spark):
+    df = spark.range(0, 10_007, 1, 16).where("id % 16 < id / 700").selectExpr("100000.0D AS same", "rand(3) AS other")
+    df = df.unionByName(df.limit(7)).repartition(13)
+    got = {(r["column_a"], r["column_b"]): r["r"] for r in correlation_matrix(df, ["same", "other"]).collect()}
+    assert got["same", "same"] is got["same", "other"] is None and got["other", "other"] == 1.0
+    line = trend_line(df, "same", "other").first()
+    assert line["slope"] is line["intercept"] is line["r_squared"] is None
+    assert trend_line(df, "other", "same").first()["r_squared"] is None
 
 
 def test_text_number_profile_without_text_columns(spark):
