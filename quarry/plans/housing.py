@@ -14,7 +14,6 @@ no step ever writes over the table it reads.
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -31,8 +30,6 @@ from quarry.operators.profile import missing_counts
 from quarry.operators.quantiles import approx_quantiles, box_summary, drop_outliers, grouped_approx_quantiles
 from quarry.sources.tables import read_table, write_version
 
-log = logging.getLogger(__name__)
-
 SALES = "property_sales"
 # Columns that identify one sale regardless of its recording number.
 SALE_KEY = ["parcel_id", "property_address", "sale_price", "sale_date", "legal_reference"]
@@ -172,10 +169,9 @@ def drop_unused_housing_columns(spark: SparkSession, folder: str) -> DataFrame:
 Preview = Callable[[str, Callable[[], DataFrame]], None]
 
 
-def log_preview(step: str, changes: Callable[[], DataFrame], rows: int = 5) -> None:
-    """Log a few changed values beside the ones they replace (only when INFO logging is on)."""
-    if log.isEnabledFor(logging.INFO):
-        log.info("%s: %s", step, changes().take(rows))
+def store_preview(step: str, changes: Callable[[], DataFrame], rows: int = 5) -> None:
+    """Store a few changed values beside the ones they replace, as a small table named for the step."""
+    write_version(changes().limit(rows), f"property_sales_preview_{step}")
 
 
 @dataclass
@@ -186,7 +182,7 @@ class CleanedSales:
     previews: dict[str, Callable[[], DataFrame]]
 
 
-def clean_sales(sales: DataFrame, preview: Preview | None = log_preview) -> CleanedSales:
+def clean_sales(sales: DataFrame, preview: Preview | None = None) -> CleanedSales:
     """Clean the sales in order: date, address fill, address splits, vacancy recode,
     duplicate removal and column drop.
 
@@ -211,7 +207,7 @@ def clean_sales(sales: DataFrame, preview: Preview | None = log_preview) -> Clea
         "property_address",
         lambda: filled.filter(F.col("property_address").isNotNull())
         .join(dated.filter(F.col("property_address").isNull()).select("unique_id"), "unique_id", "left_semi")
-        .select("unique_id", "parcel_id", "property_address"),
+        .select("unique_id", "parcel_id", F.lit(None).cast("string").alias("replaced_address"), "property_address"),
     )
 
     show(
@@ -239,8 +235,11 @@ def clean_sales(sales: DataFrame, preview: Preview | None = log_preview) -> Clea
 
 
 def housing_cleaning(spark: SparkSession, folder: str) -> DataFrame:
-    """Clean the sales end to end and store them as a new table; return the stored rows."""
-    cleaned = clean_sales(_sales(spark, folder))
+    """Clean the sales end to end and store them as a new table; return the stored rows.
+
+    A preview of every change is stored as well, before the cleaned table is written.
+    """
+    cleaned = clean_sales(_sales(spark, folder), store_preview)
     return write_version(cleaned.rows, "property_sales_cleaned")
 
 

@@ -171,3 +171,21 @@ def test_cleaning_invariants(spark, data_dir):
     assert kept.unionByName(repeats).exceptAll(sales).count() == 0
     cleaned = housing.housing_cleaning(spark, folder)
     assert cleaned.select("unique_id").distinct().count() == cleaned.count()
+
+
+def test_cleaning_stores_previews(spark, data_dir, monkeypatch):
+    from quarry.plans import housing
+
+    stored = {}
+    write = housing.write_version
+
+    def remember(df, name, *rest):
+        stored[name] = write(df, name, *rest)
+        return stored[name]
+
+    monkeypatch.setattr(housing, "write_version", remember)
+    housing.housing_cleaning(spark, f"{data_dir}/sf0.001")
+    steps = ["sale_date", "property_address", "property_split", "owner_split", "sold_as_vacant", "duplicates", "drop_columns"]
+    assert all(0 < stored[f"property_sales_preview_{step}"].count() <= 5 for step in steps)
+    filled = stored["property_sales_preview_property_address"].first()
+    assert filled["replaced_address"] is None and filled["property_address"] is not None
