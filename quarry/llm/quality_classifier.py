@@ -134,7 +134,7 @@ def fit_quality_model(documents: DataFrame, training_documents: int = TRAINING_D
     counts = np.array([row["count"] for row in counted], dtype=float)
     poor = {tuple(p): s for p, s in zip(patterns.tolist(), poor_probabilities(patterns, counts))}
     share = min(1.0, training_documents / max(1.0, counts.sum()))
-    chosen = documents.where(F.pmod(F.xxhash64("doc_id", "text"), F.lit(1_000_000)) < round(share * 1_000_000))
+    chosen = documents.where(F.pmod(F.xxhash64("doc_id", "text"), F.lit(2**53)) < round(share * 2**53))
     rows = chosen.select(_votes("text").alias("votes"), _features("text").alias("features")).collect()
     labels = np.array([poor[tuple(row["votes"])] for row in rows])
     return QualityModel(*fit_linear([np.array(row["features"], dtype=np.int32) for row in rows], labels))
