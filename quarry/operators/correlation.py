@@ -88,6 +88,16 @@ def _pair_correlations(clean: DataFrame, pairs: list[tuple[int, int]]) -> DataFr
     return moments.select("a", "b", r.alias("r"))
 
 
+def pearson(x: str, y: str) -> Column:
+    """Aggregate: Pearson correlation of two columns that are present together, or both NULL.
+
+    NULL with fewer than two present rows, or if either column is constant.
+    """
+    spread = F.sqrt(F.var_pop(x) * F.var_pop(y))
+    r = F.try_divide(F.covar_pop(x, y), spread)
+    return F.when(_varies(F.col(x)) & _varies(F.col(y)) & r.isNotNull(), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r)))
+
+
 def _varies(value: Column) -> Column:
     return F.coalesce(F.min(value) < F.max(value), F.lit(False))
 

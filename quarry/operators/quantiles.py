@@ -16,7 +16,7 @@ its error is bounded in rank by ``1 / accuracy`` of the row count.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -57,16 +57,33 @@ def exact_quantiles(
     """
     columns, probabilities = list(columns), [float(p) for p in probabilities]
     buckets = max(2, buckets or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    ranked = _ranked_quantiles(df, columns, probabilities, buckets)
+    ranked = _ranked_quantiles(_value_counts(df, columns), probabilities, buckets)
     return _probability_grid(df, columns, probabilities).join(ranked, ["column_name", "q"], "left")
 
 
-def _ranked_quantiles(df: DataFrame, columns: Sequence[str], probabilities: list[float], buckets: int) -> DataFrame:
-    counts = write_version(_value_counts(df, columns), "value_counts")
+def grouped_medians(df: DataFrame, group: str, value: str) -> DataFrame:
+    """Exact median of ``value`` in each group of the text column ``group``: group, median.
+
+    NULL and NaN values are skipped; NULL is a group of its own. The values are ranked
+    in buckets, as in ``exact_quantiles``, so a group of any size is spread over tasks.
+    """
+    present = df.filter(nan_to_null(value).isNotNull())
+    name = F.to_json(F.struct(column(group).alias("name"))).alias("column_name")  # text for every group, NULL included
+    counts = present.groupBy(name, column(value).cast("double").alias("value")).agg(F.count(F.lit(1)).alias("c"))
+    buckets = max(2, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    ranked = _ranked_quantiles(counts, [0.5], buckets, small=lambda side: side)
+    return ranked.select(F.from_json("column_name", "name string")["name"].alias(group), F.col("value").alias("median"))
+
+
+def _ranked_quantiles(
+    counts: DataFrame, probabilities: list[float], buckets: int, small: Callable[[DataFrame], DataFrame] = F.broadcast
+) -> DataFrame:
+    """Quantiles of counted values (column_name, value, c); ``small`` marks join sides of a few rows per column_name."""
+    counts = write_version(counts, "value_counts")
 
     cut_points = [i / buckets for i in range(1, buckets)]
     cuts = counts.groupBy("column_name").agg(F.percentile_approx("value", cut_points, 10000).alias("cuts"))
-    bucketed = counts.join(F.broadcast(cuts), "column_name").select(
+    bucketed = counts.join(small(cuts), "column_name").select(
         "column_name", "value", "c", F.size(F.filter("cuts", lambda b: b < F.col("value"))).alias("bucket")
     )
 
@@ -90,13 +107,13 @@ def _ranked_quantiles(df: DataFrame, columns: Sequence[str], probabilities: list
         "hi", F.least(F.col("lo") + 1, F.col("n") - 1)
     )
     wanted = targets.select("column_name", F.explode(F.array("lo", "hi")).alias("rank")).distinct()
-    located = wanted.join(F.broadcast(per_bucket), "column_name").filter(
+    located = wanted.join(small(per_bucket), "column_name").filter(
         (F.col("rank") >= F.col("offset")) & (F.col("rank") < F.col("offset") + F.col("bucket_rows"))
     ).select("column_name", "bucket", "rank", "offset")
 
     within = Window.partitionBy("column_name", "bucket").orderBy("value").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     ranked = bucketed.select("column_name", "bucket", "value", "c", F.sum("c").over(within).alias("cum"))
-    picked = ranked.join(F.broadcast(located), ["column_name", "bucket"]).filter(
+    picked = ranked.join(small(located), ["column_name", "bucket"]).filter(
         (F.col("rank") - F.col("offset") >= F.col("cum") - F.col("c")) & (F.col("rank") - F.col("offset") < F.col("cum"))
     ).select("column_name", "rank", "value")
 

@@ -391,13 +391,14 @@ def coverage_view_top_rows(spark: SparkSession, folder: str, limit: int = 1000)
 # ---------------------------------------------------------------- views of deaths
 
 
+def death_counts(deaths: DataFrame) -> DataFrame:
+    """The highest cumulative death count of every location, roll-ups included."""
+    return deaths.filter(F.col("location").isNotNull()).groupBy("location").agg(F.max("total_deaths").alias("total_death_count"))
+
+
 def death_count_view(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the highest cumulative death count of every location (roll-ups included) and read it back."""
-    deaths = read_table(spark, folder, DEATHS)
-    counts = deaths.filter(F.col("location").isNotNull()).groupBy("location").agg(
-        F.max("total_deaths").alias("total_death_count")
-    )
-    publish_view(counts, DEATH_COUNT_VIEW)
+    publish_view(death_counts(read_table(spark, folder, DEATHS)), DEATH_COUNT_VIEW)
     return spark.table(DEATH_COUNT_VIEW)
 
 
@@ -520,21 +521,3 @@ def load_panel_export(spark: SparkSession, deaths_path: str, vaccinations_path:
     deaths = write_version(read_panel_export(spark, deaths_path, DEATHS_EXPORT_COLUMNS), DEATHS)
     vaccinations = write_version(read_panel_export(spark, vaccinations_path, VACCINATIONS_EXPORT_COLUMNS), VACCINATIONS)
     return load_report({DEATHS: deaths, VACCINATIONS: vaccinations})
-
-
-def merge_restatements(stored: DataFrame, export: DataFrame, keys: list[str] = PANEL_KEY) -> DataFrame:
-    """Merge a new export into a stored panel: the export's rows replace every stored row of their key.
-
-    Keys the export does not mention keep their stored rows unchanged; new keys
-    are added. Exact repeats within the export are written once. The stored side
-    is matched with an anti-join on the key, which adaptive execution turns into
-    a broadcast when the export's keys turn out small.
-    """
-    export_keys = export.select(*keys).distinct()
-    kept = stored.join(export_keys, on=keys, how="left_anti").select(*stored.columns)
-    return kept.unionByName(export.distinct())
-
-
-def merge_panel_restatements(stored: DataFrame, export: DataFrame) -> DataFrame:
-    """Merge a death-panel export into the stored panel and store the result as a new version."""
-    return write_version(merge_restatements(stored, export), DEATHS)

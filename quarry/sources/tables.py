@@ -77,6 +77,17 @@ def publish_view(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.table(name)
 
 
+def publish_lasting_view(df: DataFrame, name: str) -> None:
+    """Store ``df`` and create or replace the catalog view ``name`` over its files, for every session of the catalog.
+
+    A session view of the same name hides it in the session that has it.
+    """
+    spark = df.sparkSession
+    path = new_location(spark, "views", name)
+    df.write.parquet(path)
+    spark.sql(f"CREATE OR REPLACE VIEW `{spark.catalog.currentDatabase()}`.`{name}` AS SELECT * FROM parquet.`{path}`")
+
+
 def recreate_staging_table(spark: SparkSession, name: str, columns_ddl: str) -> str:
     """Drop the staging table ``name`` if it exists and create it empty with declared types.
 

@@ -9,7 +9,7 @@ import os
 
 import duckdb
 
-PROJECT_TABLES = ("covid_deaths", "covid_vaccinations", "property_sales", "car_models")
+PROJECT_TABLES = ("covid_deaths", "covid_vaccinations", "property_sales", "car_models", "covid_deaths_updates", "covid_vaccinations_updates")
 
 
 def duckdb_rows(folder: str, sql: str) -> tuple[list[str], list[tuple]]:
