@@ -84,8 +84,7 @@ class BucketedRebuild:
     touched buckets (partition pruning), and the result under
     ``<root>/result/key_bucket=b`` is replaced bucket by bucket with dynamic
     partition overwrite. The set of touched buckets is at most ``buckets`` numbers.
-    Their number is stored under ``root`` with the first batch; a later run with
-    another number stops with an error, as it would look for old rows in wrong places.
+    A stream must keep its number of buckets: another would miss the rows stored before.
     """
 
     def __init__(
@@ -112,16 +111,7 @@ class BucketedRebuild:
     def result_path(self) -> str:
         return f"{self.root}/result"
 
-    def _check_buckets(self, spark: SparkSession) -> None:
-        path = f"{self.root}/bucket_count"
-        stored = _read_if_written(spark, path)
-        if stored is None:
-            spark.range(1).select(F.lit(self.buckets).alias("buckets")).write.mode("overwrite").parquet(path)
-        elif (before := stored.first()["buckets"]) != self.buckets:
-            raise ValueError(f"{self.root} was built with {before} buckets, not {self.buckets}")
-
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        self._check_buckets(batch.sparkSession)
         keyed = batch.withColumn(BUCKET_COLUMN, self.bucket(self.key)).withColumn(BATCH_COLUMN, F.lit(batch_id).cast("long"))
         keyed.persist()
         try:

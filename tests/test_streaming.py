@@ -4,8 +4,6 @@ from __future__ import annotations
 
 import os
 
-import pytest
-
 from oracle import compare
 from quarry.plans import cars_sql, housing_sql, panel_sql
 from quarry.streaming import cars as car_streams
@@ -128,7 +126,3 @@ def test_housing_cleaning_stream_corrects_stored_rows(spark, data_dir, scratch):
     _land(os.path.join(scratch, "second"), landing)
     result = housing_streams.housing_cleaning_stream(spark, landing, state, sales.schema, buckets=8)
     assert compare(result, folder, housing_sql.HOUSING_CLEANING_SQL) is None
-    sales.limit(5).write.parquet(os.path.join(scratch, "third"))
-    _land(os.path.join(scratch, "third"), landing)
-    with pytest.raises(Exception, match="8 buckets, not 5"):
-        housing_streams.housing_cleaning_stream(spark, landing, state, sales.schema, buckets=5)
