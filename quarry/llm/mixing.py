@@ -1,11 +1,14 @@
 """Mixing the sources of a corpus to target weights.
 
-The mix is a schedule of equal blocks of words. Multiples of the golden ratio, taken
-modulo one, fall evenly into any interval; mapped through the sources' cumulative
-targets they name the source of each slot, so that every stretch of the schedule is
+The mix is a schedule of equal blocks of words. Each source has as many slots as it takes
+to reach its target; a part-filled last block takes up a slot too. Laid end to end, the
+sources' slots are places on a circle. Steps of the golden ratio around it fall evenly into
+any stretch, and with a length that shares no factor with the number of places they reach
+each place once. So every source gets all its slots, and every stretch of the schedule is
 close to the wanted mixture. A source's slots are numbered, and the n-th takes the
-source's n-th block, starting again after the last. The blocks cut the source's
-documents, shuffled by hash, into equal runs of words, across document boundaries.
+source's n-th block, starting again after the last; the last slot takes only the words
+still missing. The blocks cut the source's documents, shuffled by hash, into equal runs of
+words, across document boundaries.
 
 Positions within a source (of documents and of slots) are running counts. A source may
 hold much of the corpus, so they are counted in parts and the parts' totals added up.
@@ -13,6 +16,8 @@ hold much of the corpus, so they are counted in parts and the parts' totals adde
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -22,9 +27,8 @@ from quarry.sources.tables import write_version
 BLOCK_WORDS = 256
 HASH_BUCKETS = 1024
 SLOT_RUN = 16_384
-CELLS = 4096
-GOLDEN_STEP = 2_654_435_769
-"""2^32 divided by the golden ratio, rounded to an odd number."""
+CELL_PLACES = 256
+GOLDEN_RATIO = (1 + math.sqrt(5)) / 2
 
 
 def document_sizes(documents: DataFrame) -> DataFrame:
@@ -58,23 +62,40 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = (3, 1, 2), share
     return rated.select("source", "source_no", "source_size", target.alias("target"))
 
 
-def source_schedule(targets: DataFrame, repeats: int = 2) -> DataFrame:
-    """The slots of the mix: slot, source_no and block (the source's block to take), each block ``repeats`` times at most."""
-    spark = targets.sparkSession
-    total = targets.agg(F.sum("target")).first()[0] or 0.0
-    before = F.sum("target").over(Window.orderBy("source_no"))
-    intervals = targets.where("target > 0").select(
+def golden_step(places: int) -> int:
+    """The first whole number from ``places`` / golden ratio on that shares no factor with ``places``."""
+    step = round(places / GOLDEN_RATIO)
+    while math.gcd(step, places) != 1:
+        step += 1
+    return step
+
+
+def source_schedule(targets: DataFrame) -> DataFrame:
+    """The slots of the mix: slot, source_no, block (the source's block to take) and limit (words to take from its start).
+
+    The slots of a source take its target, rounded to whole words.
+    """
+    words, size = F.round("target").cast("long"), F.col("source_size")
+    sources = targets.where(words > 0).select(
         "source_no",
-        F.ceil(F.col("source_size") / BLOCK_WORDS).alias("blocks"),
-        ((before - F.col("target")) / total).alias("low") if total else F.lit(0.0).alias("low"),
-        (before / total).alias("high") if total else F.lit(0.0).alias("high"),
+        F.ceil(size / BLOCK_WORDS).alias("blocks"),
+        F.expr("CAST(round(target) AS BIGINT) DIV source_size").alias("rounds"),
+        (words % size).alias("rest"),
     )
-    cells = F.sequence(F.floor(F.col("low") * CELLS), F.least(F.floor(F.col("high") * CELLS), F.lit(CELLS - 1)))
+    sources = sources.withColumn("slots", F.col("rounds") * F.col("blocks") + F.ceil(F.col("rest") / BLOCK_WORDS))
+    total = sources.agg(F.sum("slots")).first()[0] or 0
+    end = F.sum("slots").over(Window.orderBy("source_no"))  # a row for each source
+    intervals = sources.withColumn("high", end).withColumn("low", F.col("high") - F.col("slots"))
+    cells = F.sequence(F.floor(F.col("low") / CELL_PLACES), F.floor((F.col("high") - 1) / CELL_PLACES))
     intervals = intervals.withColumn("cell", F.explode(cells))
-    point = (F.col("id") % 2**31 * GOLDEN_STEP) % 2**32 / 2**32
-    slots = spark.range(round(total / BLOCK_WORDS)).select(F.col("id").alias("slot"), point.alias("point"))
-    slots = slots.withColumn("cell", F.floor(F.col("point") * CELLS)).join(intervals, "cell")
-    slots = slots.where("point >= low AND point < high").withColumn("run", F.floor(F.col("slot") / SLOT_RUN))
+
+    places = max(total, 1)
+    step = golden_step(places)
+    upper, lower = F.floor(F.col("id") / 2**20), F.col("id") % 2**20  # slot * step alone could exceed a long
+    place = (upper * (step * 2**20 % places) + lower * step) % places
+    slots = targets.sparkSession.range(total).select(F.col("id").alias("slot"), place.alias("place"))
+    slots = slots.withColumn("cell", F.floor(F.col("place") / CELL_PLACES)).join(intervals, "cell")
+    slots = slots.where("place >= low AND place < high").withColumn("run", F.floor(F.col("slot") / SLOT_RUN))
 
     in_run = Window.partitionBy("source_no", "run").orderBy("slot")
     earlier = Window.partitionBy("source_no").orderBy("run").rowsBetween(Window.unboundedPreceding, -1)
@@ -82,11 +103,13 @@ def source_schedule(targets: DataFrame, repeats: int = 2) -> DataFrame:
     runs = runs.select("source_no", "run", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("offset"))
     ranked = slots.withColumn("rank", F.row_number().over(in_run) - 1).join(runs, ["source_no", "run"])
     rank = F.col("rank") + F.col("offset")
-    return ranked.where(rank < F.col("blocks") * repeats).select("slot", "source_no", (rank % F.col("blocks")).alias("block"))
+    block = rank % F.col("blocks")
+    missing = F.when(rank >= F.col("rounds") * F.col("blocks"), F.col("rest") - block * BLOCK_WORDS).otherwise(BLOCK_WORDS)
+    return ranked.select("slot", "source_no", block.alias("block"), F.least(missing, F.lit(BLOCK_WORDS)).alias("limit"))
 
 
 def document_blocks(sizes: DataFrame, targets: DataFrame) -> DataFrame:
-    """The blocks that each document's words lie in: row, source_no, block, first_word (in the document), words."""
+    """The blocks that each document's words lie in: row, source_no, block, at (words of the block before), first_word (in the document), words."""
     shuffled = sizes.where("size > 0").join(targets, sizes["source"].eqNullSafe(targets["source"]))
     hashed = F.xxhash64("doc_id", "size")
     shuffled = shuffled.select("row", "source_no", "size", hashed.alias("hash"), F.pmod(hashed, F.lit(HASH_BUCKETS)).alias("bucket"))
@@ -100,7 +123,8 @@ def document_blocks(sizes: DataFrame, targets: DataFrame) -> DataFrame:
     pieces = placed.withColumn("block", F.explode(F.sequence(first, last)))
     low = F.greatest("start", F.col("block") * BLOCK_WORDS)
     high = F.least("end", (F.col("block") + 1) * BLOCK_WORDS)
-    return pieces.select("row", "source_no", "block", (low - F.col("start")).alias("first_word"), (high - low).alias("words"))
+    at = low - F.col("block") * BLOCK_WORDS
+    return pieces.select("row", "source_no", "block", at.alias("at"), (low - F.col("start")).alias("first_word"), (high - low).alias("words"))
 
 
 def mix_sources(documents: DataFrame, weights: tuple[int, ...] = (3, 1, 2), share: float = 1.5, repeats: int = 2) -> tuple[DataFrame, DataFrame]:
@@ -114,8 +138,9 @@ def mix_sources(documents: DataFrame, weights: tuple[int, ...] = (3, 1, 2), shar
     """
     sizes = document_sizes(documents)
     targets = write_version(source_targets(sizes, weights, share, repeats), "source_targets")
-    pieces = document_blocks(sizes, targets).join(source_schedule(targets, repeats), ["source_no", "block"])
-    pieces = write_version(pieces.select("slot", "row", "first_word", "words"), "source_mix")
+    pieces = document_blocks(sizes, targets).join(source_schedule(targets), ["source_no", "block"]).where("at < limit")
+    words = F.least(F.col("words"), F.col("limit") - F.col("at")).alias("words")
+    pieces = write_version(pieces.select("slot", "row", "first_word", words), "source_mix")
     mix = pieces.join(sizes.select("row", "doc_id"), "row").select("slot", "doc_id", "first_word", "words")
     by_row = pieces.groupBy("row").agg(F.sum("words").alias("taken"))
     taken = sizes.join(targets.withColumnRenamed("source", "_source"), sizes["source"].eqNullSafe(F.col("_source"))).join(by_row, "row", "left")

@@ -53,6 +53,31 @@ def test_targets_and_taken_words(spark):
     assert sum(r.words for r in mix.collect()) == sum(sums.values())
 
 
+def test_sources_of_any_size_reach_their_targets(spark):
+    rng = random.Random(5)
+    rows = [(i, "w " * rng.randrange(20, 501), f"small {i}") for i in range(300)]
+    rows += [(1000 + i, "w " * 700, rng.choice(["large", "larger", "larger"])) for i in range(60)]
+    mix, taken = mixing.mix_sources(documents(spark, rows))
+    sums = {r.source: r for r in taken.groupBy("source").agg({"taken": "sum", "target": "max"}).toDF("source", "taken", "target").collect()}
+    assert len(sums) == 302
+    for r in sums.values():
+        assert abs(r.taken - r.target) <= 0.5, r
+    slots = sorted(r.slot for r in mix.select("slot").distinct().collect())
+    assert slots == list(range(len(slots)))
+
+
+def test_documents_of_full_small_sources_come_twice(spark):
+    rows = [(i, "w " * 50, f"small {i}") for i in range(40)] + [(100 + i, "w " * 900, "large") for i in range(50)]
+    counts = mixing.mixed_documents(documents(spark, rows)).where("source <> 'large'").groupBy("doc_id").count().collect()
+    assert sorted(map(tuple, counts)) == [(i, 2) for i in range(40)]
+
+
+@pytest.mark.parametrize("places", [1, 2, 6, 30, 587, 2310, 30030])
+def test_steps_reach_every_place(places):
+    step = mixing.golden_step(places)
+    assert len({i * step % places for i in range(places)}) == places
+
+
 def test_reruns_agree_and_slots_alternate(spark):
     df = documents(spark, corpus(spark))
     runs = [mixing.mix_sources(x) for x in (df, df.repartition(5))]
