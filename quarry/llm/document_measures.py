@@ -51,15 +51,22 @@ def measure(text: str | None) -> tuple[int, ...]:
     )
 
 
-@F.arrow_udf(T.StructType([T.StructField(name, T.LongType()) for name in MEASURES]))
+def line_count(text: str | None) -> int:
+    """The lines of one text that hold a word; 0 for None."""
+    return sum(1 for line in (text or "").encode().split(b"\n") if line.strip(ASCII_WHITE))
+
+
+@F.arrow_udf(T.StructType([T.StructField(name, T.LongType()) for name in (*MEASURES, "n_lines")]))
 def _measures(texts: pa.Array) -> pa.Array:
-    rows = np.array([measure(text.as_py()) for text in texts], dtype=np.int64).reshape(-1, len(MEASURES))
-    return pa.StructArray.from_arrays([pa.array(column) for column in rows.T], names=list(MEASURES))
+    values = [(*measure(text), line_count(text)) for text in (value.as_py() for value in texts)]
+    rows = np.array(values, dtype=np.int64).reshape(-1, len(MEASURES) + 1)
+    return pa.StructArray.from_arrays([pa.array(column) for column in rows.T], names=[*MEASURES, "n_lines"])
 
 
 def measures(text: Column | str) -> Column:
     """Struct of longs: n_words, word_chars (code points in words), n_symbols (of ``#*$%&|<>``), n_dup_lines
-    (lines with a word that equal an earlier line) and n_repeat_words (in 8-word runs found twice or more).
+    (lines with a word that equal an earlier line), n_repeat_words (in 8-word runs found twice or more) and
+    n_lines (lines with a word).
 
     Words are runs without ASCII white space. Whole texts count; NULL measures 0 throughout.
     """

@@ -18,7 +18,7 @@ from quarry.llm.document_measures import measures
 MIN_WORDS = 20
 MAX_REPEATED_PERCENT = 30
 MAX_SYMBOL_PERCENT = 4
-MAX_DUPLICATE_LINES = 3
+MAX_DUPLICATE_LINE_PERCENT = 40
 BAD_HOST_RATE = 0.05
 
 
@@ -28,8 +28,9 @@ def strongly_failed(m: Column) -> Column:
 
 
 def weakly_failed(m: Column) -> Column:
-    """Many symbols among the characters, or several repeated lines."""
-    return (100 * m["n_symbols"] > MAX_SYMBOL_PERCENT * m["word_chars"]) | (m["n_dup_lines"] > MAX_DUPLICATE_LINES)
+    """Many symbols among the characters, or many repeated lines among the lines."""
+    many_symbols = 100 * m["n_symbols"] > MAX_SYMBOL_PERCENT * m["word_chars"]
+    return many_symbols | (100 * m["n_dup_lines"] > MAX_DUPLICATE_LINE_PERCENT * m["n_lines"])
 
 
 def host_rates(measured: DataFrame, host: str = "source") -> DataFrame:

@@ -67,7 +67,7 @@ def host_rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     documents = host_rules.with_measures(read_table(spark, folder, "documents"))
     measured = write_version(documents.select("doc_id", "source", "measures"), "document_measures")
     judged = host_rules.judge(measured, host_rules.host_rates(measured))
-    return judged.select("doc_id", "measures.*", "base_failed", "kept")
+    return judged.select("doc_id", "measures.*", "base_failed", "kept").drop("n_lines")
 
 
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:

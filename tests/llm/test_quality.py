@@ -47,6 +47,16 @@ def test_host_rates_decide_weak_failures(spark):
     assert rates[None].failures == 2 and rates[None].rate < 1 and 0.45 < rates["messy"].rate <= 0.5
 
 
+def test_repeated_lines_count_by_their_share(spark):
+    lines = [" ".join(f"word{i}x{j}" for j in range(50)) for i in range(400)]
+    long = "\n".join(lines + lines[:300:50])
+    menu = "\n".join(f"item{i} text{i}\nread more" for i in range(12))
+    pipes = " ".join(f"|w{i}|" for i in range(40))
+    rows = [(1, long, "messy"), (2, menu, "messy")] + [(10 + i, pipes, "messy") for i in range(20)]
+    kept = host_rules.acceptable_documents(documents(spark, rows)).select("doc_id").collect()
+    assert [r.doc_id for r in kept] == [1]
+
+
 def test_host_rates_of_an_empty_table(spark):
     measured = host_rules.with_measures(documents(spark, {}))
     assert host_rules.judge(measured, host_rules.host_rates(measured)).collect() == []
