@@ -4,8 +4,10 @@ Two rules reject a document by itself: too few words, or mostly repeated passage
 weaker ones, many symbols and many repeated lines, also catch good pages such as price
 lists. Whether they count depends on the company a page keeps: failures are counted by
 host, a beta distribution is fitted to the hosts' rates, and each rate is drawn towards
-it, strongly for hosts with few documents. Weak failures count at hosts whose drawn rate
-is high; a document that fails no rule stays wherever it comes from.
+it, strongly for hosts with few documents. Weak failures are excused at hosts that stand
+out as clean: their drawn rate is low in itself, or less than half the distribution's mean.
+Where all hosts fail alike, no host speaks for its pages, and weak failures count. A
+document that fails no rule stays wherever it comes from.
 """
 
 from __future__ import annotations
@@ -19,7 +21,8 @@ MIN_WORDS = 20
 MAX_REPEATED_PERCENT = 30
 MAX_SYMBOL_PERCENT = 4
 MAX_DUPLICATE_LINE_PERCENT = 40
-BAD_HOST_RATE = 0.05
+CLEAN_HOST_RATE = 0.05
+CLEAN_SHARE_OF_MEAN = 0.5
 
 
 def strongly_failed(m: Column) -> Column:
@@ -34,7 +37,7 @@ def weakly_failed(m: Column) -> Column:
 
 
 def host_rates(measured: DataFrame, host: str = "source") -> DataFrame:
-    """Failure rate of every host after shrinkage: host, documents, failures, rate.
+    """Failure rate of every host after shrinkage: host, documents, failures, rate, bad (no clean host).
 
     The prior's mean is the share of all documents that fail; its strength follows, by
     moments, from how much the hosts' rates differ beyond chance. With one host, or no
@@ -49,12 +52,13 @@ def host_rates(measured: DataFrame, host: str = "source") -> DataFrame:
     between = (total.k2 - total.n * mean**2 - (total.hosts - 1) * chance) / (total.n - total.n2 / total.n) if total.hosts > 1 else 0.0
     strength = chance / between - 1 if between > 0 else 1e6
     strength = min(max(strength, 1.0), 1e6)
-    return hosts.withColumn("rate", (k + mean * strength) / (n + strength))
+    rated = hosts.withColumn("rate", (k + mean * strength) / (n + strength))
+    return rated.withColumn("bad", F.col("rate") > max(CLEAN_HOST_RATE, CLEAN_SHARE_OF_MEAN * mean))
 
 
 def judge(measured: DataFrame, hosts: DataFrame, host: str = "source") -> DataFrame:
     """``measured`` with base_failed and kept: False for strong failures, and for weak ones at bad hosts."""
-    bad = hosts.where(F.col("rate") > BAD_HOST_RATE).select(F.col("host").alias("_bad_host"), F.lit(True).alias("_bad"))
+    bad = hosts.where("bad").select(F.col("host").alias("_bad_host"), F.lit(True).alias("_bad"))
     joined = measured.join(bad, measured[host].eqNullSafe(F.col("_bad_host")), "left")
     m = F.col("measures")
     rejected = strongly_failed(m) | (weakly_failed(m) & F.coalesce("_bad", F.lit(False)))

@@ -47,6 +47,15 @@ def test_host_rates_decide_weak_failures(spark):
     assert rates[None].failures == 2 and rates[None].rate < 1 and 0.45 < rates["messy"].rate <= 0.5
 
 
+def test_hosts_are_judged_by_the_rates_of_all(spark):
+    plain = " ".join(f"word{i}" for i in range(40))
+    pipes = " ".join(f"|w{i}|" for i in range(40))
+    cleaner = [(i, pipes if i < 14 else plain, "cleaner") for i in range(200)]
+    others = [(1000 * h + i, pipes if i < 40 else plain, f"host {h}") for h in range(1, 5) for i in range(100)]
+    kept = host_rules.acceptable_documents(documents(spark, cleaner + others)).groupBy("source").count().collect()
+    assert dict(map(tuple, kept)) == {"cleaner": 200} | {f"host {h}": 60 for h in range(1, 5)}
+
+
 def test_repeated_lines_count_by_their_share(spark):
     lines = [" ".join(f"word{i}x{j}" for j in range(50)) for i in range(400)]
     long = "\n".join(lines + lines[:300:50])
