@@ -94,13 +94,14 @@ class PieceMemory:
 
     ``encode`` maps a list of keys to a list of encodings (any value but None). At most
     ``limit`` encodings are held; the memory starts afresh beyond that, which costs time
-    but changes no result.
+    but changes no result. The encodings in ``lasting`` are known from the start and stay.
     """
 
-    def __init__(self, encode: Callable[[list[str]], list], limit: int = 1_000_000):
+    def __init__(self, encode: Callable[[list[str]], list], limit: int = 1_000_000, lasting: dict[str, object] | None = None):
         self.encode = encode
         self.limit = limit
-        self.known: dict[str, object] = {}
+        self.lasting = lasting or {}
+        self.known: dict[str, object] = dict(self.lasting)
 
     def look_up(self, documents: list[list[str]]) -> list[list]:
         get = self.known.get
@@ -112,7 +113,7 @@ class PieceMemory:
         fresh = dict(zip(ordered, self.encode(ordered)))
         found = [[fresh[k] if v is None else v for k, v in zip(keys, values)] if None in values else values for keys, values in zip(documents, found)]
         if len(self.known) + len(fresh) > self.limit:
-            self.known.clear()
+            self.known = dict(self.lasting)
         self.known.update((k, v) for k, v in fresh.items() if len(k) <= REMEMBERED_LENGTH)
         return found
 

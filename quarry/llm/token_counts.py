@@ -49,9 +49,7 @@ def _counter(tokenizer_json: str) -> tuple[PieceMemory, object]:
         found = tokenizer.encode_batch_fast([piece_text(k) for k in keys], add_special_tokens=False)
         return [len(x.ids) for x in found]
 
-    memory = PieceMemory(merge)
-    memory.known.update(whole_tokens(tokenizer))
-    return memory, cut_out_pattern(added_tokens(tokenizer_json))
+    return PieceMemory(merge, lasting=whole_tokens(tokenizer)), cut_out_pattern(added_tokens(tokenizer_json))
 
 
 def token_count(text: Column | str, tokenizer_json: str) -> Column:

@@ -32,6 +32,18 @@ def test_codec_and_counts_agree_with_the_library(spark, tokenizer_json, expected
         assert row.decoded == (TEXTS[row.doc_id] or "")
 
 
+def test_whole_tokens_outlast_the_memory(tokenizer_json):
+    memory, _ = token_counts._counter.__wrapped__(tokenizer_json)
+    merged, merge = [], memory.encode
+    memory.encode = lambda keys: merged.extend(keys) or merge(keys)
+    memory.limit = len(memory.known) + 10
+    for start in range(0, 100, 5):
+        memory.look_up([[f"qzx{i}vkj" for i in range(start, start + 5)]])
+    assert len(merged) == 100
+    assert memory.look_up([["the", "and"]]) == [[1, 1]] and len(merged) == 100
+    assert len(memory.known) <= memory.limit
+
+
 def test_token_files_give_back_single_documents(spark, scratch, tokenizer_json, expected):
     rows = list(enumerate(TEXTS)) + [(None, TEXTS[3]), (4, TEXTS[4])]
     token_files.write_token_files(documents(spark, rows), f"{scratch}/tokens", tokenizer_json, end_id=2)
