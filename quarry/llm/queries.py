@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm import bpe_codec, host_rules, line_dedup, mixing, personal_data, quality_classifier, shingle_join, token_counts, token_files, vector_join
+from quarry.llm import bpe_codec, host_rules, line_dedup, merkle_manifest, mixing, personal_data, quality_classifier, shingle_join, token_counts, token_files, vector_join
 from quarry.llm.bpe_pieces import read_tokenizer
 from quarry.sources.tables import new_location, read_table, write_version
 
@@ -98,3 +98,20 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
     ]
     digest = F.sha2(personal_data.span_list(certain), 256).alias("base_sha256")
     return found.select("doc_id", *counts, digest, personal_data.span_list(F.col("spans")).alias("spans"))
+
+
+def document_proofs(spark: SparkSession, folder: str) -> DataFrame:
+    """Prove all documents against one root, and show that the proofs catch texts whose line breaks were deleted.
+
+    Half of the texts, by the checksum of ``doc_id``, are checked in that damaged form.
+    """
+    documents = read_table(spark, folder, "documents")
+    damaged = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 2 == 0, F.lit(False))
+    text = F.when(damaged, F.replace("text", F.lit("\n"), F.lit(""))).otherwise(F.col("text"))
+    leaf, found = [merkle_manifest.leaf_digest("doc_id", "source", "lang", "n_chars", t) for t in ("text", text)]
+    leaves = write_version(documents.select("doc_id", "source", leaf.alias("leaf"), found.alias("found")), "document_digests")
+    proofs = merkle_manifest.with_proofs(leaves, group="source", order="doc_id")
+    siblings = F.sha2(merkle_manifest.sibling_digests(F.col("path")), 256)
+    folded = merkle_manifest.folded_root(F.col("found"), F.col("path"))
+    checked = proofs.select("doc_id", "leaf", "subroot", "root", siblings.alias("proof_sha256"), folded.alias("folded_root"))
+    return checked.withColumn("verified", F.col("folded_root") == F.col("root"))
