@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm import bpe_codec, host_rules, line_dedup, merkle_manifest, mixing, personal_data, quality_classifier, shingle_join, token_counts, token_files, vector_join
+from quarry.llm import bpe_codec, host_rules, lexical_search, line_dedup, merkle_manifest, mixing, personal_data, quality_classifier, shingle_join, token_counts, token_files, vector_join
 from quarry.llm.bpe_pieces import read_tokenizer
 from quarry.sources.tables import new_location, read_table, write_version
 
@@ -115,3 +115,8 @@ def document_proofs(spark: SparkSession, folder: str) -> DataFrame:
     folded = merkle_manifest.folded_root(F.col("found"), F.col("path"))
     checked = proofs.select("doc_id", "leaf", "subroot", "root", siblings.alias("proof_sha256"), folded.alias("folded_root"))
     return checked.withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that best match each benchmark item by their words, to find items that the corpus gives away."""
+    return lexical_search.best_documents(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
