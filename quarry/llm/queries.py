@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm import bpe_codec, host_rules, lexical_search, line_dedup, merkle_manifest, mixing, personal_data, quality_classifier, shingle_join, token_counts, token_files, vector_join
+from quarry.llm import bpe_codec, host_rules, lexical_search, line_dedup, main_text, merkle_manifest, mixing, personal_data, quality_classifier, shingle_join, token_counts, token_files, vector_join
 from quarry.llm.bpe_pieces import read_tokenizer
 from quarry.sources.tables import new_location, read_table, write_version
 
@@ -120,3 +120,9 @@ def document_proofs(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
     """The ten documents that best match each benchmark item by their words, to find items that the corpus gives away."""
     return lexical_search.best_documents(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page, without menus, adverts and what else its site repeats."""
+    pages = read_table(spark, folder, "pages").select("page_id", "url", "html")
+    return main_text.with_main_text(pages).withColumn("n_chars", F.char_length("text").cast("long"))
