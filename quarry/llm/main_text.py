@@ -203,7 +203,8 @@ def with_main_text(pages: DataFrame) -> DataFrame:
     read = read.select("page", "host", "read.*", F.monotonically_increasing_id().alias("row"))
     read = write_version(read, "page_blocks")
 
-    templates = template_texts(read).withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(SHARES - 1))))
+    # Stored, so that their size is known: usually they are small enough to go to the pages.
+    templates = write_version(template_texts(read), "page_templates").withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(SHARES - 1))))
     read = read.drop("tokens").withColumn("share", F.pmod(F.xxhash64("row"), F.lit(SHARES)).cast("int"))
     joined = read.join(templates, ["host", "share"], "left")
     fixed = F.coalesce("fixed", F.array().cast("array<long>"))

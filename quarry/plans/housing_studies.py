@@ -1,6 +1,6 @@
 """Studies of recorded property sales: how fair assessments are, and how prices moved.
 
-Prices of 100 dollars and less are nominal (gifts, transfers) and left out of both.
+Prices of 100 dollars and less are nominal (gifts, transfers) and left out of all.
 """
 
 from __future__ import annotations
@@ -9,10 +9,11 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from quarry.operators.quantile_summaries import merged_quantiles, summarise
 from quarry.operators.quantiles import grouped_medians
 from quarry.plans.housing import SALES
 from quarry.sources.literals import literal_rows
-from quarry.sources.tables import read_table
+from quarry.sources.tables import read_table, write_version
 
 NOMINAL_PRICE = 100
 
@@ -86,3 +87,30 @@ def price_index_rows(sales: DataFrame) -> DataFrame:
 def repeat_sales_price_index(spark: SparkSession, folder: str) -> DataFrame:
     """House price index that a changing mix of properties does not distort."""
     return price_index_rows(read_table(spark, folder, SALES))
+
+
+def monthly_price_summaries(sales: DataFrame) -> DataFrame:
+    """Summaries of the prices of each calendar month (its first day), to be stored: month, n, points."""
+    counted = sales.filter((F.col("sale_price") > NOMINAL_PRICE) & F.col("sale_date").isNotNull())
+    return summarise(counted, [F.trunc("sale_date", "month").alias("month")], F.col("sale_price"))
+
+
+def rolling_quartile_rows(summaries: DataFrame, months: int = 12) -> DataFrame:
+    """Price quartiles over the ``months`` that end with each month, from stored summaries alone.
+
+    A month may have several summaries, one from each delivery of sales, so later
+    deliveries add theirs and no sale is read twice. There is a row for every month from the
+    first with sales to the last, those without sales included.
+    """
+    ends = summaries.agg(F.min("month").alias("first"), F.max("month").alias("last")).filter("first IS NOT NULL")
+    every = ends.select(F.explode(F.expr("sequence(first, last, INTERVAL 1 MONTH)")).alias("month"))
+    reaches = F.sequence(F.lit(0), F.lit(months - 1))
+    counted_in = summaries.select("n", "points", F.explode(F.transform(reaches, lambda i: F.add_months("month", i))).alias("month"))
+    quartiles = merged_quantiles(counted_in, ["month"], {"lower_quartile": 0.25, "median_price": 0.5, "upper_quartile": 0.75}, "sales")
+    return every.join(quartiles, "month", "left").withColumn("sales", F.coalesce("sales", F.lit(0).cast("long")))
+
+
+def rolling_price_quartiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Twelve-month sale price quartiles for every month; the monthly summaries behind them are stored."""
+    summaries = write_version(monthly_price_summaries(read_table(spark, folder, SALES)), "sale_price_summaries")
+    return rolling_quartile_rows(summaries)

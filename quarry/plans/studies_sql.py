@@ -82,3 +82,13 @@ SELECT tax_district, COUNT(*) AS sales, MAX(median_ratio) AS median_ratio,
     AVG(ratio) / (SUM(total_value) / SUM(sale_price)) AS price_related_differential
 FROM levels GROUP BY tax_district
 """
+
+PEOPLE_VACCINATED_AS_OF_SQL = """
+WITH reports AS (
+    SELECT location, date, MAX(people_vaccinated) AS people_vaccinated FROM covid_vaccinations
+    WHERE people_vaccinated IS NOT NULL AND NOT isnan(people_vaccinated) GROUP BY location, date)
+SELECT d.continent, d.location, d.date, d.population, r.date AS reported_on, r.people_vaccinated,
+    r.people_vaccinated / NULLIF(d.population, 0) * 100 AS pct_people_vaccinated
+FROM (SELECT * FROM covid_deaths WHERE continent IS NOT NULL) d
+ASOF LEFT JOIN reports r ON d.location = r.location AND d.date >= r.date
+"""
