@@ -182,14 +182,18 @@ class CleanedSales:
     previews: dict[str, Callable[[], DataFrame]]
 
 
-def clean_sales(sales: DataFrame, preview: Preview | None = None) -> CleanedSales:
+def clean_sales(
+    sales: DataFrame, preview: Preview | None = None, store: Callable[[DataFrame], DataFrame] = lambda rows: rows
+) -> CleanedSales:
     """Clean the sales in order: date, address fill, address splits, vacancy recode,
     duplicate removal and column drop.
 
     Before each change, ``preview`` receives the step name and a function that
     builds a frame of the new values beside the values they replace (built only
     if called). Filling runs before the duplicate test because the filled address
-    is part of the business key, and the raw columns are dropped last.
+    is part of the business key, and the raw columns are dropped last. ``store`` receives the
+    rows with filled and split addresses and returns them, stored or not; previews and
+    later steps all start from these.
     """
     require_columns(sales, UNUSED_COLUMNS + SALE_KEY + ["unique_id", "sold_as_vacant"])
     previews: dict[str, Callable[[], DataFrame]] = {}
@@ -202,19 +206,18 @@ def clean_sales(sales: DataFrame, preview: Preview | None = None) -> CleanedSale
     show("sale_date", lambda: sales.select("unique_id", "sale_date", to_day("sale_date").alias("sale_day")))
     dated = sales.withColumn("sale_date", to_day("sale_date"))
 
-    filled = fill_addresses(dated)
+    split = store(with_owner_split(with_property_split(fill_addresses(dated))))
     show(
         "property_address",
-        lambda: filled.filter(F.col("property_address").isNotNull())
+        lambda: split.filter(F.col("property_address").isNotNull())
         .join(dated.filter(F.col("property_address").isNull()).select("unique_id"), "unique_id", "left_semi")
         .select("unique_id", "parcel_id", F.lit(None).cast("string").alias("replaced_address"), "property_address"),
     )
 
     show(
         "property_split",
-        lambda: with_property_split(filled).select("unique_id", "property_address", "property_split_address", "property_split_city"),
+        lambda: split.select("unique_id", "property_address", "property_split_address", "property_split_city"),
     )
-    split = with_owner_split(with_property_split(filled))
     show(
         "owner_split",
         lambda: split.select("unique_id", "owner_address", "owner_split_address", "owner_split_city", "owner_split_state"),
@@ -239,7 +242,7 @@ def housing_cleaning(spark: SparkSession, folder: str) -> DataFrame:
 
     A preview of every change is stored as well, before the cleaned table is written.
     """
-    cleaned = clean_sales(_sales(spark, folder), store_preview)
+    cleaned = clean_sales(_sales(spark, folder), store_preview, lambda rows: write_version(rows, "property_sales_split"))
     return write_version(cleaned.rows, "property_sales_cleaned")
 
 

@@ -26,6 +26,7 @@ from quarry.operators.running import joined_running_total, joined_steps
 from quarry.sources.literals import flat_schema
 from quarry.sources.tables import (
     insert_by_position,
+    private_name,
     publish_view,
     read_table,
     recreate_staging_table,
@@ -364,7 +365,7 @@ def coverage_by_location(spark: SparkSession, folder: str) -> DataFrame:
 def staged_coverage_rows(deaths: DataFrame, vaccinations: DataFrame) -> DataFrame:
     """Coverage through a typed staging table over all joined rows, roll-ups included.
 
-    The staging table is dropped and created with its declared types, the joined
+    The session's own staging table is dropped and created with its declared types, the joined
     rows are inserted by position (digit text converted to INT, totals to
     DECIMAL(18,0)), and the stored rows are read back with the percentage.
     """
@@ -372,8 +373,9 @@ def staged_coverage_rows(deaths: DataFrame, vaccinations: DataFrame) -> DataFram
     rows = running_vaccination_rows(deaths, vaccinations, detail_only=False).withColumn(
         "new_vaccinations", whole_number("new_vaccinations")
     )
-    recreate_staging_table(spark, STAGING_TABLE, STAGING_COLUMNS)
-    staged = insert_by_position(rows, STAGING_TABLE)
+    table = private_name(spark, STAGING_TABLE)
+    recreate_staging_table(spark, table, STAGING_COLUMNS)
+    staged = insert_by_position(rows, table)
     return staged.withColumn("pct_population_vaccinated", percent("rolling_people_vaccinated", "population"))
 
 

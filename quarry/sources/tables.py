@@ -20,6 +20,8 @@ from pyspark.sql import DataFrame, SparkSession
 log = logging.getLogger(__name__)
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+SESSION_SETTING = "quarry.session"
+"""Session setting that holds the suffix of the session's private tables."""
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -88,6 +90,15 @@ def publish_lasting_view(df: DataFrame, name: str) -> None:
     spark.sql(f"CREATE OR REPLACE VIEW `{spark.catalog.currentDatabase()}`.`{name}` AS SELECT * FROM parquet.`{path}`")
 
 
+def private_name(spark: SparkSession, name: str) -> str:
+    """``name`` with a suffix that belongs to this session, for tables that no other session may touch."""
+    suffix = spark.conf.get(SESSION_SETTING, None)
+    if suffix is None:
+        suffix = uuid.uuid4().hex[:12]
+        spark.conf.set(SESSION_SETTING, suffix)
+    return f"{name}_{suffix}"
+
+
 def recreate_staging_table(spark: SparkSession, name: str, columns_ddl: str) -> str:
     """Drop the staging table ``name`` if it exists and create it empty with declared types.
 

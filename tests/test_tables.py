@@ -8,6 +8,7 @@ from quarry.sources.tables import (
     insert_by_position,
     new_location,
     publish_view,
+    private_name,
     recreate_staging_table,
     work_root,
     write_version,
@@ -56,3 +57,12 @@ def test_views_are_replaced(spark):
     publish_view(spark.createDataFrame([(1,)], "n int"), "view_test")
     view = publish_view(spark.createDataFrame([(1,), (2,)], "n int"), "view_test")
     assert view.count() == 2 and spark.table("view_test").count() == 2
+
+
+def test_staging_tables_of_two_sessions(spark):
+    other = spark.newSession()
+    assert private_name(spark, "t") == private_name(spark, "t") != private_name(other, "t")
+    for i, session in enumerate((spark, other)):
+        recreate_staging_table(session, private_name(session, "private_test"), "a INT")
+        insert_by_position(session.createDataFrame([(i,)], "a int"), private_name(session, "private_test"))
+    assert [s.table(private_name(s, "private_test")).first().a for s in (spark, other)] == [0, 1]
