@@ -9,13 +9,17 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from quarry.functions import nan_to_null
+from quarry.operators.neighbours import nearest_rows
 from quarry.operators.quantile_summaries import merged_quantiles, summarise
 from quarry.operators.quantiles import grouped_medians
+from quarry.operators.unique_columns import unique_column_sets
 from quarry.plans.housing import SALES
 from quarry.sources.literals import literal_rows
 from quarry.sources.tables import read_table, write_version
 
 NOMINAL_PRICE = 100
+COMPARABLES = 5
 
 
 def assessment_ratio_rows(sales: DataFrame) -> DataFrame:
@@ -114,3 +118,33 @@ def rolling_price_quartiles(spark: SparkSession, folder: str) -> DataFrame:
     """Twelve-month sale price quartiles for every month; the monthly summaries behind them are stored."""
     summaries = write_version(monthly_price_summaries(read_table(spark, folder, SALES)), "sale_price_summaries")
     return rolling_quartile_rows(summaries)
+
+
+def find_sale_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Every smallest set of columns that identifies a sale without its recording number: key_columns, column_count."""
+    keys = unique_column_sets(read_table(spark, folder, SALES).drop("unique_id"))
+    rows = sorted((", ".join(sorted(key)), len(key)) for key in keys)
+    return literal_rows(spark, rows, ["key_columns", "column_count"], ["string", "int"])
+
+
+def comparable_sale_rows(sales: DataFrame, count: int = COMPARABLES) -> DataFrame:
+    """Each sale's value as the median price of the ``count`` most similar sales of other parcels: unique_id, comparables, estimated_price.
+
+    Similar sales have the same land use, and nearly the same acreage, assessed value and
+    day. Sales without these, or with a nominal price, have no estimate and support none.
+    """
+    counted = sales.filter((F.col("sale_price") > NOMINAL_PRICE) & (nan_to_null("acreage") > 0) & (nan_to_null("total_value") > 0))
+    days = F.datediff("sale_date", F.lit("1970-01-01").cast("date"))
+    axes = {"size": F.log("acreage"), "worth": F.log(F.col("total_value").cast("double")), "years": days / 365}
+    points = counted.select(
+        F.col("unique_id").alias("id"), F.col("land_use").alias("kind"), F.col("parcel_id").alias("owner"), F.col("sale_price").alias("value"), *[c.alias(a) for a, c in axes.items()]
+    )
+    found = nearest_rows(points, list(axes), count).withColumn("sorted", F.array_sort("values"))
+    middle = [F.get("sorted", F.floor((F.col("n") - i) / 2).cast("int")).cast("double") for i in (0, 1)]
+    estimate = F.when(F.col("n") > 0, (middle[0] + middle[1]) / 2)
+    return found.select(F.col("id").alias("unique_id"), F.col("n").alias("comparables"), estimate.alias("estimated_price"))
+
+
+def value_from_comparable_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """What each sold property is worth by the prices of the five most similar sales."""
+    return comparable_sale_rows(read_table(spark, folder, SALES))
