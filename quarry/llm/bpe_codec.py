@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import functools
 import json
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -19,19 +20,13 @@ import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from quarry.llm.bpe_pieces import (
-    SPLIT_PATTERN,
-    PieceMemory,
-    added_tokens,
-    byte_characters,
-    cut_out_pattern,
-    piece_keys,
-    piece_text,
-    text_groups,
-)
+from quarry.llm.bpe_pieces import SPLIT_PATTERN, PieceMemory, added_tokens, byte_characters, cut_out_pattern, encode_texts, text_groups
 
 NEVER = np.iinfo(np.int64).max
 
+WORK_CELLS = 1 << 18
+"""Symbols that are merged at once, which bounds the memory for their trees."""
+
 
 class MergeTable:
     """The merges of a byte-level BPE vocabulary, for looking up many symbol pairs at once."""
@@ -54,14 +49,14 @@ class MergeTable:
         return np.where((self.keys[at] == wanted) & (left >= 0) & (right >= 0), self.ranks[at], -1)
 
 
-def merge_words(words: list[bytes], table: MergeTable) -> list[np.ndarray]:
-    """Token ids of each word (no empty ones), merged on its own."""
+def merge_words(words: list[bytes], table: MergeTable) -> list[bytes]:
+    """Token ids of each word (no empty ones), merged on its own, as little-endian 32-bit integers."""
     lengths = np.array([len(w) for w in words])
-    results: list[np.ndarray] = [None] * len(words)
+    results: list[bytes] = [b""] * len(words)
     widths = 1 << np.maximum(1, np.ceil(np.log2(np.maximum(lengths, 2))).astype(int))
     for width in np.unique(widths):
         members = np.flatnonzero(widths == width)
-        step = max(1, (1 << 21) // int(width))
+        step = max(1, WORK_CELLS // int(width))
         for start in range(0, len(members), step):
             part = members[start : start + step]
             for i, ids in zip(part, _merge_equal_width([words[i] for i in part], int(width), table)):
@@ -69,7 +64,7 @@ def merge_words(words: list[bytes], table: MergeTable) -> list[np.ndarray]:
     return results
 
 
-def _merge_equal_width(words: list[bytes], width: int, table: MergeTable) -> list[np.ndarray]:
+def _merge_equal_width(words: list[bytes], width: int, table: MergeTable) -> list[bytes]:
     raw = np.frombuffer(b"".join(w.ljust(width, b"\0") for w in words), dtype=np.uint8).reshape(-1, width)
     lengths = np.array([len(w) for w in words])
     # One more symbol at the end, always missing, so that every position has a right neighbour.
@@ -111,44 +106,81 @@ def _merge_equal_width(words: list[bytes], width: int, table: MergeTable) -> lis
             tree[r, nodes] = np.minimum(tree[r, 2 * nodes], tree[r, 2 * nodes + 1])
         rows = rows[tree[rows, 1] != NEVER]
     kept = symbols >= 0
-    return np.split(symbols[kept].astype("<i4"), np.cumsum(kept.sum(axis=1))[:-1])
+    ids, ends = symbols[kept].astype("<u4").tobytes(), (4 * np.cumsum(kept.sum(axis=1))).tolist()
+    return [ids[a:b] for a, b in zip([0, *ends], ends)]
+
 
+#: A piece that the split pattern leaves whole: a word, number or punctuation, perhaps after a space.
+ONE_WORD = re.compile(rb" ?(?:[A-Za-z]+|[0-9]+|[!-/:-@\[-`{-~]+)")
 
-class Codec:
-    """Encodes and decodes texts by one tokenizer's vocabulary, merges and added tokens."""
+
+class Encoder:
+    """Encodes texts by one tokenizer's merges and added tokens."""
 
     def __init__(self, tokenizer_json: str):
         self.table = MergeTable(tokenizer_json)
         self.added = added_tokens(tokenizer_json)
         self.cut_out = cut_out_pattern(self.added)
         self.split = regex.compile(SPLIT_PATTERN)
-        self.memory = PieceMemory(self._encode_pieces, limit=400_000)
-        byte_of = {c: b for b, c in byte_characters().items()}
-        vocabulary = json.loads(tokenizer_json)["model"]["vocab"]
-        self.token_bytes = {i: bytes(byte_of[c] for c in token) for token, i in vocabulary.items()}
-        self.token_bytes |= {i: token.encode() for token, i in self.added.items()}
+        self.memory = PieceMemory(self._encode_pieces)
+
+    def _words(self, piece: bytes) -> list[bytes]:
+        return [piece] if ONE_WORD.fullmatch(piece) else [w.encode() for w in self.split.findall(piece.decode())]
 
-    def _encode_pieces(self, keys: list[str]) -> list[bytes]:
-        split = [[] if k[0] == "\n" else self.split.findall(piece_text(k)) for k in keys]
+    def _encode_pieces(self, pieces: list[bytes]) -> list[bytes]:
+        split = [[] if piece in self.added else self._words(piece) for piece in pieces]
         words = list({word for found in split for word in found})
-        ids = dict(zip(words, [x.tobytes() for x in merge_words([w.encode() for w in words], self.table)])) if words else {}
+        ids = dict(zip(words, merge_words(words, self.table))) if words else {}
         return [
-            np.array([self.added[k[1:]]], dtype="<i4").tobytes() if k[0] == "\n" else b"".join([ids[w] for w in found])
-            for k, found in zip(keys, split)
+            b"".join([ids[w] for w in found]) if found else np.array([self.added[piece]], dtype="<u4").tobytes()
+            for piece, found in zip(pieces, split)
         ]
 
-    def encode(self, texts: list[str | None]) -> list[bytes]:
-        """Each text's ids as little-endian 32-bit integers."""
-        return list(map(b"".join, self.memory.look_up([piece_keys(text, self.cut_out) for text in texts])))
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Token ids of all texts in a row, and where each text's ids end, after a leading 0."""
+        return encode_texts(texts, self.memory, self.cut_out)
+
 
-    def decode(self, ids: list[int]) -> str:
+class Decoder:
+    """Turns token ids back into texts."""
+
+    def __init__(self, tokenizer_json: str):
+        byte_of = {c: b for b, c in byte_characters().items()}
+        vocabulary = json.loads(tokenizer_json)["model"]["vocab"]
+        known = {i: bytes(byte_of[c] for c in token) for token, i in vocabulary.items()}
+        known |= {i: token for token, i in added_tokens(tokenizer_json).items()}
+        self.tokens = [known.get(i, b"") for i in range(max(known) + 1)]
+
+    def decode(self, ids: np.ndarray) -> str:
         """The text of the ids; bytes that are not UTF-8 become replacement characters, unknown ids nothing."""
-        return b"".join([self.token_bytes.get(i, b"") for i in ids]).decode("utf-8", "replace")
+        ids = ids[(ids >= 0) & (ids < len(self.tokens))]
+        return b"".join(map(self.tokens.__getitem__, ids.tolist())).decode("utf-8", "replace")
+
 
+@functools.lru_cache(maxsize=1)
+def encoder(tokenizer_json: str) -> Encoder:
+    return Encoder(tokenizer_json)
 
-@functools.lru_cache(maxsize=2)
-def codec(tokenizer_json: str) -> Codec:
-    return Codec(tokenizer_json)
+
+@functools.lru_cache(maxsize=1)
+def decoder(tokenizer_json: str) -> Decoder:
+    return Decoder(tokenizer_json)
+
+
+def _encoded(batch: pa.Array, own: Encoder) -> pa.Array:
+    ids, ends = [np.zeros(0, dtype="<u4")], [np.zeros(1, dtype=np.int64)]
+    for texts in text_groups(batch):
+        some, at = own.encode(texts)
+        ids.append(some)
+        ends.append(at[1:] + ends[-1][-1])
+    return pa.ListArray.from_arrays(pa.array(np.concatenate(ends).astype(np.int32)), pa.array(np.concatenate(ids).view("<i4")))
+
+
+def _decoded(batch: pa.Array, own: Decoder) -> pa.Array:
+    rows = batch.fill_null([])
+    ends = np.concatenate([[0], np.cumsum(rows.value_lengths().to_numpy())])
+    values = rows.flatten().fill_null(-1).to_numpy()
+    return pa.array([own.decode(values[a:b]) for a, b in zip(ends, ends[1:])], pa.string())
 
 
 def encode(text: Column | str, tokenizer_json: str) -> Column:
@@ -160,11 +192,8 @@ def encode(text: Column | str, tokenizer_json: str) -> Column:
 
     @F.arrow_udf("array<int>")
     def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        own = codec(tokenizer_json)
         for batch in batches:
-            ids = [x for texts in text_groups(batch) for x in own.encode(texts)]
-            ends = np.cumsum([0, *(len(x) // 4 for x in ids)], dtype=np.int32)
-            yield pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(ids), dtype="<i4")))
+            yield _encoded(batch, encoder(tokenizer_json))
 
     return encoded(text)
 
@@ -174,8 +203,22 @@ def decode(ids: Column | str, tokenizer_json: str) -> Column:
 
     @F.arrow_udf("string")
     def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        own = codec(tokenizer_json)
         for batch in batches:
-            yield pa.array([own.decode(row.as_py() or []) for row in batch], pa.string())
+            yield _decoded(batch, decoder(tokenizer_json))
 
     return decoded(ids)
+
+
+def encode_and_decode(text: Column | str, tokenizer_json: str) -> Column:
+    """What ``encode`` and then ``decode`` give, as a struct of ids and text.
+
+    Both run in one Python process. Apart, each task would keep two at once.
+    """
+
+    @F.arrow_udf("struct<ids: array<int>, text: string>")
+    def both(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            ids = _encoded(batch, encoder(tokenizer_json))
+            yield pa.StructArray.from_arrays([ids, _decoded(ids, decoder(tokenizer_json))], names=["ids", "text"])
+
+    return both(text)

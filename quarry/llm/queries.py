@@ -39,9 +39,8 @@ def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Encode and decode every document; digests of the ids and of the decoded text."""
-    tokenizer = read_tokenizer(BYTE_BPE)
-    encoded = read_table(spark, folder, "documents").select("doc_id", bpe_codec.encode("text", tokenizer).alias("ids"))
-    decoded = encoded.withColumn("decoded", bpe_codec.decode("ids", tokenizer))
+    both = bpe_codec.encode_and_decode("text", read_tokenizer(BYTE_BPE))
+    decoded = read_table(spark, folder, "documents").select("doc_id", both.alias("both")).select("doc_id", "both.ids", F.col("both.text").alias("decoded"))
     return decoded.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),

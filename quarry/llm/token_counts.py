@@ -11,42 +11,33 @@ from __future__ import annotations
 import functools
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from quarry.llm.bpe_pieces import PieceMemory, cut_out_pattern, added_tokens, piece_keys, piece_text, text_groups
+from quarry.llm.bpe_pieces import PieceMemory, added_tokens, cut, cut_out_pattern, library_tokenizer, text_groups
 
 
-def whole_tokens(tokenizer: Tokenizer) -> dict[str, int]:
-    """Piece keys of the vocabulary's entries that encode alone as exactly one token, each with the count 1.
+def whole_tokens(tokenizer: Tokenizer) -> dict[bytes, int]:
+    """The vocabulary's entries, in UTF-8, that encode alone as exactly one token, each with the count 1.
 
     An entry may be cut by the split pattern, or unreachable by the merges; such
-    entries are left out. Entries that start with a space stand for a word after a
-    space, the others for a text's first word.
+    entries are left out, and so are parts of characters.
     """
     ids = range(tokenizer.get_vocab_size(with_added_tokens=False))
     texts = [tokenizer.decode([i], skip_special_tokens=False) for i in ids]
-    keys = {}
-    for text, encoding in zip(texts, tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
-        if len(encoding.ids) == 1:
-            pieces = piece_keys(text, None)
-            if len(pieces) == 1:
-                keys[pieces[0]] = 1
-            elif len(pieces) == 2 and pieces[0] == " ":
-                keys[pieces[1]] = 1
-    return keys
-
-
-@functools.lru_cache(maxsize=2)
+    encoded = tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+    return {text.encode(): 1 for i, text, encoding in zip(ids, texts, encoded) if encoding.ids == [i]}
+
+
+@functools.lru_cache(maxsize=1)
 def _counter(tokenizer_json: str) -> tuple[PieceMemory, object]:
-    tokenizer = Tokenizer.from_str(tokenizer_json)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
+    tokenizer = library_tokenizer(tokenizer_json)
 
-    def merge(keys: list[str]) -> list[int]:
-        found = tokenizer.encode_batch_fast([piece_text(k) for k in keys], add_special_tokens=False)
+    def merge(pieces: list[bytes]) -> list[int]:
+        found = tokenizer.encode_batch_fast([piece.decode() for piece in pieces], add_special_tokens=False)
         return [len(x.ids) for x in found]
 
     return PieceMemory(merge, lasting=whole_tokens(tokenizer)), cut_out_pattern(added_tokens(tokenizer_json))
@@ -63,9 +54,12 @@ def token_count(text: Column | str, tokenizer_json: str) -> Column:
     def count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         memory, cut_out = _counter(tokenizer_json)
         for batch in batches:
-            counts: list[int] = []
+            counts = [np.zeros(0, dtype=np.int64)]
             for texts in text_groups(batch):
-                counts += map(sum, memory.look_up([piece_keys(text, cut_out) for text in texts]))
-            yield pa.array(counts, pa.int64())
+                pieces = cut(texts, cut_out)
+                of_piece = np.array(memory.look_up(pieces.different), dtype=np.int64)
+                totals = np.concatenate([[0], np.cumsum(of_piece[pieces.order])])
+                counts.append(np.diff(totals[pieces.ends]))
+            yield pa.array(np.concatenate(counts), pa.int64())
 
     return count(text)

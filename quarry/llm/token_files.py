@@ -17,6 +17,7 @@ from __future__ import annotations
 import functools
 import struct
 import uuid
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -27,9 +28,8 @@ from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
-from quarry.llm.bpe_pieces import PieceMemory, added_tokens, cut_out_pattern, piece_keys, piece_text, text_groups
+from quarry.llm.bpe_pieces import PieceMemory, added_tokens, cut_out_pattern, encode_texts, library_tokenizer, text_groups
 
 SKIPPABLE_DOCUMENTS = 0x184D2A50
 SKIPPABLE_SEEK_TABLE = 0x184D2A5E
@@ -40,26 +40,13 @@ NO_ID = np.iinfo(np.int64).min
 """Stands for a NULL ``doc_id`` in a file."""
 
 
-@functools.lru_cache(maxsize=2)
+@functools.lru_cache(maxsize=1)
 def _encoder(tokenizer_json: str) -> tuple[PieceMemory, object]:
-    tokenizer = Tokenizer.from_str(tokenizer_json)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    starts_with_space = np.zeros(tokenizer.get_vocab_size() + 1, dtype=bool)
-    for token, i in tokenizer.get_vocab(with_added_tokens=False).items():
-        starts_with_space[i] = token.startswith("Ġ")
-
-    def encode(keys: list[str]) -> list[bytes]:
-        # Words after a space are encoded as one text: each starts at a token with a space.
-        words = [k for k in keys if k and k[0] != "\n" and " " not in k]
-        joined = tokenizer.encode_batch_fast(["".join([" " + w for w in words])], add_special_tokens=False)
-        ids = np.array(joined[0].ids, dtype="<u4")
-        raw, starts = ids.tobytes(), (np.flatnonzero(starts_with_space[ids]) * 4).tolist()
-        encoded = {w: raw[a:b] for w, a, b in zip(words, starts, [*starts[1:], len(raw)])}
-        others = [k for k in keys if k not in encoded]
-        for key, found in zip(others, tokenizer.encode_batch_fast([piece_text(k) for k in others], add_special_tokens=False)):
-            encoded[key] = np.array(found.ids, dtype="<u4").tobytes()
-        return [encoded[k] for k in keys]
+    tokenizer = library_tokenizer(tokenizer_json)
+
+    def encode(pieces: list[bytes]) -> list[bytes]:
+        found = tokenizer.encode_batch_fast([piece.decode() for piece in pieces], add_special_tokens=False)
+        return [array("I", x.ids).tobytes() for x in found]
 
     return PieceMemory(encode), cut_out_pattern(added_tokens(tokenizer_json))
 
@@ -134,8 +121,9 @@ def write_token_files(documents: DataFrame, folder: str, tokenizer_json: str, en
             for batch in batches:
                 doc_ids = iter(batch.column("doc_id").to_pylist())
                 for texts in text_groups(batch.column("text")):
-                    for ids in memory.look_up([piece_keys(text, cut_out) for text in texts]):
-                        yield next(doc_ids), b"".join(ids) + end
+                    ids, ends = encode_texts(texts, memory, cut_out)
+                    for start, stop in zip(ends, ends[1:]):
+                        yield next(doc_ids), ids[start:stop].tobytes() + end
 
         rows = encoded()
         if (first := next(rows, None)) is not None:
