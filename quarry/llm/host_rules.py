@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarry.llm.document_measures import measures
+from quarry.sources.tables import write_version
 
 MIN_WORDS = 20
 MAX_REPEATED_PERCENT = 30
@@ -71,8 +72,16 @@ def with_measures(documents: DataFrame) -> DataFrame:
 
 
 def acceptable_documents(documents: DataFrame) -> DataFrame:
-    """The documents that the rules and the failure rates of their hosts let pass, with their own columns."""
-    measured = documents.select("*", measures("text").alias("_measures"))
-    hosts = host_rates(measured.select("source", F.col("_measures").alias("measures")))
-    judged = judge(measured.select(F.struct(*documents.columns).alias("document"), "source", F.col("_measures").alias("measures")), hosts)
-    return judged.where("kept").select("document.*")
+    """The documents that the rules and the failure rates of their hosts let pass, with their own columns.
+
+    Texts are measured once; the documents without a strong failure are stored with their
+    measures, and only those with a weak failure are joined with their hosts. Repeated
+    rows are judged, and kept, each on its own.
+    """
+    document, m = F.struct(*documents.columns), F.col("measures")
+    measured = documents.select(document.alias("document"), "source", measures("text").alias("measures"))
+    measured = write_version(measured.withColumn("document", F.when(~strongly_failed(m), F.col("document"))), "measured_documents")
+    clean = host_rates(measured).where("NOT bad").select("host")
+    weak = measured.where(~strongly_failed(m) & weakly_failed(m))
+    excused = weak.join(clean, weak["source"].eqNullSafe(clean["host"]), "left_semi")
+    return measured.where(~strongly_failed(m) & ~weakly_failed(m)).union(excused).select("document.*")
