@@ -1,12 +1,14 @@
-"""Finding personal data in texts: e-mail and IP addresses, card and phone numbers.
+"""Finding personal data in texts: e-mail and IP addresses, card and phone numbers, and secrets such as access tokens.
 
 Spans that meet a kind's full definition count always. Others only look like one: a card
-number with a wrong check digit, a phone number without its country. For these, several
-labelers vote on every candidate of the corpus: the definition, a gazetteer of known
-endings and prefixes, the words before it, and its shape. Expectation-maximisation over
-the counts of all vote patterns estimates how reliable each labeler is, without labelled
-data. The resulting probabilities train the final span classifier, a weight for each vote
-and each neighbouring character. Everything runs in Spark's own expressions.
+number with a wrong check digit, a phone number without its country. Secrets have no
+definition; any long value after a name and a sign may be one. For all these, several
+labelers vote on every candidate of the corpus: the definition (for secrets, a mix of letters
+and digits), a gazetteer of known endings and prefixes, the words before it, and its shape.
+Expectation-maximisation over the counts of each kind's vote patterns estimates how reliable
+each labeler is for that kind, without labelled data. The resulting probabilities train the
+final span classifier, a weight for each vote and each neighbouring character. Everything
+runs in Spark's own expressions.
 """
 
 from __future__ import annotations
@@ -18,7 +20,7 @@ from pyspark.sql import functions as F
 
 from quarry.sources.tables import write_version
 
-KINDS = ("email", "ip", "card", "phone")
+KINDS = ("email", "ip", "card", "phone", "secret")
 
 # Repeats are possessive (``++``) and start at the edge of a run, which changes no match
 # and keeps the time on long runs of letters or digits in proportion to their length.
@@ -28,6 +30,8 @@ IP = r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++"
 CARD = r"[0-9](?:[ -]?[0-9])++"
 PHONE = r"\+[0-9][ ().0-9-]+[0-9]"
 LOCAL_PHONE = r"(?<![0-9+])\(?[0-9]{3}\)?[ .-][0-9]{3}[.-][0-9]{4}(?![0-9])"
+SECRET = r"(?<=[=:][ \t]{0,3}[\"']?)(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}+"
+MAY_HOLD_SECRET = r"[=:][ \t]{0,3}[\"']?[A-Za-z0-9+/_-]{16}"
 
 _BYTE = r"0*+(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2}|)"
 IP_IN_RANGE = rf"^(?:{_BYTE}\.){{3}}{_BYTE}$"
@@ -37,14 +41,16 @@ GAZETTEER = {
     "ip": r"^(?:10|127|172|192)\.",
     "card": r"^(?:4|5[1-5]|2[2-7]|3[47]|6011|65)",
     "phone": r"^\(?(?:\+1|\+33|\+34|\+44|\+49|800|888)",
+    "secret": r"^(?:(?:sk|pk|rk)[-_]|gh[pousr]_|glpat-|xox[a-z]-|AKIA|AIza|eyJ|(?i:[0-9a-f]{32,}+)$)",
 }
-"""Known endings and beginnings: common domains, private networks, card issuers, country and toll-free codes."""
+"""Known endings and beginnings: common domains, private networks, card issuers, country and toll-free codes, issuers of tokens and plain hexadecimal keys."""
 
 CONTEXT = {
     "email": r"(?i)\b(?:e-?mail|contact|write to|correo)\W*$",
     "ip": r"(?i)\b(?:ip|host|server|address)\W*$",
     "card": r"(?i)\b(?:card|visa|mastercard|credit|karte|tarjeta|carte)\W*$",
     "phone": r"(?i)\b(?:tel|phone|call|fax|mobile|telefon|téléphone|teléfono)\W*$",
+    "secret": r"(?i)(?:token|secret|passw(?:or)?d|pwd|credential|auth|api.?key|access.?key|private.?key)[\w-]*[\"']?\s*[=:]\s*[\"']?$",
 }
 """Words that announce personal data."""
 
@@ -53,10 +59,14 @@ SHAPE = {
     "ip": r"^(?:(?:0|[1-9][0-9]*)(?:\.|$)){4}$",
     "card": r"^(?:[0-9]{15,16}|[0-9]{4}([ -])[0-9]{4}\1[0-9]{4}\1[0-9]{4})$",
     "phone": r"[ ().-].*[ .-]",
+    "secret": r"^[A-Za-z0-9]{20,}$",
 }
 """The ways in which people usually write each kind."""
 
 LABELERS = ("definition", "gazetteer", "context", "shape")
+TRUSTED_AT_FIRST = {"secret": "context"}
+"""The labeler that the estimates start from: the definition, but for kinds without one."""
+
 ROUNDS = 8
 
 
@@ -107,6 +117,8 @@ def _fits(kind: str, value: Column) -> Column:
     length = F.char_length(_digits(value))
     if kind == "ip":
         return value.rlike(IP_IN_RANGE)
+    if kind == "secret":
+        return value.rlike("[0-9]") & value.rlike("[A-Za-z]")
     if kind == "card":
         return length.between(13, 19) & _check_digit_fits(_digits(value))
     return length.between(9, 15) if kind == "phone" else F.lit(True)
@@ -118,17 +130,17 @@ def _voted(kind: str, spans: Column, meets_definition: bool | None = None) -> Co
     def judge(span: Column) -> Column:
         definition = _fits(kind, span["value"]) if meets_definition is None else F.lit(meets_definition)
         votes = [definition, span["value"].rlike(GAZETTEER[kind]), span["before"].rlike(CONTEXT[kind]), span["value"].rlike(SHAPE[kind])]
-        features = [F.concat(F.lit(f"{name} "), v.cast("string")) for name, v in zip(LABELERS, votes)]
+        features = [F.concat(F.lit(f"{kind} {name} "), v.cast("string")) for name, v in zip(LABELERS, votes)]
         for name, c in (("before", F.substring(span["before"], -1, 1)), ("after", span["after"])):
             sort = F.when(c == "", "edge").when(c.rlike(r"\s"), "white").when(c.rlike(r"[\p{L}\p{N}]"), "word").otherwise("mark")
-            features.append(F.concat(F.lit(f"{name} "), sort))
+            features.append(F.concat(F.lit(f"{kind} {name} "), sort))
         return F.struct(
             F.lit(KINDS.index(kind)).alias("kind"),
             span["start"].alias("start"),
             span["end"].alias("end"),
-            definition.alias("certain"),
+            (F.lit(False) if kind == "secret" else definition).alias("certain"),
             F.array(*[v.cast("int") for v in votes]).alias("votes"),
-            F.array(*features).alias("features"),
+            F.array(F.lit(kind), *features).alias("features"),
         )
 
     return F.transform(spans, judge)
@@ -144,6 +156,7 @@ def candidates(documents: DataFrame) -> DataFrame:
         F.filter(_matches(text, CARD), lambda s: F.char_length(_digits(s["value"])).between(13, 19)).alias("card"),
         _matches(text, PHONE).alias("phone"),
         _matches(text, LOCAL_PHONE).alias("local_phone"),
+        _matches(F.when(text.rlike(MAY_HOLD_SECRET), text).otherwise(""), SECRET).alias("secret"),
     )
     # A local number inside another candidate is no candidate of its own.
     others = F.concat("email", "ip", "card", "phone")
@@ -152,44 +165,62 @@ def candidates(documents: DataFrame) -> DataFrame:
     return write_version(spans.select("doc_id", F.concat(*found).alias("spans")), "personal_data_candidates")
 
 
-def labeler_weights(found: DataFrame) -> tuple[float, list[tuple[float, float]]]:
-    """Estimate the labelers by expectation-maximisation over all candidates.
+Weights = tuple[float, list[tuple[float, float]]]
+"""The log-odds of personal data before any vote, and for each labeler what its No and its Yes add."""
+
+
+def _odds(weights: dict[int, Weights]) -> Column:
+    """Log-odds of a span with ``kind`` and ``votes``."""
+    odds = F.lit(0.0)
+    for kind, (base, labelers) in weights.items():
+        of_kind = F.lit(base)
+        for i, (no, yes) in enumerate(labelers):
+            of_kind = of_kind + F.when(F.col("votes")[i] == 1, yes).otherwise(no)
+        odds = F.when(F.col("kind") == kind, of_kind).otherwise(odds)
+    return odds
+
+
+def labeler_weights(found: DataFrame) -> dict[int, Weights]:
+    """Estimate the labelers of each kind by expectation-maximisation over all candidates.
 
-    Returns the log-odds of personal data before any vote, and for each labeler what its
-    No and its Yes add. Starts from trust in the definition. Each round is one
-    aggregation over the counts of the vote patterns, 2^4 rows at most.
+    Each round is one aggregation over the counts of the vote patterns, 2^4 rows at most for
+    each kind.
     """
-    patterns = found.select(F.explode("spans.votes").alias("votes")).groupBy("votes").agg(F.count("*").alias("n"))
-    patterns = write_version(patterns, "personal_data_votes").coalesce(1)
-    base, weights = 0.0, [(-2.0, 2.0)] + [(0.0, 0.5)] * (len(LABELERS) - 1)
+    spans = found.select(F.explode("spans").alias("span")).select("span.kind", "span.votes")
+    patterns = write_version(spans.groupBy("kind", "votes").agg(F.count("*").alias("n")), "personal_data_votes").coalesce(1)
+    trusted = [LABELERS.index(TRUSTED_AT_FIRST.get(kind, "definition")) for kind in KINDS]
+    weights = {k: (0.0, [(-2.0, 2.0) if i == first else (0.0, 0.5) for i in range(len(LABELERS))]) for k, first in enumerate(trusted)}
     for _ in range(ROUNDS):
-        odds = F.lit(base)
-        for i, (no, yes) in enumerate(weights):
-            odds = odds + F.when(F.col("votes")[i] == 1, yes).otherwise(no)
-        real = F.col("n") / (1 + F.exp(-odds))
+        real = F.col("n") / (1 + F.exp(-_odds(weights)))
         sums = [F.sum(real), F.sum(F.col("n") - real)]
         for i in range(len(LABELERS)):
             sums += [F.sum(real * F.col("votes")[i]), F.sum((F.col("n") - real) * F.col("votes")[i])]
-        yes_real, yes_other, *said = [x or 0.0 for x in patterns.select(*sums).first()]
-        base, weights = log((yes_real + 1) / (yes_other + 1)), []
-        for real_yes, other_yes in zip(said[::2], said[1::2]):
-            p, q = (real_yes + 1) / (yes_real + 2), (other_yes + 1) / (yes_other + 2)
-            weights.append((log((1 - p) / (1 - q)), log(p / q)))
-    return base, weights
+        for kind, yes_real, yes_other, *said in patterns.groupBy("kind").agg(*sums).collect():  # a row for each kind
+            labelers = []
+            for real_yes, other_yes in zip(said[::2], said[1::2]):
+                p, q = (real_yes + 1) / (yes_real + 2), (other_yes + 1) / (yes_other + 2)
+                labelers.append((log((1 - p) / (1 - q)), log(p / q)))
+            weights[kind] = (log((yes_real + 1) / (yes_other + 1)), labelers)
+    return weights
 
 
 def span_classifier(found: DataFrame) -> dict[str, float]:
-    """Weights of the features of a span, trained on the labelers' joint opinion; '' has the weight of none."""
-    base, weights = labeler_weights(found)
+    """Weights of the features of a span, trained on the labelers' joint opinion.
+
+    A kind is a feature of its own, with the log-odds of its spans; the others add to it.
+    """
     spans = found.select(F.explode("spans").alias("span")).select("span.*")
-    odds = F.lit(base)
-    for i, (no, yes) in enumerate(weights):
-        odds = odds + F.when(F.col("votes")[i] == 1, yes).otherwise(no)
-    features = F.explode(F.concat("features", F.array(F.lit("")))).alias("feature")
-    rows = spans.select((1 / (1 + F.exp(-odds))).alias("real"), features).groupBy("feature").agg(F.sum("real"), F.sum(1 - F.col("real"))).collect()
-    sums = {feature: (real + 1, other + 1) for feature, real, other in rows}  # 16 features at most
-    real, other = sums.pop("", (1.0, 1.0))
-    return {"": log(real / other)} | {f: log(a / (real + 1)) - log(b / (other + 1)) for f, (a, b) in sums.items()}
+    real = 1 / (1 + F.exp(-_odds(labeler_weights(found))))
+    rows = spans.select(real.alias("real"), F.explode("features").alias("feature")).groupBy("feature").agg(F.sum("real"), F.sum(1 - F.col("real"))).collect()
+    sums = {feature: (real + 1, other + 1) for feature, real, other in rows}  # 17 features at most for each kind
+
+    def weight(feature: str) -> float:
+        kind, (real, other) = feature.partition(" ")[0], sums[feature]
+        if feature == kind:
+            return log(real / other)
+        return log(real / (sums[kind][0] + 1)) - log(other / (sums[kind][1] + 1))
+
+    return {feature: weight(feature) for feature in sums}
 
 
 def find_personal_data(documents: DataFrame, min_probability: float = 0.9) -> DataFrame:
@@ -201,14 +232,13 @@ def find_personal_data(documents: DataFrame, min_probability: float = 0.9) -> Da
     is a row for each input row.
     """
     found = candidates(documents)
-    weights = span_classifier(found)
-    none = weights.pop("")
-    table = F.create_map(*[F.lit(x) for pair in (weights or {"none": 0.0}).items() for x in pair])
+    weights = span_classifier(found) or {"none": 0.0}
+    table = F.create_map(*[F.lit(x) for pair in weights.items() for x in pair])
     least = log(min_probability / (1 - min_probability))
 
     def kept(span: Column) -> Column:
         worth = F.transform(span["features"], lambda f: F.coalesce(F.try_element_at(table, f), F.lit(0.0)))
-        return span["certain"] | (F.aggregate(worth, F.lit(none), lambda total, w: total + w) >= least)
+        return span["certain"] | (F.aggregate(worth, F.lit(0.0), lambda total, w: total + w) >= least)
 
     spans = F.transform(F.filter("spans", kept), lambda s: F.struct(s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end"), s["certain"].alias("certain")))
     return found.select("doc_id", F.array_sort(spans).alias("spans"))

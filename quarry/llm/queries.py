@@ -87,16 +87,18 @@ def near_vectors(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
-    """Find personal data in all documents; counts and digest of the certain spans, and a list of all."""
+    """Find personal data in all documents; counts and digest of the certain spans, a list of all, and the number of secrets."""
     found = personal_data.find_personal_data(read_table(spark, folder, "documents"))
     certain = F.filter("spans", lambda s: s["certain"])
     kinds = F.transform(certain, lambda s: s["kind"])
     counts = [
         (F.size(kinds) - F.size(F.array_remove(kinds, i))).cast("long").alias(f"n_{kind}")
         for i, kind in enumerate(personal_data.KINDS)
+        if kind != "secret"
     ]
     digest = F.sha2(personal_data.span_list(certain), 256).alias("base_sha256")
-    return found.select("doc_id", *counts, digest, personal_data.span_list(F.col("spans")).alias("spans"))
+    secrets = F.size(F.filter("spans", lambda s: s["kind"] == personal_data.KINDS.index("secret"))).cast("long")
+    return found.select("doc_id", *counts, digest, personal_data.span_list(F.col("spans")).alias("spans"), secrets.alias("n_secret"))
 
 
 def document_proofs(spark: SparkSession, folder: str) -> DataFrame:

@@ -65,5 +65,18 @@ def test_labelers_add_likely_spans_only(spark):
     assert sum(not s.certain for i in range(301, 401) for s in got[i]) == 0
 
 
+def test_secrets_are_told_from_harmless_values(spark):
+    rng = random.Random(9)
+    digits = lambda n: "".join(rng.choice("0123456789abcdef") for _ in range(n))
+    secrets = [f'some words {rng.choice(["token", "api_key", "Password"])} = "{digits(40)}" and more' for _ in range(60)]
+    harmless = [f'{rng.choice(["commit", "color", "checksum"])} = "{digits(40)}" and more' for _ in range(60)]
+    harmless += ["see http://site.example/a-long-path-with-words", "title: internationalization", "token = short", 'x = "']
+    texts = secrets + harmless
+    got = {r.doc_id: r.spans for r in personal_data.find_personal_data(documents(spark, list(enumerate(texts)))).collect()}
+    for i, text in enumerate(texts):
+        found = [text[s.start : s.end] for s in got[i] if s.kind == personal_data.KINDS.index("secret")]
+        assert found == (re.findall(r'"(\w+)"', text) if i < len(secrets) else []), text
+
+
 def test_empty_table(spark):
     assert personal_data.find_personal_data(documents(spark, {})).collect() == []
