@@ -40,9 +40,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents with their token ids, and the text as decoded from these."""
-    tokenizer = read_tokenizer(TOKENIZER)
-    encoded = docs.select("doc_id", "lang", "source", bpe_codec.encode("text", tokenizer).alias("ids"))
-    return encoded.withColumn("text", bpe_codec.decode("ids", tokenizer))
+    both = bpe_codec.encode_and_decode("text", read_tokenizer(TOKENIZER))
+    return docs.select("doc_id", "lang", "source", both.alias("both")).select("doc_id", "lang", "source", "both.ids", "both.text")
 
 
 STAGES = [
