@@ -12,7 +12,8 @@ from min-hashes, cut into bands: two documents with equal min-hashes in any band
 The bands are chosen so that of links at the least similarity, one in a billion meets
 nowhere. In the
 first pass each document goes to one group, which joins up most copies; the second
-examines every group whose documents are not joined yet.
+examines every group whose documents are not joined yet, and there only documents of
+different components, so that a large group of copies costs no more than its size.
 """
 
 from __future__ import annotations
@@ -131,16 +132,17 @@ class SignatureTree:
         return (100 + percent) * common >= percent * (int(self.low[node]) + int(other.low[at]))
 
 
-def linked_pairs(sets: list[np.ndarray], group: np.ndarray, percent: int) -> list[tuple[int, int]]:
+def linked_pairs(sets: list[np.ndarray], group: np.ndarray, component: np.ndarray, percent: int) -> list[tuple[int, int]]:
     """Links that join up all sets with an intersection of at least ``percent`` % of the union.
 
     ``group`` is 0 or 1 for each set. If both occur, only links between the two groups are
-    sought, else links within the one. A link between sets that are joined already is left out.
+    sought, else links within the one. A link between sets that are joined already, to
+    begin with those of the same ``component``, is left out.
     """
     order = np.argsort([len(s) for s in sets], kind="stable")
     bits = min(1 << 15, max(256, 1 << int(4 * np.median([len(s) for s in sets])).bit_length()))
     trees = [SignatureTree(sets, order[group[order] == g], bits) for g in np.unique(group)]
-    joined = np.arange(len(sets))
+    joined = np.unique(component, return_inverse=True)[1]
     found = []
     pending = [(1, 1)]
     first, second = trees[0], trees[-1]
@@ -165,17 +167,44 @@ def linked_pairs(sets: list[np.ndarray], group: np.ndarray, percent: int) -> lis
 
 
 def _links(groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Links within every group of ``groups`` (g1, g2, g3, part, row): a, b."""
+    """Links within every group of ``groups`` (g1, g2, g3, part, row, component): a, b."""
 
     def compare(table: pa.Table) -> pa.Table:
         rows = table.column("row").to_pylist()
         found = [np.frombuffer(s.as_py(), dtype="<u8") for s in table.column("shingles")]
-        pairs = linked_pairs(found, table.column("part").to_numpy(), percent)
+        pairs = linked_pairs(found, table.column("part").to_numpy(), table.column("component").to_numpy(), percent)
         return pa.table({name: pa.array([rows[pair[i]] for pair in pairs], pa.int64()) for i, name in enumerate("ab")})
 
     return groups.join(sets, "row").groupBy("g1", "g2", "g3").applyInArrow(compare, "a long, b long")
 
 
+def open_groups(members: DataFrame, joined: DataFrame) -> DataFrame:
+    """Groups in which all documents of different components meet: g1, g2, g3, part, row, component.
+
+    ``members`` (key, row) holds what to compare, ``joined`` (node, component_id) what is
+    joined already. Keys with a single component need no group. A component too large for
+    one tree is cut into tiles of its own, which meet the key's other tiles but not each
+    other; the smaller components share tiles, and every two of these meet.
+    """
+    named = members.join(joined, members["row"] == joined["node"], "left")
+    named = named.select("key", "row", F.coalesce("component_id", "row").alias("component"))
+    still_open = named.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    named = write_version(named.join(still_open.select("key"), "key"), "open_shingle_groups")
+
+    sizes = named.groupBy("key", "component").agg(F.count("*").alias("n"))
+    sizes = sizes.withColumn("owner", F.when(F.col("n") > TREE_DOCUMENTS, F.col("component")).otherwise(-1))
+    owners = sizes.groupBy("key", "owner").agg(F.ceil(F.sum("n") / TREE_DOCUMENTS).alias("tiles"))
+    tiles = owners.select("key", F.explode(F.transform(F.sequence(F.lit(0), F.col("tiles") - 1), lambda i: F.struct(F.col("owner"), i.alias("tile")))).alias("at"))
+    pairs = tiles.withColumnRenamed("at", "g2").join(tiles.withColumnRenamed("at", "g3"), "key")
+    pairs = pairs.where("g2 <= g3 AND (g2.owner = -1 OR g2.owner <> g3.owner)")
+    sides = F.explode(F.array_distinct(F.array("g2", "g3"))).alias("at")
+    meetings = pairs.select("key", "g2", "g3", sides).withColumn("part", F.when(F.col("at") == F.col("g2"), 0).otherwise(1))
+
+    placed = named.join(sizes.select("key", "component", "owner"), ["key", "component"]).join(owners, ["key", "owner"])
+    placed = placed.withColumn("at", F.struct("owner", F.pmod(F.xxhash64("row"), "tiles").alias("tile")))
+    return placed.join(meetings, ["key", "at"]).select(F.col("key").alias("g1"), "g2", "g3", "part", "row", "component")
+
+
 def similar_documents(documents: DataFrame, length: int = 5, percent: int = 80) -> DataFrame:
     """Group documents linked by similar shingle sets: doc_id, n_shingles, component_id.
 
@@ -212,25 +241,13 @@ def similar_documents(documents: DataFrame, length: int = 5, percent: int = 80)
     sizes = homes.groupBy("g1").agg(F.ceil(F.count("*") / TREE_DOCUMENTS).alias("parts"))
     homes = homes.join(sizes, "g1").withColumn("g2", F.pmod(F.xxhash64("row"), "parts"))
     leaders = sizes.select(F.col("g1").alias("row"), "g1", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("g2"))
-    groups = homes.select("row", "g1", "g2").union(leaders).withColumns({"g3": F.lit(0), "part": F.lit(0)})
+    groups = homes.select("row", "g1", "g2").union(leaders).withColumns({"g3": F.lit(0), "part": F.lit(0), "component": F.col("row")})
     links = write_version(_links(groups, sets, percent), "shingle_links")
     joined = connected_components(links)
 
-    # Second pass: groups that still hold unjoined documents, in parts; every two parts meet.
-    named = members.join(joined, members["row"] == joined["node"], "left")
-    named = named.select("key", "row", F.coalesce("component_id", "row").alias("name"))
-    still_open = named.groupBy("key").agg(F.min("name").alias("low"), F.max("name").alias("high"), F.count("*").alias("n")).where("low < high")
-    still_open = still_open.select("key", F.ceil(F.col("n") / TREE_DOCUMENTS).alias("parts"))
-    own = F.pmod(F.xxhash64("row"), "parts")
-    parts = named.join(still_open, "key").withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-    groups = parts.select(
-        "row",
-        F.col("key").alias("g1"),
-        F.least("own", "other").alias("g2"),
-        F.greatest("own", "other").alias("g3"),
-        F.when(F.col("own") > F.col("other"), 1).otherwise(0).alias("part"),
-    )
-    joined = connected_components(links.union(_links(groups, sets, percent)))
+    # Second pass: groups that still hold documents of different components.
+    links = links.union(_links(open_groups(members, joined), sets, percent))
+    joined = connected_components(links)
 
     label = F.coalesce("component_id", "row").alias("label")
     labelled = equal.join(joined, equal["row"] == joined["node"], "left").select("f1", "f2", "smallest", label)
