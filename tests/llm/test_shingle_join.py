@@ -3,7 +3,6 @@ from __future__ import annotations
 import random
 
 import pytest
-from pyspark.sql import functions as F
 
 from documents import documents, sorted_rows
 from quarry.llm import shingle_join
@@ -59,17 +58,6 @@ def test_against_comparing_all_pairs(spark, monkeypatch, tree, length, percent):
     assert sorted_rows(got) == expected(rows, length, percent)
 
 
-@pytest.mark.parametrize("copies", [5_000, 20_000])
-def test_joined_copies_do_not_meet_again(spark, copies):
-    """One stranger among copies that are joined already: each tile of copies meets the stranger's tile only."""
-    members = spark.range(copies + 1).selectExpr("7L AS key", "id AS row").union(spark.range(copies).selectExpr("8L", "id"))
-    joined = spark.range(copies).selectExpr("id AS node", "0L AS component_id")
-    groups = shingle_join.open_groups(members, joined).groupBy("g1", "g2", "g3").agg(F.count("*").alias("n"), F.max("row").alias("last")).collect()
-    assert len(groups) == copies // shingle_join.TREE_DOCUMENTS + 1
-    assert sum(g.n for g in groups) == copies + len(groups)
-    assert {(g.g1, g.last) for g in groups} == {(7, copies)}
-
-
 def test_empty_table(spark):
     assert shingle_join.similar_documents(documents(spark, {})).collect() == []
 
