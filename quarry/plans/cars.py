@@ -30,6 +30,7 @@ from quarry.operators.columns import drop_columns, rename_columns
 from quarry.operators.correlation import correlation_matrix, trend_line
 from quarry.operators.duplicates import first_of_equal_rows, repeats_after_first
 from quarry.operators.frequency import head, scatter_points, tail, top_k
+from quarry.operators.joint_outliers import joint_outliers
 from quarry.operators.profile import column_types, missing_counts
 from quarry.operators.quantiles import (
     box_summary,
@@ -359,3 +360,12 @@ def car_price_by_make_year(spark: SparkSession, folder: str) -> DataFrame:
         count_name="cars",
     )
     return summary.orderBy("make", "year")
+
+
+def joint_car_outliers(spark: SparkSession, folder: str) -> DataFrame:
+    """Cleaned cars whose year, power, consumption and price do not fit together, though each is within its own fences.
+
+    The scale is that of normal data in five columns: the median of their squared
+    distances is 4.3515, and 2.5 % of them exceed 12.8325.
+    """
+    return joint_outliers(cleaned_cars(spark, folder), ORDER, ["year", "hp", "mpg_h", "mpg_c", "price"], median=4.3515, limit=12.8325)
