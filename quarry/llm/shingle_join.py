@@ -12,7 +12,8 @@ from min-hashes, cut into bands: two documents with equal min-hashes in any band
 The bands are chosen so that of links at the least similarity, one in a billion meets
 nowhere. In the
 first pass each document goes to one group, which joins up most copies; the second
-examines every group whose documents are not joined yet.
+examines every group whose documents are not joined yet, and there only documents of
+different components, so that a large group of copies costs no more than its size.
 """
 
 from __future__ import annotations
@@ -31,6 +32,11 @@ from quarry.sources.tables import write_version
 MIN_HASHES = 320
 LARGEST_LOSS = 1e-9
 TREE_DOCUMENTS = 1000
+PAIR_WORDS = 1 << 20
+"""Bitmap words of node pairs that are compared in one step."""
+COMPARED_AT_ONCE = 256
+MIXED = -1
+"""Stands for the component of a node whose documents belong to several."""
 
 _SEEDS = np.random.default_rng(20).integers(1, 2**32, size=(2, MIN_HASHES), dtype=np.uint32)
 _STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -96,86 +102,129 @@ def _sketches(batches: Iterator[pa.RecordBatch], length: int, band: int) -> Iter
 
 
 class SignatureTree:
-    """A binary tree over documents in size order; node i has the children 2i and 2i + 1."""
+    """A binary tree over documents; node i has the children 2i and 2i + 1, and the leaves start at ``width``."""
 
-    def __init__(self, sets: list[np.ndarray], members: np.ndarray, bits: int):
+    def __init__(self, sets: list[np.ndarray], members: np.ndarray, component: np.ndarray, width: int, bits: int):
         self.members = members
-        self.width = 1 << max(0, int(len(members) - 1).bit_length())
-        self.bitmaps = np.zeros((2 * self.width, bits // 64), dtype=np.uint64)
-        self.low = np.full(2 * self.width, np.iinfo(np.int64).max)
-        self.high = np.zeros(2 * self.width, dtype=np.int64)
-        self.excess = np.zeros(2 * self.width, dtype=np.int64)
-        for leaf, member in enumerate(members, self.width):
-            at = np.unique(sets[member] % np.uint64(bits)).astype(np.int64)
-            np.bitwise_or.at(self.bitmaps[leaf], at // 64, np.uint64(1) << (at % 64).astype(np.uint64))
+        self.bitmaps = np.zeros((2 * width, bits // 64), dtype=np.uint64)
+        self.low = np.full(2 * width, np.iinfo(np.int32).max, dtype=np.int64)
+        self.high = np.zeros(2 * width, dtype=np.int64)
+        self.excess = np.zeros(2 * width, dtype=np.int64)
+        self.component = np.full(2 * width, MIXED)
+        for leaf, member in enumerate(members, width):
+            at = np.unique(sets[member] % np.uint64(bits))
+            np.bitwise_or.at(self.bitmaps[leaf], (at // 64).astype(np.int64), np.uint64(1) << at % np.uint64(64))
             self.low[leaf] = self.high[leaf] = len(sets[member])
             self.excess[leaf] = len(sets[member]) - len(at)  # shingles that share a bit with another
-        for node in range(self.width - 1, 0, -1):
-            self.bitmaps[node] = self.bitmaps[2 * node] | self.bitmaps[2 * node + 1]
-            self.low[node] = min(self.low[2 * node], self.low[2 * node + 1])
-            self.high[node] = max(self.high[2 * node], self.high[2 * node + 1])
-            self.excess[node] = max(self.excess[2 * node], self.excess[2 * node + 1])
-
-    def below(self, node: int) -> np.ndarray:
-        """The members under a node."""
-        levels = self.width.bit_length() - int(node).bit_length()
-        start = (node << levels) - self.width
-        return self.members[start : start + (1 << levels)]
-
-    def may_link(self, node: int, other: SignatureTree, at: int, percent: int) -> bool:
-        """Whether a document below ``node`` can be similar enough to one below the other's node ``at``."""
-        low, high = max(self.low[node], other.low[at]), min(self.high[node], other.high[at])
-        if not high or 100 * high < percent * low:
-            return False
-        common = int(np.bitwise_count(self.bitmaps[node] & other.bitmaps[at]).sum()) + min(self.excess[node], other.excess[at])
-        return (100 + percent) * common >= percent * (int(self.low[node]) + int(other.low[at]))
-
-
-def linked_pairs(sets: list[np.ndarray], group: np.ndarray, percent: int) -> list[tuple[int, int]]:
+            self.component[leaf] = component[member]
+        while width > 1:
+            left, right = slice(width, 2 * width, 2), slice(width + 1, 2 * width, 2)
+            level = slice(width // 2, width)
+            self.bitmaps[level] = self.bitmaps[left] | self.bitmaps[right]
+            self.low[level] = np.minimum(self.low[left], self.low[right])
+            self.high[level] = np.maximum(self.high[left], self.high[right])
+            self.excess[level] = np.maximum(self.excess[left], self.excess[right])
+            self.component[level] = np.where(self.component[left] == self.component[right], self.component[left], MIXED)
+            width //= 2
+
+    def may_link(self, nodes: np.ndarray, other: SignatureTree, at: np.ndarray, percent: int) -> np.ndarray:
+        """For each of ``nodes`` and the other's node ``at`` the same place: can documents below them form a new link?"""
+        low, high = np.maximum(self.low[nodes], other.low[at]), np.minimum(self.high[nodes], other.high[at])
+        joined = (self.component[nodes] == other.component[at]) & (self.component[nodes] != MIXED)
+        possible = (high > 0) & (100 * high >= percent * low) & ~joined
+        left = np.flatnonzero(possible)
+        step = max(1, PAIR_WORDS // self.bitmaps.shape[1])
+        for start in range(0, len(left), step):
+            i = left[start : start + step]
+            a, b = nodes[i], at[i]
+            common = np.bitwise_count(self.bitmaps[a] & other.bitmaps[b]).sum(axis=1, dtype=np.int64)
+            common += np.minimum(self.excess[a], other.excess[b])
+            possible[i] = (100 + percent) * common >= percent * (self.low[a] + other.low[b])
+        return possible
+
+
+def linked_pairs(sets: list[np.ndarray], group: np.ndarray, component: np.ndarray, percent: int) -> list[tuple[int, int]]:
     """Links that join up all sets with an intersection of at least ``percent`` % of the union.
 
     ``group`` is 0 or 1 for each set. If both occur, only links between the two groups are
-    sought, else links within the one. A link between sets that are joined already is left out.
+    sought, else links within the one. A link between sets that are joined already, to
+    begin with those of the same ``component``, is left out.
     """
-    order = np.argsort([len(s) for s in sets], kind="stable")
-    bits = min(1 << 15, max(256, 1 << int(4 * np.median([len(s) for s in sets])).bit_length()))
-    trees = [SignatureTree(sets, order[group[order] == g], bits) for g in np.unique(group)]
-    joined = np.arange(len(sets))
-    found = []
-    pending = [(1, 1)]
+    sizes = np.array([len(s) for s in sets])
+    _, joined, held = np.unique(component, return_inverse=True, return_counts=True)
+    order = np.lexsort((sizes, np.where(held[joined] > 1, joined, MIXED)))  # components side by side, single sets before them
+    bits = 1 << int(np.clip(16 * np.median(sizes), 256, 1 << 18)).bit_length() - 1
+    members = [order[group[order] == g] for g in np.unique(group)]
+    width = 1 << (max(map(len, members)) - 1).bit_length()
+    trees = [SignatureTree(sets, own, joined, width, bits) for own in members]
     first, second = trees[0], trees[-1]
-    while pending:
-        a, b = pending.pop()
-        names = joined[np.concatenate([first.below(a), second.below(b)])]
-        same_leaf = first is second and a == b and a >= first.width
-        if same_leaf or not len(names) or (names == names[0]).all() or not first.may_link(a, second, b, percent):
-            continue
-        if a >= first.width and b >= second.width:
-            x, y = first.below(a)[0], second.below(b)[0]
-            common = len(np.intersect1d(sets[x], sets[y], assume_unique=True))
-            if 100 * common >= percent * (len(sets[x]) + len(sets[y]) - common):
-                found.append((int(x), int(y)))
-                joined[joined == joined[y]] = joined[x]
-            continue
-        left = [a] if a >= first.width else [2 * a, 2 * a + 1]
-        right = [b] if b >= second.width else [2 * b, 2 * b + 1]
-        pairs = [(x, y) for x in left for y in right if not (first is second and a == b and x > y)]
-        pending += sorted(pairs, key=lambda pair: pair[0] == pair[1])  # each half with itself first, then both
+
+    a = b = np.ones(1, dtype=np.int64)
+    while True:
+        possible = first.may_link(a, second, b, percent)
+        a, b = a[possible], b[possible]
+        if width == 1:
+            break
+        a, b = np.concatenate([2 * a, 2 * a, 2 * a + 1, 2 * a + 1]), np.concatenate([2 * b, 2 * b + 1, 2 * b, 2 * b + 1])
+        if first is second:
+            a, b = a[a <= b], b[a <= b]
+        width //= 2
+
+    x, y = first.members[a - len(first.low) // 2], second.members[b - len(second.low) // 2]
+    found = []
+    while len(x):
+        for i, j in zip(x[:COMPARED_AT_ONCE].tolist(), y[:COMPARED_AT_ONCE].tolist()):
+            if joined[i] == joined[j]:
+                continue
+            common = len(np.intersect1d(sets[i], sets[j], assume_unique=True))
+            if 100 * common >= percent * (len(sets[i]) + len(sets[j]) - common):
+                found.append((i, j))
+                joined[joined == joined[j]] = joined[i]
+        x, y = x[COMPARED_AT_ONCE:], y[COMPARED_AT_ONCE:]
+        apart = joined[x] != joined[y]
+        x, y = x[apart], y[apart]
     return found
 
 
 def _links(groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Links within every group of ``groups`` (g1, g2, g3, part, row): a, b."""
+    """Links within every group of ``groups`` (g1, g2, g3, part, row, component): a, b."""
 
     def compare(table: pa.Table) -> pa.Table:
         rows = table.column("row").to_pylist()
         found = [np.frombuffer(s.as_py(), dtype="<u8") for s in table.column("shingles")]
-        pairs = linked_pairs(found, table.column("part").to_numpy(), percent)
+        pairs = linked_pairs(found, table.column("part").to_numpy(), table.column("component").to_numpy(), percent)
         return pa.table({name: pa.array([rows[pair[i]] for pair in pairs], pa.int64()) for i, name in enumerate("ab")})
 
     return groups.join(sets, "row").groupBy("g1", "g2", "g3").applyInArrow(compare, "a long, b long")
 
 
+def open_groups(members: DataFrame, joined: DataFrame) -> DataFrame:
+    """Groups in which all documents of different components meet: g1, g2, g3, part, row, component.
+
+    ``members`` (key, row) holds what to compare, ``joined`` (node, component_id) what is
+    joined already. Keys with a single component need no group. A component too large for
+    one tree is cut into tiles of its own, which meet the key's other tiles but not each
+    other; the smaller components share tiles, and every two of these meet.
+    """
+    named = members.join(joined, members["row"] == joined["node"], "left")
+    named = named.select("key", "row", F.coalesce("component_id", "row").alias("component"))
+    still_open = named.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    named = write_version(named.join(still_open.select("key"), "key"), "open_shingle_groups")
+
+    sizes = named.groupBy("key", "component").agg(F.count("*").alias("n"))
+    sizes = sizes.withColumn("owner", F.when(F.col("n") > TREE_DOCUMENTS, F.col("component")).otherwise(-1))
+    owners = sizes.groupBy("key", "owner").agg(F.ceil(F.sum("n") / TREE_DOCUMENTS).alias("tiles"))
+    tiles = owners.select("key", F.explode(F.transform(F.sequence(F.lit(0), F.col("tiles") - 1), lambda i: F.struct(F.col("owner"), i.alias("tile")))).alias("at"))
+    pairs = tiles.withColumnRenamed("at", "g2").join(tiles.withColumnRenamed("at", "g3"), "key")
+    pairs = pairs.where("g2 <= g3 AND (g2.owner = -1 OR g2.owner <> g3.owner)")
+    sides = F.explode(F.array_distinct(F.array("g2", "g3"))).alias("at")
+    meetings = pairs.select("key", "g2", "g3", sides).withColumn("part", F.when(F.col("at") == F.col("g2"), 0).otherwise(1))
+
+    placed = named.join(sizes.select("key", "component", "owner"), ["key", "component"]).join(owners, ["key", "owner"])
+    placed = placed.withColumn("at", F.struct("owner", F.pmod(F.xxhash64("row"), "tiles").alias("tile")))
+    return placed.join(meetings, ["key", "at"]).select(F.col("key").alias("g1"), "g2", "g3", "part", "row", "component")
+
+
 def similar_documents(documents: DataFrame, length: int = 5, percent: int = 80) -> DataFrame:
     """Group documents linked by similar shingle sets: doc_id, n_shingles, component_id.
 
@@ -212,25 +261,13 @@ def similar_documents(documents: DataFrame, length: int = 5, percent: int = 80)
     sizes = homes.groupBy("g1").agg(F.ceil(F.count("*") / TREE_DOCUMENTS).alias("parts"))
     homes = homes.join(sizes, "g1").withColumn("g2", F.pmod(F.xxhash64("row"), "parts"))
     leaders = sizes.select(F.col("g1").alias("row"), "g1", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("g2"))
-    groups = homes.select("row", "g1", "g2").union(leaders).withColumns({"g3": F.lit(0), "part": F.lit(0)})
+    groups = homes.select("row", "g1", "g2").union(leaders).withColumns({"g3": F.lit(0), "part": F.lit(0), "component": F.col("row")})
     links = write_version(_links(groups, sets, percent), "shingle_links")
     joined = connected_components(links)
 
-    # Second pass: groups that still hold unjoined documents, in parts; every two parts meet.
-    named = members.join(joined, members["row"] == joined["node"], "left")
-    named = named.select("key", "row", F.coalesce("component_id", "row").alias("name"))
-    still_open = named.groupBy("key").agg(F.min("name").alias("low"), F.max("name").alias("high"), F.count("*").alias("n")).where("low < high")
-    still_open = still_open.select("key", F.ceil(F.col("n") / TREE_DOCUMENTS).alias("parts"))
-    own = F.pmod(F.xxhash64("row"), "parts")
-    parts = named.join(still_open, "key").withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-    groups = parts.select(
-        "row",
-        F.col("key").alias("g1"),
-        F.least("own", "other").alias("g2"),
-        F.greatest("own", "other").alias("g3"),
-        F.when(F.col("own") > F.col("other"), 1).otherwise(0).alias("part"),
-    )
-    joined = connected_components(links.union(_links(groups, sets, percent)))
+    # Second pass: groups that still hold documents of different components.
+    links = links.union(_links(open_groups(members, joined), sets, percent))
+    joined = connected_components(links)
 
     label = F.coalesce("component_id", "row").alias("label")
     labelled = equal.join(joined, equal["row"] == joined["node"], "left").select("f1", "f2", "smallest", label)
