@@ -7,6 +7,9 @@ places are done at once, and only those far from all others ever look far.
 
 Of rows at exactly the same place only a few can be among the nearest of any other, so the
 rest are left out of the search, and a place with very many rows costs no more than others.
+
+Both sides of every join grow with the rows, so all are merge joins: stored rows are far
+smaller than the same rows in memory, and by their stored size they could be broadcast.
 """
 
 from __future__ import annotations
@@ -52,13 +55,13 @@ def nearest_rows(points: DataFrame, axes: list[str], count: int) -> DataFrame:
         for c in cells:
             looking = looking.withColumn(c, F.explode(F.array(F.col(c) - 1, F.col(c), F.col(c) + 1)))
         distance = reduce(lambda a, b: a + b, [(F.col(a) - F.col(f"other_{a}")) ** 2 for a in axes])
-        pairs = looking.join(others, ["kind", *cells]).filter("owner <> other_owner").withColumn("distance", distance)
+        pairs = looking.join(others.hint("merge"), ["kind", *cells]).filter("owner <> other_owner").withColumn("distance", distance)
         pairs = pairs.filter("distance <= within").select("id", "other", "value", "distance")
         rank = F.row_number().over(Window.partitionBy("id").orderBy("distance", "other"))
         nearest = pairs.withColumn("rank", rank).filter(F.col("rank") <= count)
         values = F.transform(F.array_sort(F.collect_list(F.struct("rank", "value"))), lambda v: v["value"])
         found = nearest.groupBy("id").agg(F.count("*").alias("n"), F.max("distance").alias("farthest"), values.alias("values"))
-        found = write_version(waiting.join(found, "id", "left"), "neighbours")
+        found = write_version(waiting.join(found.hint("merge"), "id", "left"), "neighbours")
         if width >= extent:  # every row of its kind was within reach
             done.append(found)
             break

@@ -10,6 +10,7 @@ import statistics
 
 import pytest
 
+from quarry.operators import neighbours
 from quarry.plans.housing_studies import comparable_sale_rows
 
 COLUMNS = ["unique_id", "parcel_id", "land_use", "sale_price", "acreage", "total_value", "sale_date"]
@@ -50,3 +51,16 @@ def test_comparable_sales_against_all_pairs(spark, data_dir, source):
     assert len(found) == len({r.unique_id for r in found})
     assert {r.unique_id: (r.comparables, r.estimated_price) for r in found} == expected(rows)
     assert comparable_sale_rows(sales.where("false")).collect() == []
+
+
+def test_no_rows_are_broadcast(spark, monkeypatch):
+    plans = []
+
+    def stored(df, name, write=neighbours.write_version):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return write(df, name)
+
+    monkeypatch.setattr(neighbours, "write_version", stored)
+    comparable_sale_rows(spark.createDataFrame(made_up_sales(), SCHEMA))
+    assert any("Join" in plan for plan in plans)
+    assert not [plan for plan in plans if "Broadcast" in plan]
