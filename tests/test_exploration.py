@@ -56,6 +56,22 @@ def test_fixpoint_reports_passes(spark, data_dir):
     assert passes[0][1] == cleaned.count()
 
 
+def test_fixpoint_counts_the_values_of_each_row_once(spark, monkeypatch):
+    """Later passes count only the values of the rows that they remove."""
+    rows = [(i, float(i % 100), float(i % 7)) for i in range(700)] + [(700 + i, 200.0 * 2**i, 3.0) for i in range(12)] + [(800, 50.0, 1e6)]
+    counted = []
+
+    def count(df, columns, once=cars.value_counts_by_column):
+        counted.append(df.count())
+        return once(df, columns)
+
+    monkeypatch.setattr(cars, "value_counts_by_column", count)
+    kept, passes = cars.remove_outliers_to_fixpoint(spark.createDataFrame(rows, "line_no long, a double, b double"), ["a", "b"])
+    assert sorted(r.line_no for r in kept.collect()) == list(range(700))
+    assert counted[0] == 713 and sum(counted[1:]) == 13
+    assert passes[-1][1] == 700
+
+
 def _lowest_allowed(values, q, n):
     """A value no larger than any quantile that is within 1% of n in rank."""
     return values[max(0, int(np.floor((q - 0.01) * n)) - 1)]
